@@ -211,15 +211,17 @@ def conform_user_types(users: DataFrame) -> DataFrame:
     return users.select(*[typed[c].alias(c) if c in typed else F.col(c) for c in users.columns])
 
 
-def anonymize_users(users: DataFrame, key: str | bytes) -> DataFrame:
+def anonymize_users(users: DataFrame, key: str | bytes, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw user rows to the 17-column anonymized user row, in one projection.
 
     One token, three digests, three generalizations, two masks, four typed
     columns and four unchanged ones.  No output column holds an input e-mail,
-    name, phone or user id.
+    name, phone or user id.  Columns named in ``keep`` (such as a load
+    sequence number) are carried in front unchanged.
     """
     c = F.col
     return users.select(
+        *[c(k) for k in keep],
         crypto.pseudonym(c("user_id"), key).alias("user_token"),
         crypto.hmac_sha256_hex(c("email"), key).alias("email_hash"),
         crypto.hmac_sha256_hex(c("first_name"), key).alias("first_name_hash"),

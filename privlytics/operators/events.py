@@ -21,7 +21,7 @@ from privlytics.functions.parse import parse_iso_timestamp, timestamp_literal, u
 METRIC_KEYS = ["event_date", "event_type", "region", "device_type"]
 
 
-def _event_keys(events: DataFrame, key: str | bytes) -> DataFrame:
+def event_keys(events: DataFrame, key: str | bytes) -> DataFrame:
     """Token, UTC date, type, device and duration of every raw event."""
     return events.select(
         pseudonym(F.col("user_id"), key).alias("user_token"),
@@ -50,9 +50,14 @@ def enrich_events(events: DataFrame, users: DataFrame, key: str | bytes) -> Data
     )
 
 
-def _daily_pairs(events: DataFrame, users: DataFrame, key: str | bytes) -> DataFrame:
-    """Event counts per (day, type, device, token) joined to the token's user rows."""
-    per_user = _event_keys(events, key).groupBy("event_date", "event_type", "device_type", "user_token").agg(
+def daily_pairs(keyed_events: DataFrame, users: DataFrame) -> DataFrame:
+    """Event counts per (day, type, device, token) joined to the token's user rows.
+
+    ``keyed_events`` has ``user_token``, ``event_date``, ``event_type``,
+    ``device_type`` and ``duration_seconds`` per event (see
+    :func:`event_keys`), so anonymized events serve as well as raw ones.
+    """
+    per_user = keyed_events.groupBy("event_date", "event_type", "device_type", "user_token").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("duration_seconds").alias("dur_sum"),
         F.count("duration_seconds").alias("dur_n"),
@@ -69,7 +74,11 @@ def daily_event_metrics(events: DataFrame, users: DataFrame, key: str | bytes) -
     ``avg_session_duration`` is the mean of non-NULL durations over pairs,
     truncated toward zero.
     """
-    pairs = _daily_pairs(events, users, key)
+    return daily_metrics_from_pairs(daily_pairs(event_keys(events, key), users))
+
+
+def daily_metrics_from_pairs(pairs: DataFrame) -> DataFrame:
+    """Exact daily metrics from :func:`daily_pairs` rows."""
     per_token = pairs.groupBy(*METRIC_KEYS, "user_token").agg(
         F.sum("n").alias("n"), F.sum("dur_sum").alias("dur_sum"), F.sum("dur_n").alias("dur_n")
     )
@@ -83,7 +92,7 @@ def daily_event_metrics(events: DataFrame, users: DataFrame, key: str | bytes) -
 def daily_unique_users_approx(events: DataFrame, users: DataFrame, key: str | bytes, rsd: float = 0.01) -> DataFrame:
     """As :func:`daily_event_metrics` with a HyperLogLog++ distinct-user estimate,
     one aggregation stage less for clickstreams too large for exact counting."""
-    pairs = _daily_pairs(events, users, key)
+    pairs = daily_pairs(event_keys(events, key), users)
     return pairs.groupBy(*METRIC_KEYS).agg(
         F.sum("n").cast("bigint").alias("total_events"),
         F.approx_count_distinct("user_token", rsd).cast("bigint").alias("approx_unique_users"),
@@ -193,7 +202,7 @@ def token_match_rate(events: DataFrame, users: DataFrame, key: str | bytes) -> D
     Events are counted per (date, token) first, so a hot account is one row per
     task before the join; users contribute their distinct tokens.
     """
-    per_token = _event_keys(events, key).groupBy("event_date", "user_token").agg(F.count(F.lit(1)).alias("n"))
+    per_token = event_keys(events, key).groupBy("event_date", "user_token").agg(F.count(F.lit(1)).alias("n"))
     known = users.select("user_token").distinct().withColumn("_known", F.lit(True))
     joined = per_token.join(known, "user_token", "left")
     return joined.groupBy("event_date").agg(

@@ -8,7 +8,7 @@ are matched with the same Column rules as catalog rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from privlytics.functions import pii_rules as R
@@ -113,3 +113,42 @@ def policy_audit(report: DataFrame, policy: DataFrame) -> DataFrame:
         (F.coalesce(F.col("requires_anonymization"), F.lit(False)) & F.col("declared_method").isNull())
         .alias("unprotected"),
     )
+
+
+# --- personal data inside free text ----------------------------------------------
+
+# Shapes searched for anywhere inside free text: an e-mail address, and a run
+# of digits and phone punctuation that starts and ends with a digit and holds
+# at least MIN_PHONE_DIGITS digits.
+EMBEDDED_EMAIL = r"[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}"
+EMBEDDED_PHONE = r"[0-9][0-9 ().+-]{8,18}[0-9]"
+MIN_PHONE_DIGITS = 10
+
+
+def _phone_runs(col):
+    runs = F.regexp_extract_all(col, F.lit(EMBEDDED_PHONE), 0)
+    return F.filter(runs, lambda r: F.length(F.regexp_replace(r, "[^0-9]", "")) >= MIN_PHONE_DIGITS)
+
+
+def embedded_pii_types(col: Column) -> Column:
+    """Sorted types found anywhere inside a text: 'email', 'phone'."""
+    email = F.when(F.coalesce(col.rlike(EMBEDDED_EMAIL), F.lit(False)), F.lit("email"))
+    phone = F.when(F.coalesce(F.size(_phone_runs(col)) > 0, F.lit(False)), F.lit("phone"))
+    return F.array_compact(F.array(email, phone))
+
+
+def redact_free_text(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Replace e-mail addresses and phone numbers inside free text by '[email]' and '[phone]'."""
+    def redact(c):
+        no_mail = F.regexp_replace(c, EMBEDDED_EMAIL, "[email]")
+        return F.aggregate(_phone_runs(no_mail), no_mail, lambda acc, run: F.replace(acc, run, F.lit("[phone]")))
+    return df.select(*[redact(F.col(c)).alias(c) if c in cols else F.col(c) for c in df.columns])
+
+
+def free_text_pii(df: DataFrame, cols: list[str], group_by: list[str]) -> DataFrame:
+    """Rows whose free text holds personal data, per group, column and type."""
+    pairs = ", ".join(f"'{c}', cast(`{c}` as string)" for c in cols)
+    keys = ", ".join(f"`{k}`" for k in group_by)
+    long = df.selectExpr(*([keys] if keys else []), f"stack({len(cols)}, {pairs}) as (column_name, text)")
+    hits = long.select(*group_by, "column_name", F.explode(embedded_pii_types(F.col("text"))).alias("pii_type"))
+    return hits.groupBy(*group_by, "column_name", "pii_type").agg(F.count(F.lit(1)).alias("rows"))

@@ -13,6 +13,7 @@ from privlytics.operators import contracts as C
 from privlytics.operators import discovery as D
 from privlytics.operators import privacy as P
 from privlytics.operators import vault as V
+from privlytics.functions.parse import parse_iso_timestamp, utc_date
 from privlytics.operators.policy import apply_policy, load_policy
 from privlytics.plans import duckdb_sql as q
 from privlytics.plans.common import EXAMPLE_KEY, anonymized_users, tables
@@ -117,3 +118,29 @@ def tokenize_with_vault(spark: SparkSession, data_dir: str, vault_path: str | No
     fields = {"user_id": "user_id", "email": "email"}
     out = V.tokenize_with_vault(spark, users.select("user_id", "email"), fields, vault_path)
     return out.select("user_id", "user_id_token", "email", "email_token")
+
+
+def free_text_pii_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clickstream rows per UTC day whose search text or URL holds an e-mail or phone number.
+
+    Whole-value rules cannot see personal data inside prose; this scan finds
+    it so that the free-text columns can be redacted before they leave the
+    raw zone.
+    """
+    (events,) = tables(spark, data_dir, "click_events")
+    dated = events.withColumn("event_date", utc_date(parse_iso_timestamp(F.col("timestamp"))))
+    return D.free_text_pii(dated, ["search_query", "page_url"], ["event_date"])
+
+
+def _embedded_sql(col: str) -> str:
+    phone = (f"len(list_filter(regexp_extract_all({col}, '{D.EMBEDDED_PHONE}'), "
+             f"lambda x: length(regexp_replace(x, '[^0-9]', '', 'g')) >= {D.MIN_PHONE_DIGITS})) > 0")
+    return (f"list_filter(['email', 'phone'], lambda t: (t = 'email' AND coalesce(regexp_matches({col}, "
+            f"'{D.EMBEDDED_EMAIL}'), false)) OR (t = 'phone' AND coalesce({phone}, false)))")
+
+
+FREE_TEXT_PII_SCAN_SQL = f"""WITH e AS (SELECT CAST({q.parse_ts('timestamp')} AS DATE) AS event_date, search_query,
+ page_url FROM click_events),
+l AS (SELECT event_date, 'search_query' AS column_name, unnest({_embedded_sql('search_query')}) AS pii_type FROM e
+ UNION ALL SELECT event_date, 'page_url', unnest({_embedded_sql('page_url')}) FROM e)
+SELECT event_date, column_name, pii_type, count(*) AS rows FROM l GROUP BY ALL"""

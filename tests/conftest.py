@@ -7,11 +7,12 @@ import time
 
 import pytest
 
+from privlytics.session import build_session
+
+# Collected timestamps become naive datetimes in the process zone; pin it to UTC.
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-from privlytics.session import build_session  # noqa: E402
-
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")

@@ -17,11 +17,26 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read input table ``name`` from ``folder`` with its declared schema."""
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+    """Read input table ``name`` from ``folder`` with its declared schema.
+
+    With ``spread``, an input that Spark can split into fewer scan tasks than
+    the session has cores (a single small file is one task) is spread evenly
+    over the cores, so per-row work such as hashing runs in parallel.  Large
+    inputs already yield many scan tasks and are read as they are.
+    """
     schema = INPUT_TABLES.get(name)
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(table_path(folder, name))
+    df = reader.parquet(table_path(folder, name))
+    return spread_small_input(df) if spread else df
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when its scan has fewer tasks."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:

@@ -8,7 +8,9 @@ import re
 
 from privlytics.functions.crypto import hmac_pads
 from privlytics.plans import event_reports, user_reports
+from privlytics.operators.anonymize import anonymize_users
 from privlytics.plans.common import EXAMPLE_KEY, anonymized_users
+from privlytics.sources.tables import read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -21,7 +23,8 @@ def plan_text(df) -> str:
 
 
 def test_anonymization_is_one_codegen_projection(spark, small):
-    text = plan_text(anonymized_users(spark, small))
+    users = read_table(spark, small, "user_profiles", spread=False)
+    text = plan_text(anonymize_users(users, EXAMPLE_KEY))
     assert not any(node in text for node in PYTHON_NODES)
     assert "Exchange" not in text
     assert "* Project" in text  # "*" marks whole-stage code generation
@@ -54,3 +57,11 @@ def test_reports_keep_python_out(spark, small):
 def test_top_k_is_not_a_full_sort(spark, small):
     text = plan_text(event_reports.bounded_preview(spark, small))
     assert "TakeOrderedAndProject" in text
+
+
+def test_small_inputs_are_spread_over_the_cores(spark, small):
+    text = plan_text(anonymized_users(spark, small))
+    assert "RoundRobinPartitioning" in text
+    big = read_table(spark, small, "user_profiles", spread=False).repartition(64)
+    from privlytics.sources.tables import spread_small_input
+    assert spread_small_input(big) is big

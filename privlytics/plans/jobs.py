@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -45,6 +47,17 @@ class JobResult:
     reports: dict[str, DataFrame] = field(default_factory=dict)
 
 
+def in_parallel(*steps: Callable[[], object]) -> list:
+    """Run independent writes as concurrent Spark jobs and wait for all of them.
+
+    Each job still spreads over the whole cluster; running them together keeps
+    executors busy while another job waits on its slowest tasks.
+    """
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def _counted_write(df: DataFrame, write, name: str) -> int:
     """Run ``write(df_observed)`` and return the number of rows written."""
     obs = Observation(f"{name}_{uuid.uuid4().hex[:8]}")
@@ -151,10 +164,12 @@ def typed_raw_events(events: DataFrame) -> DataFrame:
 
 def run_ingest_raw_events(spark: SparkSession, events: DataFrame, raw_zone: str, quarantine: str) -> JobResult:
     """Write valid events to the raw zone by event date and quarantine the rest with a reason."""
-    valid_rows = _counted_write(typed_raw_events(events),
-                                lambda d: write_table(d, raw_zone, "append", ["event_date"]), "raw_events")
     bad = events.withColumn("reason", quarantine_reason(events)).filter(F.col("reason").isNotNull())
-    bad_rows = _counted_write(bad, lambda d: write_table(d, quarantine, "append"), "quarantine")
+    valid_rows, bad_rows = in_parallel(
+        lambda: _counted_write(typed_raw_events(events),
+                               lambda d: write_table(d, raw_zone, "append", ["event_date"]), "raw_events"),
+        lambda: _counted_write(bad, lambda d: write_table(d, quarantine, "append"), "quarantine"),
+    )
     stored = spark.read.parquet(raw_zone).select(*RAW_EVENT_COLUMNS)
     counts = {"rows_read": valid_rows + bad_rows, "rows_written": valid_rows, "rows_quarantined": bad_rows}
     return JobResult(stored, counts, {"quarantine": spark.read.parquet(quarantine)})
@@ -179,7 +194,7 @@ def run_load_users_if_absent(spark: SparkSession, arrivals: DataFrame, key: str
     before = read_stored(spark, target)
     batch = anon.anonymize_users(arrivals, key, keep=("arrival_seq",))
     new = rows_to_add(before, batch, "user_token", "arrival_seq").select(*before.columns)
-    rows_before = _counted_write(before, lambda d: d.write.format("noop").mode("overwrite").save(), "before")
+    rows_before = before.count()  # Parquet answers a bare count from file footers
     added = _counted_write(new, lambda d: append_table(d, target), "loaded_users")
     return JobResult(read_stored(spark, target), {"rows_before": rows_before, "rows_added": added,
                                                   "rows_after": rows_before + added})
@@ -282,30 +297,34 @@ def run_publish_zones(spark: SparkSession, users: DataFrame, events: DataFrame,
     run_id = f"{spark.sparkContext.applicationId}-{uuid.uuid4().hex[:8]}"
     counts: dict[str, int] = {}
     zone = {z: f"{root}/{z}" for z in ZONES}
-    counts["raw_users"] = _counted_write(anon.conform_user_types(users),
-                                         lambda d: write_table(d, f"{zone['raw']}/raw_users"), "raw_users")
-    ingest = run_ingest_raw_events(spark, events, f"{zone['raw']}/raw_events", f"{root}/quarantine/raw_events")
+    raw_users_path, raw_events_path = f"{zone['raw']}/raw_users", f"{zone['raw']}/raw_events"
+    anon_users_path = f"{zone['anonymized']}/anonymized_users"
+    counts["raw_users"], ingest, counts["product_metrics"] = in_parallel(
+        lambda: _counted_write(anon.conform_user_types(users), lambda d: write_table(d, raw_users_path), "raw_users"),
+        lambda: run_ingest_raw_events(spark, events, raw_events_path, f"{root}/quarantine/raw_events"),
+        lambda: _counted_write(ev.product_metrics(events),
+                               lambda d: write_table(d, f"{zone['analytics']}/product_metrics"), "product_metrics"),
+    )
     counts["raw_events"] = ingest.counts["rows_written"]
-    raw_users = spark.read.parquet(f"{zone['raw']}/raw_users")
-    counts["anonymized_users"] = _counted_write(
-        anon.anonymize_users(raw_users, key), lambda d: write_table(d, f"{zone['anonymized']}/anonymized_users"),
-        "anonymized_users")
-    raw_events = spark.read.parquet(f"{zone['raw']}/raw_events")
-    counts["anonymized_events"] = _counted_write(
-        anonymize_raw_zone_events(raw_events, key),
-        lambda d: write_table(d, f"{zone['anonymized']}/anonymized_events", partition_by=["event_date"]),
-        "anonymized_events")
-    anonymized_users = spark.read.parquet(f"{zone['anonymized']}/anonymized_users")
-    counts["user_cohorts"] = _counted_write(
-        ua.cohort_table(ua.user_cohorts(anonymized_users)),
-        lambda d: write_table(d, f"{zone['analytics']}/user_cohorts"), "user_cohorts")
-    counts["daily_event_metrics"] = _counted_write(
-        ev.metrics_table(ev.daily_event_metrics(events, anonymized_users, key)),
-        lambda d: write_table(d, f"{zone['analytics']}/daily_event_metrics", partition_by=["event_date"]),
-        "daily_event_metrics")
-    counts["product_metrics"] = _counted_write(
-        ev.product_metrics(events), lambda d: write_table(d, f"{zone['analytics']}/product_metrics"),
-        "product_metrics")
+    raw_users = spark.read.parquet(raw_users_path)
+    raw_events = spark.read.parquet(raw_events_path)
+    counts["anonymized_users"], counts["anonymized_events"] = in_parallel(
+        lambda: _counted_write(anon.anonymize_users(raw_users, key), lambda d: write_table(d, anon_users_path),
+                               "anonymized_users"),
+        lambda: _counted_write(
+            anonymize_raw_zone_events(raw_events, key),
+            lambda d: write_table(d, f"{zone['anonymized']}/anonymized_events", partition_by=["event_date"]),
+            "anonymized_events"),
+    )
+    anonymized_users = spark.read.parquet(anon_users_path)
+    counts["user_cohorts"], counts["daily_event_metrics"] = in_parallel(
+        lambda: _counted_write(ua.cohort_table(ua.user_cohorts(anonymized_users)),
+                               lambda d: write_table(d, f"{zone['analytics']}/user_cohorts"), "user_cohorts"),
+        lambda: _counted_write(
+            ev.metrics_table(ev.daily_event_metrics(events, anonymized_users, key)),
+            lambda d: write_table(d, f"{zone['analytics']}/daily_event_metrics", partition_by=["event_date"]),
+            "daily_event_metrics"),
+    )
     _governance_rows(spark, run_id, counts, root)
     written = [("raw", "raw_users"), ("raw", "raw_events"), ("anonymized", "anonymized_users"),
                ("anonymized", "anonymized_events"), ("analytics", "user_cohorts"),

@@ -118,10 +118,10 @@ def policy_audit(report: DataFrame, policy: DataFrame) -> DataFrame:
 # --- personal data inside free text ----------------------------------------------
 
 # Shapes searched for anywhere inside free text: an e-mail address, and a run
-# of digits and phone punctuation that starts and ends with a digit and holds
-# at least MIN_PHONE_DIGITS digits.
+# of digits and phone punctuation that starts with a digit, "+" or "(", ends
+# with a digit and holds at least MIN_PHONE_DIGITS digits.
 EMBEDDED_EMAIL = r"[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}"
-EMBEDDED_PHONE = r"[0-9][0-9 ().+-]{8,18}[0-9]"
+EMBEDDED_PHONE = r"[+(]?[0-9][0-9 ().+-]{8,18}[0-9]"
 MIN_PHONE_DIGITS = 10
 
 

@@ -21,7 +21,16 @@ def first_per_key(batch: DataFrame, key: str, order_by: str) -> DataFrame:
 
 
 def rows_to_add(target: DataFrame, batch: DataFrame, key: str, order_by: str) -> DataFrame:
-    """Batch rows to insert: first per key, and only keys absent from the target."""
+    """Batch rows to insert: first per key, and only keys absent from the target.
+
+    The target is usually far larger than a batch, so it is first reduced to
+    the keys the batch mentions (a semi join whose small side Spark can
+    broadcast); only that reduced key set meets the batch in the anti join, so
+    the target is shuffled only when the batch is too large to broadcast.
+    """
     firsts = first_per_key(batch, key, order_by)
-    existing = target.select(F.col(key).alias("_existing")).distinct()
-    return firsts.join(existing, firsts[key].eqNullSafe(existing["_existing"]), "left_anti")
+    batch_keys = firsts.select(F.col(key).alias("_batch_key"))
+    target_keys = target.select(F.col(key).alias("_existing"))
+    seen = target_keys.join(batch_keys, target_keys["_existing"].eqNullSafe(batch_keys["_batch_key"]),
+                            "left_semi").distinct()
+    return firsts.join(seen, firsts[key].eqNullSafe(seen["_existing"]), "left_anti")

@@ -26,6 +26,26 @@ SESSION_DEFAULTS = {
 }
 
 
+def cluster_settings(total_cores: int, target_partition_mb: int = 256) -> dict[str, str]:
+    """Settings for large inputs on a cluster with ``total_cores`` executor cores.
+
+    Shuffles start wide (three partitions per core) and adaptive execution
+    coalesces them toward ``target_partition_mb``; scans read splits of the same
+    size; joins broadcast sides that measure under 64 MB at run time and split
+    skewed partitions of sort-merge joins.
+    """
+    mb = 1024 * 1024
+    return {
+        "spark.sql.shuffle.partitions": str(max(200, 3 * total_cores)),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_mb * mb),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_mb * mb),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * mb),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_mb * 2 * mb),
+        "spark.sql.parquet.aggregatePushdown": "true",
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "privlytics", **conf: str) -> SparkSession:
     """Create or fetch a session with the settings the jobs expect."""
     builder = SparkSession.builder.appName(app_name)

@@ -93,7 +93,8 @@ def stream_watermarked_counts(spark: SparkSession, data_dir: str, mode: str = "u
     if mode != "update":
         raise ValueError("mode is 'update' or 'append'")
     S.run_batches(counts, S.batch_folders(sink), checkpoint, mode="update").awaitTermination()
-    return S.latest_per_key(spark.read.parquet(sink), ["window_start", "event_type", "device_type"])
+    latest = S.latest_per_key(spark.read.parquet(sink), ["window_start", "event_type", "device_type"])
+    return latest.select(*counts.columns)
 
 
 def stream_vault_tokenize(spark: SparkSession, data_dir: str, vault_path: str | None = None,

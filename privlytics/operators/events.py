@@ -21,10 +21,10 @@ from privlytics.functions.parse import parse_iso_timestamp, timestamp_literal, u
 METRIC_KEYS = ["event_date", "event_type", "region", "device_type"]
 
 
-def event_keys(events: DataFrame, key: str | bytes) -> DataFrame:
-    """Token, UTC date, type, device and duration of every raw event."""
+def event_keys(events: DataFrame) -> DataFrame:
+    """User id, UTC date, type, device and duration of every raw event."""
     return events.select(
-        pseudonym(F.col("user_id"), key).alias("user_token"),
+        "user_id",
         utc_date(parse_iso_timestamp(F.col("timestamp"))).alias("event_date"),
         "event_type", "device_type", F.col("duration_seconds").cast("bigint").alias("duration_seconds"),
     )
@@ -50,18 +50,27 @@ def enrich_events(events: DataFrame, users: DataFrame, key: str | bytes) -> Data
     )
 
 
-def daily_pairs(keyed_events: DataFrame, users: DataFrame) -> DataFrame:
+def daily_pairs(keyed_events: DataFrame, users: DataFrame, key: str | bytes | None = None) -> DataFrame:
     """Event counts per (day, type, device, token) joined to the token's user rows.
 
-    ``keyed_events`` has ``user_token``, ``event_date``, ``event_type``,
-    ``device_type`` and ``duration_seconds`` per event (see
-    :func:`event_keys`), so anonymized events serve as well as raw ones.
+    ``keyed_events`` has ``event_date``, ``event_type``, ``device_type``,
+    ``duration_seconds`` and either ``user_token`` (anonymized events) or the
+    raw ``user_id`` (see :func:`event_keys`).  Raw ids are counted first and
+    tokenized after, so the keyed hash runs once per (day, type, device, user)
+    instead of once per event; ids that share a token (NULL and '') merge in
+    the next aggregation.
     """
-    per_user = keyed_events.groupBy("event_date", "event_type", "device_type", "user_token").agg(
+    id_col = "user_token" if "user_token" in keyed_events.columns else "user_id"
+    per_user = keyed_events.groupBy("event_date", "event_type", "device_type", id_col).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("duration_seconds").alias("dur_sum"),
         F.count("duration_seconds").alias("dur_n"),
     )
+    if id_col == "user_id":
+        if key is None:
+            raise ValueError("raw user ids need the key that tokenizes them")
+        per_user = per_user.select(pseudonym(F.col("user_id"), key).alias("user_token"),
+                                   "event_date", "event_type", "device_type", "n", "dur_sum", "dur_n")
     return per_user.join(_user_regions(users), "user_token", "left")
 
 
@@ -74,7 +83,7 @@ def daily_event_metrics(events: DataFrame, users: DataFrame, key: str | bytes) -
     ``avg_session_duration`` is the mean of non-NULL durations over pairs,
     truncated toward zero.
     """
-    return daily_metrics_from_pairs(daily_pairs(event_keys(events, key), users))
+    return daily_metrics_from_pairs(daily_pairs(event_keys(events), users, key))
 
 
 def daily_metrics_from_pairs(pairs: DataFrame) -> DataFrame:
@@ -92,7 +101,7 @@ def daily_metrics_from_pairs(pairs: DataFrame) -> DataFrame:
 def daily_unique_users_approx(events: DataFrame, users: DataFrame, key: str | bytes, rsd: float = 0.01) -> DataFrame:
     """As :func:`daily_event_metrics` with a HyperLogLog++ distinct-user estimate,
     one aggregation stage less for clickstreams too large for exact counting."""
-    pairs = daily_pairs(event_keys(events, key), users)
+    pairs = daily_pairs(event_keys(events), users, key)
     return pairs.groupBy(*METRIC_KEYS).agg(
         F.sum("n").cast("bigint").alias("total_events"),
         F.approx_count_distinct("user_token", rsd).cast("bigint").alias("approx_unique_users"),
@@ -199,10 +208,12 @@ def product_metrics(events: DataFrame) -> DataFrame:
 def token_match_rate(events: DataFrame, users: DataFrame, key: str | bytes) -> DataFrame:
     """Per UTC event date, the share of events whose token finds an anonymized user.
 
-    Events are counted per (date, token) first, so a hot account is one row per
-    task before the join; users contribute their distinct tokens.
+    Events are counted per (date, user id) first, so a hot account is one row
+    per task before the join and the keyed hash runs once per (date, user);
+    users contribute their distinct tokens.
     """
-    per_token = event_keys(events, key).groupBy("event_date", "user_token").agg(F.count(F.lit(1)).alias("n"))
+    per_id = event_keys(events).groupBy("event_date", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    per_token = per_id.select("event_date", pseudonym(F.col("user_id"), key).alias("user_token"), "n")
     known = users.select("user_token").distinct().withColumn("_known", F.lit(True))
     joined = per_token.join(known, "user_token", "left")
     return joined.groupBy("event_date").agg(

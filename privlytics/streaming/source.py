@@ -23,7 +23,8 @@ class KafkaTopic:
     bootstrap_servers: str
     topic: str = DEFAULT_TOPIC
     options: dict[str, str] = field(default_factory=dict)
-    max_offsets_per_trigger: int | None = None
+    # Bounds each micro-batch, so a backlog is consumed in steps of known size.
+    max_offsets_per_trigger: int | None = 10_000_000
 
 
 @dataclass(frozen=True)

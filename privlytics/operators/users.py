@@ -154,16 +154,6 @@ def _long_values(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.selectExpr(f"stack({len(cols)}, {pairs}) as (column_name, value)").filter(F.col("value").isNotNull())
 
 
-def _moments(long: DataFrame) -> DataFrame:
-    return long.groupBy("column_name").agg(
-        F.count("value").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("stddev"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
-
-
 def _with_all_columns(stats: DataFrame, cols: list[str]) -> DataFrame:
     """Keep one row per requested column, with NULL statistics when it has no values."""
     spark = stats.sparkSession
@@ -195,19 +185,17 @@ def numeric_summary_approx(df: DataFrame, cols: list[str], accuracy: int = 10_00
     return _with_all_columns(stats, cols)
 
 
-def exact_quantiles(long: DataFrame, probs: list[tuple[str, float]], buckets: int = 256) -> DataFrame:
+def exact_quantiles(long: DataFrame, probs: list[tuple[str, float]], edges: DataFrame) -> DataFrame:
     """Exact lower quantiles per ``column_name`` without gathering a column in one task.
 
     For each p the result is the smallest value v with at least p * count
-    values <= v.  Distinct values are counted first, then split into value
-    ranges by approximate boundaries; only the per-range counts (``buckets``
-    rows per column) are combined globally, and the ranked scan runs inside
-    each range in parallel.  Returns (column_name, name, value).
+    values <= v.  ``edges`` holds, per column, ascending approximate quantiles
+    that split the values into ranges.  Values are counted per distinct value
+    and range; only the per-range totals (one row per range) are combined
+    globally, and the ranked scan runs inside each range in parallel.
+    Returns (column_name, name, value).
     """
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    edges = counts.groupBy("column_name").agg(
-        F.percentile_approx("value", [i / buckets for i in range(1, buckets)], 1000).alias("edges")
-    )
     ranged = counts.join(F.broadcast(edges), "column_name").withColumn(
         "bucket", F.size(F.filter("edges", lambda e: e < F.col("value")))
     ).drop("edges")
@@ -236,10 +224,24 @@ def exact_quantiles(long: DataFrame, probs: list[tuple[str, float]], buckets: in
     )
 
 
-def numeric_summary(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Exact count, mean, sample deviation, extremes and lower quartiles per column."""
+def numeric_summary(df: DataFrame, cols: list[str], ranges: int = 256) -> DataFrame:
+    """Exact count, mean, sample deviation, extremes and lower quartiles per column.
+
+    One aggregation gives the moments, the extremes and ``ranges - 1``
+    approximate range boundaries per column; the exact quartiles are then
+    ranked range by range (see :func:`exact_quantiles`).
+    """
     long = _long_values(df, cols)
-    quantiles = exact_quantiles(long, list(QUANTILES))
+    cuts = [i / ranges for i in range(1, ranges)]
+    moments = long.groupBy("column_name").agg(
+        F.count("value").alias("count"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("stddev"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+        F.percentile_approx("value", cuts, 1000).alias("edges"),
+    )
+    quantiles = exact_quantiles(long, list(QUANTILES), moments.select("column_name", "edges"))
     wide = quantiles.groupBy("column_name").pivot("name", [n for n, _ in QUANTILES]).agg(F.first("value"))
-    stats = _moments(long).join(wide, "column_name", "left")
+    stats = moments.drop("edges").join(wide, "column_name", "left")
     return _with_all_columns(stats, cols)

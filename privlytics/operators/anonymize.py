@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from privlytics.functions import crypto, text
 from privlytics.functions.parse import parse_iso_timestamp, to_int, to_money
@@ -199,16 +200,40 @@ def anonymize_by_type(
 # --- fixed shapes of the stored anonymized tables -------------------------
 
 
+def conform_types(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Give columns the types of ``schema``; values that do not convert become NULL.
+
+    Timestamps are parsed from exported ISO text (UTC unless an offset is
+    given), decimals are rounded half-up to their scale, whole numbers are
+    range-checked; columns absent from ``schema`` pass unchanged.
+    """
+    wanted = {f.name: f.dataType for f in schema.fields}
+    out: list[Column] = []
+    for name in df.columns:
+        target = wanted.get(name)
+        c = F.col(name)
+        if target is None or target == df.schema[name].dataType:
+            out.append(c)
+        elif isinstance(target, T.TimestampType):
+            out.append(parse_iso_timestamp(c).alias(name))
+        elif isinstance(target, T.DecimalType):
+            out.append(F.round(c.try_cast("decimal(38,10)"), target.scale).try_cast(target).alias(name))
+        else:
+            out.append(c.try_cast(target).alias(name))
+    return df.select(*out)
+
+
+# Declared types of the stored user table's typed columns.
+USER_TYPES = T.StructType([
+    T.StructField("age", T.IntegerType()), T.StructField("created_at", T.TimestampType()),
+    T.StructField("last_login", T.TimestampType()), T.StructField("lifetime_value", T.DecimalType(10, 2)),
+    T.StructField("total_purchases", T.IntegerType()),
+])
+
+
 def conform_user_types(users: DataFrame) -> DataFrame:
     """Raw user export with declared types: times, money and counts; bad values give NULL."""
-    typed = {
-        "age": to_int(F.col("age")),
-        "created_at": parse_iso_timestamp(F.col("created_at")),
-        "last_login": parse_iso_timestamp(F.col("last_login")),
-        "lifetime_value": to_money(F.col("lifetime_value")),
-        "total_purchases": to_int(F.col("total_purchases")),
-    }
-    return users.select(*[typed[c].alias(c) if c in typed else F.col(c) for c in users.columns])
+    return conform_types(users, USER_TYPES)
 
 
 def anonymize_users(users: DataFrame, key: str | bytes, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -222,6 +222,16 @@ def token_match_rate(events: DataFrame, users: DataFrame, key: str | bytes) -> D
     ).withColumn("match_rate", F.col("matched") / F.col("events"))
 
 
+def ordered_preview(df: DataFrame, n: int, order_by: list[Column], columns: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows in the given order, projected; a distributed top-k.
+
+    The order should be total (end it with enough columns to break every tie)
+    so that the preview is the same on every run.
+    """
+    top = df.orderBy(*order_by).limit(n)
+    return top.select(*columns) if columns else top
+
+
 def bounded_preview(events: DataFrame, n: int = 1000,
                     columns: tuple[str, ...] = ("event_id", "user_id", "event_type", "timestamp")) -> DataFrame:
     """The first ``n`` events in a total order, the same on every run.
@@ -232,7 +242,7 @@ def bounded_preview(events: DataFrame, n: int = 1000,
     order = [parse_iso_timestamp(F.col("timestamp")).asc_nulls_last()] + [
         F.col(c).asc_nulls_first() for c in ("timestamp", "event_id", "user_id", "event_type", "session_id")
     ]
-    return events.orderBy(*order).limit(n).select(*columns)
+    return ordered_preview(events, n, order, list(columns))
 
 
 def apply_retention(events: DataFrame, as_of: dt.datetime, days: int, time_col: str = "timestamp") -> DataFrame:

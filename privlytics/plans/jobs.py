@@ -33,7 +33,7 @@ from privlytics.plans.common import EXAMPLE_KEY, SUMMARY_COLUMNS, tables
 from privlytics.schemas import INPUT_TABLES, RAW_EVENTS, RAW_USERS
 from privlytics.session import fresh_path
 from privlytics.sources import files
-from privlytics.sources.tables import append_table, read_stored, replace_table, write_table
+from privlytics.sources.tables import append_table, read_stored, read_table, replace_table, write_table
 
 K = EXAMPLE_KEY
 ACTOR = "analytics-job"
@@ -401,14 +401,21 @@ def export_events_jsonl(spark: SparkSession, data_dir: str, path: str | None = N
     return files.scan_jsonl(spark, path, RAW_EVENTS)
 
 
-def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of every input table, repeats included."""
-    parts = [t.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
-             for n, t in zip(INPUT_TABLES, tables(spark, data_dir, *INPUT_TABLES))]
+def count_rows(frames: dict[str, DataFrame]) -> DataFrame:
+    """Rows of each named table, repeats included, to reconcile loads and writes."""
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
+             for n, df in frames.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of every input table, repeats included."""
+    names = list(INPUT_TABLES)
+    frames = [read_table(spark, data_dir, n, spread=False) for n in names]
+    return count_rows(dict(zip(names, frames)))
+
+
 ROW_COUNTS_SQL = "\nUNION ALL\n".join(f"SELECT '{n}' AS table_name, count(*) AS row_count FROM {n}" for n in INPUT_TABLES)

@@ -26,12 +26,13 @@ NAME_KEYWORDS = {
     "user_id": ["user_id", "userid", "customer_id", "account_id"],
 }
 
-# Whole-value shapes of the types that have one (Java regex, ASCII classes).
+# Whole-value shapes of the types that have one (ASCII classes; whitespace is
+# tab, line feed, vertical tab, form feed, carriage return and space).
 VALUE_PATTERNS = {
     "ssn": r"^[0-9]{3}-?[0-9]{2}-?[0-9]{4}$",
-    "credit_card": r"^[0-9]{4}[\s-]?[0-9]{4}[\s-]?[0-9]{4}[\s-]?[0-9]{4}$",
+    "credit_card": r"^[0-9]{4}[\t\n\x0B\f\r -]?[0-9]{4}[\t\n\x0B\f\r -]?[0-9]{4}[\t\n\x0B\f\r -]?[0-9]{4}$",
     "email": r"^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}$",
-    "phone": r"^[0-9\s()+.x-]{10,20}$",
+    "phone": r"^[0-9\t\n\x0B\f\r ()+.x-]{10,20}$",
     "ip_address": r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}$",
     "zip_code": r"^[0-9]{5}(-[0-9]{4})?$",
 }
@@ -45,7 +46,7 @@ TYPE_LEVELS = {
 LEVELS = ["HIGH", "MEDIUM", "LOW", "NONE"]
 ANONYMIZE_LEVELS = ("HIGH", "MEDIUM")
 
-ASCII_EDGE_SPACE = r"^[ \t\n\r\f\u000B]+|[ \t\n\r\f\u000B]+$"
+ASCII_EDGE_SPACE = r"^[\t\n\x0B\f\r ]+|[\t\n\x0B\f\r ]+$"
 
 
 def name_hit(col: Column, pii_type: str) -> Column:

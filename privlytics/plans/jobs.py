@@ -175,6 +175,14 @@ def run_ingest_raw_events(spark: SparkSession, events: DataFrame, raw_zone: str,
     return JobResult(stored, counts, {"quarantine": spark.read.parquet(quarantine)})
 
 
+INGEST_RAW_EVENTS_JOB_SQL = f"""SELECT event_id, user_id, event_type, ts AS event_time, CAST(ts AS DATE) AS event_date,
+ page_url, referrer, device_type, browser, session_id, ip_address, search_query, product_id,
+ {q.to_int('quantity')} AS quantity, {q.money('price')} AS price, video_id,
+ {q.to_int('duration_seconds')} AS duration_seconds
+FROM (SELECT *, {q.parse_ts('timestamp')} AS ts FROM click_events)
+WHERE event_id IS NOT NULL AND user_id IS NOT NULL AND event_type IS NOT NULL AND ts IS NOT NULL"""
+
+
 def ingest_raw_events_job(spark: SparkSession, data_dir: str, raw_zone: str | None = None,
                           quarantine: str | None = None) -> DataFrame:
     (events,) = tables(spark, data_dir, "click_events")
@@ -200,6 +208,15 @@ def run_load_users_if_absent(spark: SparkSession, arrivals: DataFrame, key: str
                                                   "rows_after": rows_before + added})
 
 
+LOAD_USERS_IF_ABSENT_JOB_SQL = f"""WITH t AS ({q.anonymized_users_select(K)}),
+b AS ({q.anonymized_users_select(K, "user_arrivals", keep=("arrival_seq",))}),
+f AS (SELECT * EXCLUDE (arrival_seq, rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_token ORDER BY arrival_seq) AS rn FROM b) WHERE rn = 1)
+SELECT * FROM t
+UNION ALL
+SELECT * FROM f WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.user_token IS NOT DISTINCT FROM f.user_token)"""
+
+
 def load_users_if_absent_job(spark: SparkSession, data_dir: str, key: str | bytes = K,
                              target: str | None = None) -> DataFrame:
     """Load the user export, then the batch of arrivals, into an anonymized user table."""
@@ -385,6 +402,9 @@ def publish_events_job(spark: SparkSession, data_dir: str, sink: str | None = No
     return spark.read.parquet(sink)
 
 
+EXPORT_USERS_CSV_SQL = "SELECT * FROM user_profiles"
+
+
 def export_users_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The user export written as CSV with a header in table order, read back."""
     (users,) = tables(spark, data_dir, "user_profiles")
@@ -393,6 +413,9 @@ def export_users_csv(spark: SparkSession, data_dir: str, path: str | None = None
     return files.read_csv(spark, path, RAW_USERS)
 
 
+EXPORT_EVENTS_JSONL_SQL = "SELECT * FROM click_events"
+
+
 def export_events_jsonl(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The clickstream written as JSON Lines, read back with its schema."""
     (events,) = tables(spark, data_dir, "click_events")

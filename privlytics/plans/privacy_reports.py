@@ -17,6 +17,7 @@ from privlytics.functions.parse import parse_iso_timestamp, utc_date
 from privlytics.operators.policy import apply_policy, load_policy
 from privlytics.plans import duckdb_sql as q
 from privlytics.plans.common import EXAMPLE_KEY, anonymized_users, tables
+from privlytics.schemas import RAW_USERS
 from privlytics.session import fresh_path
 
 K = EXAMPLE_KEY
@@ -25,46 +26,94 @@ EVENT_TYPES = ["page_view", "click", "search", "add_to_cart", "purchase", "login
                "video_play", "video_complete"]
 
 
+USER_COLUMNS = [(f.name, f.dataType.simpleString()) for f in RAW_USERS.fields]
+
+
 def pii_scan_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse columns whose names suggest personal data, with the matched types."""
     (catalog,) = tables(spark, data_dir, "column_catalog")
     return D.pii_scan_catalog(catalog)
 
 
+PII_SCAN_CATALOG_SQL = f"""SELECT table_name, column_name, {q.name_types('column_name')} AS pii_types
+FROM (SELECT DISTINCT table_name, column_name FROM column_catalog)
+WHERE len({q.name_types('column_name')}) > 0"""
+
+
 def pii_tag_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each contact value of the user export with the types whose shape it matches."""
     (users,) = tables(spark, data_dir, "user_profiles")
     return D.pii_tag_values(users, CONTACT_COLUMNS)
 
 
+PII_TAG_VALUES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS value, {q.value_types(c)} AS pii_types FROM user_profiles"
+    for c in CONTACT_COLUMNS)
+
+
 def pii_profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name hits and value matches of every user column and type, over every row."""
     (users,) = tables(spark, data_dir, "user_profiles")
     return D.pii_profile_columns(users)
 
 
+PII_PROFILE_COLUMNS_SQL = q.profile("user_profiles", USER_COLUMNS)
+
+
 def pii_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user column: types found, sensitivity and whether to anonymize."""
     (users,) = tables(spark, data_dir, "user_profiles")
     return D.pii_field_report(users)
 
 
+PII_FIELD_REPORT_SQL = q.field_report("user_profiles", USER_COLUMNS)
+
+
 def pii_report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields scanned, with personal data, and per sensitivity level."""
     (users,) = tables(spark, data_dir, "user_profiles")
     return D.pii_report_summary(D.pii_field_report(users))
 
 
+PII_REPORT_SUMMARY_SQL = f"""SELECT count(*) AS total_fields, count_if(len(pii_types) > 0) AS pii_fields_detected,
+ count_if(sensitivity = 'HIGH') AS high_fields, count_if(sensitivity = 'MEDIUM') AS medium_fields,
+ count_if(sensitivity = 'LOW') AS low_fields, count_if(sensitivity = 'NONE') AS none_fields
+FROM ({PII_FIELD_REPORT_SQL})"""
+
+
 def policy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detected personal data beside the declared user policy, flagging unprotected columns."""
     users, policies = tables(spark, data_dir, "user_profiles", "field_policies")
     return D.policy_audit(D.pii_field_report(users), policies.filter(F.col("dataset") == "users"))
 
 
+POLICY_AUDIT_SQL = f"""WITH r AS ({PII_FIELD_REPORT_SQL}),
+p AS (SELECT * FROM field_policies WHERE dataset = 'users')
+SELECT coalesce(r.column_name, p.field_name) AS field_name, r.pii_types AS detected_types,
+ r.sensitivity AS detected_sensitivity, p.pii_type AS declared_type, p.method AS declared_method,
+ p.sensitivity AS declared_sensitivity, coalesce(p.sensitivity = 'HIGH', false) AS high_declared,
+ coalesce(r.requires_anonymization, false) AND p.method IS NULL AS unprotected
+FROM r FULL OUTER JOIN p ON r.column_name = p.field_name"""
+
+
 def validate_user_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of the stored user table's constraints, per rule and column."""
     (users,) = tables(spark, data_dir, "user_profiles")
     return C.validate_contract(users, C.USER_CONTRACT)
 
 
+VALIDATE_USER_CONTRACT_SQL = q.contract("user_profiles", C.USER_CONTRACT)
+
+
 def validate_event_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of the stored event table's constraints, per rule and column."""
     (events,) = tables(spark, data_dir, "click_events")
     return C.validate_contract(events, C.EVENT_CONTRACT)
 
 
+VALIDATE_EVENT_CONTRACT_SQL = q.contract("click_events", C.EVENT_CONTRACT)
+
+
 def apply_user_policy(spark: SparkSession, data_dir: str, key: str | bytes = K) -> DataFrame:
     """The user export rewritten exactly as the stored user policy declares."""
     users, policies = tables(spark, data_dir, "user_profiles", "field_policies")

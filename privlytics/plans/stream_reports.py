@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from privlytics.plans import duckdb_sql as q
 from privlytics.plans.common import EXAMPLE_KEY, tables
 from privlytics.session import fresh_path, prepare_session
 from privlytics.streaming import jobs as S
@@ -113,3 +114,24 @@ def stream_vault_tokenize(spark: SparkSession, data_dir: str, vault_path: str |
     handler = S.vault_tokenizer(spark, vault_path, sink)
     S.run_batches(_source(spark, data_dir, source), handler, checkpoint).awaitTermination()
     return spark.read.parquet(sink).drop("batch_id")
+
+
+DECODED_SQL = q.decoded_messages()
+
+STREAM_DECODE_EVENTS_SQL = f"""SELECT kafka_partition, kafka_offset, broker_time, event_id, user_id, event_type,
+ timestamp, page_url, device_type, browser, ip_address, search_query, product_id, quantity, price, video_id,
+ duration_seconds, event_time FROM ({DECODED_SQL})"""
+
+STREAM_EVENT_FEED_SQL = f"""SELECT kafka_partition, kafka_offset, event_id, {q.pseudonym('user_id', K)} AS user_token,
+ event_type, device_type, event_time FROM ({DECODED_SQL}) WHERE is_object"""
+
+STREAM_ANONYMIZE_EVENTS_JOB_SQL = f"""SELECT kafka_partition, kafka_offset, event_id,
+ {q.pseudonym('user_id', K)} AS user_token, event_type, event_time, page_url, device_type, browser,
+ {q.mask_ip('ip_address')} AS ip_subnet, search_query, product_id, quantity,
+ CAST(round(CAST(price AS DECIMAL(38,10)), 2) AS DECIMAL(10,2)) AS price, video_id, duration_seconds
+FROM ({DECODED_SQL}) WHERE is_object"""
+
+STREAM_WINDOW_COUNTS_SQL = f"""SELECT date_trunc('minute', event_time) AS window_start,
+ date_trunc('minute', event_time) + INTERVAL 1 MINUTE AS window_end, event_type, device_type,
+ count(*) AS event_count, count(DISTINCT user_id) AS unique_users
+FROM ({DECODED_SQL}) WHERE event_time IS NOT NULL GROUP BY ALL"""

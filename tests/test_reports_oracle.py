@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from privlytics.plans import event_reports, jobs, privacy_reports, user_reports
+from privlytics.plans import event_reports, jobs, privacy_reports, stream_reports, user_reports
 from oracle import assert_same
 
-MODULES = [user_reports, event_reports, privacy_reports, jobs]
-HELPERS = {"ANON_USERS_SQL", "ANON_EVENTS_SQL", "DAILY_PAIRS_SQL"}
+MODULES = [user_reports, event_reports, privacy_reports, jobs, stream_reports]
+HELPERS = {"ANON_USERS_SQL", "ANON_EVENTS_SQL", "DAILY_PAIRS_SQL", "DECODED_SQL"}
 
 
 def _cases():
@@ -24,7 +24,7 @@ CASES = list(_cases())
 
 
 def test_every_statement_has_a_report():
-    assert len(CASES) >= 35
+    assert len(CASES) >= 55
 
 
 @pytest.mark.parametrize("report,sql", CASES)

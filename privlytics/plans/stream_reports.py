@@ -58,13 +58,27 @@ def stream_anonymize_events_job(spark: SparkSession, data_dir: str, key: str | b
     return spark.read.parquet(sink).drop("event_date")
 
 
+WINDOW_KEYS = ["window_start", "event_type", "device_type"]
+
+
+def _all_window_counts(spark: SparkSession, counts: DataFrame, sink: str, checkpoint: str) -> DataFrame:
+    """Run window counts without a watermark and return the final row of every window.
+
+    Without a watermark no row is late, so the result is complete.  Each
+    micro-batch writes only the windows it changed (update mode) to its own
+    folder, instead of rewriting the whole result every batch; reading takes
+    the last version of each window.
+    """
+    S.run_batches(counts, S.batch_folders(sink), checkpoint, mode="update").awaitTermination()
+    return S.latest_per_key(spark.read.parquet(sink), WINDOW_KEYS).select(*counts.columns)
+
+
 def stream_window_counts(spark: SparkSession, data_dir: str, source: RecordedTopic | None = None,
                          sink: str | None = None, checkpoint: str | None = None) -> DataFrame:
-    """Complete one-minute window counts with exact distinct users; no row is dropped for lateness."""
+    """One-minute window counts with exact distinct users; no row is dropped for lateness."""
     sink, checkpoint = _paths(spark, "window_counts", sink, checkpoint)
     counts = S.window_counts(decoded_events(_source(spark, data_dir, source)))
-    S.run_batches(counts, S.overwrite_each_batch(sink), checkpoint, mode="complete").awaitTermination()
-    return spark.read.parquet(sink)
+    return _all_window_counts(spark, counts, sink, checkpoint)
 
 
 def stream_window_counts_approx(spark: SparkSession, data_dir: str, source: RecordedTopic | None = None,
@@ -73,8 +87,7 @@ def stream_window_counts_approx(spark: SparkSession, data_dir: str, source: Reco
     """As :func:`stream_window_counts` with a fixed-size distinct-user sketch per window."""
     sink, checkpoint = _paths(spark, "window_counts_approx", sink, checkpoint)
     counts = S.window_counts(decoded_events(_source(spark, data_dir, source)), approx_rsd=rsd)
-    S.run_batches(counts, S.overwrite_each_batch(sink), checkpoint, mode="complete").awaitTermination()
-    return spark.read.parquet(sink)
+    return _all_window_counts(spark, counts, sink, checkpoint)
 
 
 def stream_watermarked_counts(spark: SparkSession, data_dir: str, mode: str = "update", delay: str = "10 seconds",
@@ -94,8 +107,7 @@ def stream_watermarked_counts(spark: SparkSession, data_dir: str, mode: str = "u
     if mode != "update":
         raise ValueError("mode is 'update' or 'append'")
     S.run_batches(counts, S.batch_folders(sink), checkpoint, mode="update").awaitTermination()
-    latest = S.latest_per_key(spark.read.parquet(sink), ["window_start", "event_type", "device_type"])
-    return latest.select(*counts.columns)
+    return S.latest_per_key(spark.read.parquet(sink), WINDOW_KEYS).select(*counts.columns)
 
 
 def stream_vault_tokenize(spark: SparkSession, data_dir: str, vault_path: str | None = None,

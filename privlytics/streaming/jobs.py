@@ -90,13 +90,6 @@ def run_batches(df: DataFrame, handle: Callable[[DataFrame, int], None], checkpo
     return writer.start()
 
 
-def overwrite_each_batch(sink: str) -> Callable[[DataFrame, int], None]:
-    """Complete-mode sink: every batch carries the whole result and replaces the table."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
-    return handle
-
-
 def batch_folders(sink: str) -> Callable[[DataFrame, int], None]:
     """Update-mode sink: each batch's rows go to their own ``batch_id=`` folder,
     overwritten if the batch is replayed."""

@@ -68,9 +68,16 @@ def _counted_write(df: DataFrame, write, name: str) -> int:
 # --- users ----------------------------------------------------------------------
 
 
-def run_anonymize_users(spark: SparkSession, users: DataFrame, key: str | bytes, target: str) -> JobResult:
-    """Append the anonymized form of ``users`` to ``target``, with reports."""
-    rows = _counted_write(anon.anonymize_users(users, key), lambda d: append_table(d, target), "anonymized_users")
+def run_anonymize_users(spark: SparkSession, users: DataFrame, key: str | bytes, target: str,
+                        buckets: int | None = None) -> JobResult:
+    """Append the anonymized form of ``users`` to ``target``, with reports.
+
+    With ``buckets`` and a catalog ``target``, a new table is bucketed by
+    ``user_token``, so the joins of clickstream metrics read it in place.
+    """
+    bucket_by = (buckets, "user_token") if buckets else None
+    rows = _counted_write(anon.anonymize_users(users, key), lambda d: append_table(d, target, bucket_by=bucket_by),
+                          "anonymized_users")
     stored = read_stored(spark, target)
     reports = {
         "users_by_region": ua.users_by(stored, "region"),

@@ -67,17 +67,25 @@ def replace_table(df: DataFrame, target: str) -> None:
         df.write.mode("overwrite").parquet(target)
 
 
-def append_table(df: DataFrame, target: str, partition_by: list[str] | None = None) -> None:
-    """Append rows to a stored table (catalog name or Parquet path)."""
+def append_table(df: DataFrame, target: str, partition_by: list[str] | None = None,
+                 bucket_by: tuple[int, str] | None = None) -> None:
+    """Append rows to a stored table (catalog name or Parquet path).
+
+    ``bucket_by=(n, column)`` creates a new catalog table hashed into ``n``
+    buckets by ``column`` and sorted within them; later joins on that column
+    read it without shuffling it.  Appends keep an existing table's layout.
+    """
     spark = df.sparkSession
     if "/" not in target:
         if spark.catalog.tableExists(target):
             columns = [f.name for f in spark.table(target).schema.fields]
             df.select(*columns).write.insertInto(target)
         else:
-            writer = df.write.mode("append")
+            writer = df.write.mode("append").format("parquet")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
+            if bucket_by:
+                writer = writer.bucketBy(bucket_by[0], bucket_by[1]).sortBy(bucket_by[1])
             writer.saveAsTable(target)
     else:
         write_table(df, target, mode="append", partition_by=partition_by)

@@ -23,9 +23,11 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    warehouse = str(tmp_path_factory.mktemp("warehouse"))
     session = build_session(
         "local[8]", "privlytics-tests",
-        **{"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"},
+        **{"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.sql.warehouse.dir": warehouse,
+           "spark.ui.showConsoleProgress": "false"},
     )
     if not session.conf.get("spark.checkpoint.dir", None):
         folder = str(tmp_path_factory.mktemp("checkpoints"))

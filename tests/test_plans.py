@@ -65,3 +65,25 @@ def test_small_inputs_are_spread_over_the_cores(spark, small):
     big = read_table(spark, small, "user_profiles", spread=False).repartition(64)
     from privlytics.sources.tables import spread_small_input
     assert spread_small_input(big) is big
+
+
+def test_bucketed_users_join_without_shuffling_users(spark, small):
+    from privlytics.operators import events as ev
+    from privlytics.plans import jobs
+
+    users, events = jobs.tables(spark, small, "user_profiles", "click_events")
+    jobs.run_anonymize_users(spark, users, EXAMPLE_KEY, "anonymized_users_bucketed", buckets=8)
+    stored = spark.table("anonymized_users_bucketed")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        metrics = ev.daily_event_metrics(events, stored, EXAMPLE_KEY)
+        text = plan_text(metrics)
+        want = ev.daily_event_metrics(events, anonymized_users(spark, small), EXAMPLE_KEY)
+        assert sorted(map(repr, metrics.collect())) == sorted(map(repr, want.collect()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    scan = next(line for line in text.splitlines() if "anonymized_users_bucketed" in line and "Scan" in line)
+    assert "SortMergeJoin" in text
+    assert "Bucketed: true" in text or "SelectedBucketsCount" in text, scan

@@ -227,7 +227,7 @@ def decoded_messages() -> str:
     strings = ["event_id", "user_id", "event_type", "timestamp", "page_url", "device_type", "browser", "ip_address",
                "search_query", "product_id"]
     cols = ", ".join(f"{member_text(j, n)} AS {n}" for n in strings)
-    return f"""SELECT kafka_partition, kafka_offset, broker_time, {cols},
+    return f"""SELECT kafka_partition, kafka_offset, timezone('UTC', broker_time) AS broker_time, {cols},
  {member_int(j, 'quantity')} AS quantity, {member_double(j, 'price')} AS price,
  {member_text(j, 'video_id')} AS video_id, {member_int(j, 'duration_seconds')} AS duration_seconds,
  {parse_ts(member_text(j, 'timestamp'))} AS event_time, j IS NOT NULL AS is_object

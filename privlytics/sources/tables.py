@@ -32,11 +32,16 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True)
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism when its scan has fewer tasks."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    """Round-robin ``df`` over the default parallelism when its scan has fewer tasks.
+
+    Sessions that expose no partition count (Spark Connect) read as they are.
+    """
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        tasks = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if tasks < cores else df
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:

@@ -59,26 +59,26 @@ def stream_anonymize_events_job(spark: SparkSession, data_dir: str, key: str | b
 
 
 WINDOW_KEYS = ["window_start", "event_type", "device_type"]
+USER_WINDOW_KEYS = WINDOW_KEYS + ["user_id"]
 
 
-def _all_window_counts(spark: SparkSession, counts: DataFrame, sink: str, checkpoint: str) -> DataFrame:
-    """Run window counts without a watermark and return the final row of every window.
-
-    Without a watermark no row is late, so the result is complete.  Each
-    micro-batch writes only the windows it changed (update mode) to its own
-    folder, instead of rewriting the whole result every batch; reading takes
-    the last version of each window.
-    """
-    S.run_batches(counts, S.batch_folders(sink), checkpoint, mode="update").awaitTermination()
-    return S.latest_per_key(spark.read.parquet(sink), WINDOW_KEYS).select(*counts.columns)
+def _updates(spark: SparkSession, rows: DataFrame, keys: list[str], sink: str, checkpoint: str) -> DataFrame:
+    """Run a stateful aggregation in update mode, each micro-batch writing the rows
+    it changed to its own folder, and return the last version of every key."""
+    S.run_batches(rows, S.batch_folders(sink), checkpoint, mode="update").awaitTermination()
+    return S.latest_per_key(spark.read.parquet(sink), keys).select(*rows.columns)
 
 
 def stream_window_counts(spark: SparkSession, data_dir: str, source: RecordedTopic | None = None,
                          sink: str | None = None, checkpoint: str | None = None) -> DataFrame:
-    """One-minute window counts with exact distinct users; no row is dropped for lateness."""
+    """One-minute window counts with exact distinct users; no row is dropped for lateness.
+
+    The stream keeps per-user counts per window (no watermark, so nothing is
+    late); the final counts aggregate the latest per-user rows.
+    """
     sink, checkpoint = _paths(spark, "window_counts", sink, checkpoint)
-    counts = S.window_counts(decoded_events(_source(spark, data_dir, source)))
-    return _all_window_counts(spark, counts, sink, checkpoint)
+    rows = S.window_user_counts(decoded_events(_source(spark, data_dir, source)))
+    return S.counts_from_user_rows(_updates(spark, rows, USER_WINDOW_KEYS, sink, checkpoint))
 
 
 def stream_window_counts_approx(spark: SparkSession, data_dir: str, source: RecordedTopic | None = None,
@@ -86,8 +86,8 @@ def stream_window_counts_approx(spark: SparkSession, data_dir: str, source: Reco
                                 rsd: float = 0.01) -> DataFrame:
     """As :func:`stream_window_counts` with a fixed-size distinct-user sketch per window."""
     sink, checkpoint = _paths(spark, "window_counts_approx", sink, checkpoint)
-    counts = S.window_counts(decoded_events(_source(spark, data_dir, source)), approx_rsd=rsd)
-    return _all_window_counts(spark, counts, sink, checkpoint)
+    counts = S.window_counts_approx(decoded_events(_source(spark, data_dir, source)), rsd=rsd)
+    return _updates(spark, counts, WINDOW_KEYS, sink, checkpoint)
 
 
 def stream_watermarked_counts(spark: SparkSession, data_dir: str, mode: str = "update", delay: str = "10 seconds",
@@ -95,19 +95,18 @@ def stream_watermarked_counts(spark: SparkSession, data_dir: str, mode: str = "u
                               checkpoint: str | None = None) -> DataFrame:
     """Window counts under a watermark, in ``update`` or ``append`` mode; late rows are dropped.
 
-    Update mode emits a window whenever it changes (the final row per window is
-    returned); append mode emits each window once, after the watermark passes
-    its end.
+    Update mode emits a window's per-user rows whenever they change (the final
+    version counts); append mode emits them once, after the watermark passes
+    the window's end, and evicts their state.
     """
     sink, checkpoint = _paths(spark, f"watermarked_counts_{mode}", sink, checkpoint)
-    counts = S.watermarked_counts(decoded_events(_source(spark, data_dir, source)), delay)
+    rows = S.watermarked_user_counts(decoded_events(_source(spark, data_dir, source)), delay)
     if mode == "append":
-        S.run_append(counts, sink, checkpoint).awaitTermination()
-        return spark.read.parquet(sink)
+        S.run_append(rows, sink, checkpoint).awaitTermination()
+        return S.counts_from_user_rows(spark.read.parquet(sink))
     if mode != "update":
         raise ValueError("mode is 'update' or 'append'")
-    S.run_batches(counts, S.batch_folders(sink), checkpoint, mode="update").awaitTermination()
-    return S.latest_per_key(spark.read.parquet(sink), WINDOW_KEYS).select(*counts.columns)
+    return S.counts_from_user_rows(_updates(spark, rows, USER_WINDOW_KEYS, sink, checkpoint))
 
 
 def stream_vault_tokenize(spark: SparkSession, data_dir: str, vault_path: str | None = None,

@@ -44,26 +44,48 @@ def anonymized_stream_events(decoded: DataFrame, key: str | bytes) -> DataFrame:
     )
 
 
-def window_counts(decoded: DataFrame, size: str = WINDOW, approx_rsd: float | None = None) -> DataFrame:
-    """Events and distinct users per event-time window, type and device.
+def window_user_counts(decoded: DataFrame, size: str = WINDOW) -> DataFrame:
+    """Events per event-time window, type, device and user id (NULL a user of its own).
 
-    Exact distinct users keep one set of user ids per open window and group
-    (``countDistinct`` is not supported on streams); with ``approx_rsd`` a
-    HyperLogLog++ sketch of fixed size replaces the set.
+    This is the stateful part of exact window counts: its state is one row per
+    (window, type, device, user), spread over the state store's partitions, so
+    a window with millions of users never becomes one large state row.
     """
-    users = (F.approx_count_distinct("user_id", approx_rsd).alias("approx_unique_users") if approx_rsd
-             else F.size(F.collect_set("user_id")).cast("bigint").alias("unique_users"))
+    grouped = decoded.filter(F.col("event_time").isNotNull()).groupBy(
+        F.window("event_time", size), "event_type", "device_type", "user_id"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    return grouped.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                          "event_type", "device_type", "user_id", "n")
+
+
+def counts_from_user_rows(rows: DataFrame) -> DataFrame:
+    """Window counts from per-user rows: events summed, distinct non-NULL users counted."""
+    return rows.groupBy("window_start", "window_end", "event_type", "device_type").agg(
+        F.sum("n").cast("bigint").alias("event_count"),
+        F.count("user_id").cast("bigint").alias("unique_users"),
+    )
+
+
+def window_counts(decoded: DataFrame, size: str = WINDOW) -> DataFrame:
+    """Events and exact distinct users per event-time window, type and device (batch form)."""
+    return counts_from_user_rows(window_user_counts(decoded, size))
+
+
+def window_counts_approx(decoded: DataFrame, size: str = WINDOW, rsd: float = 0.01) -> DataFrame:
+    """Window counts with a HyperLogLog++ distinct-user estimate: state is one
+    fixed-size sketch per (window, type, device)."""
     grouped = decoded.filter(F.col("event_time").isNotNull()).groupBy(
         F.window("event_time", size), "event_type", "device_type"
-    ).agg(F.count(F.lit(1)).alias("event_count"), users)
+    ).agg(F.count(F.lit(1)).alias("event_count"),
+          F.approx_count_distinct("user_id", rsd).alias("approx_unique_users"))
     return grouped.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                          "event_type", "device_type", "event_count", grouped.columns[-1])
+                          "event_type", "device_type", "event_count", "approx_unique_users")
 
 
-def watermarked_counts(decoded: DataFrame, delay: str = "10 seconds", size: str = WINDOW) -> DataFrame:
-    """As :func:`window_counts` under an event-time watermark: rows later than
+def watermarked_user_counts(decoded: DataFrame, delay: str = "10 seconds", size: str = WINDOW) -> DataFrame:
+    """:func:`window_user_counts` under an event-time watermark: rows later than
     ``delay`` behind the newest event time are dropped and state is evicted."""
-    return window_counts(decoded.withWatermark("event_time", delay), size)
+    return window_user_counts(decoded.withWatermark("event_time", delay), size)
 
 
 # --- runners ----------------------------------------------------------------------------

@@ -56,26 +56,32 @@ def pseudonymize(df: DataFrame, cols: Iterable[str], key: str | bytes, rename: M
 
 
 def mask_email(df: DataFrame, cols: Iterable[str], rename: Mapping[str, str] | None = None) -> DataFrame:
+    """Mask e-mail addresses, keeping the first character and the domain."""
     return rewrite_columns(df, cols, text.mask_email, rename)
 
 
 def mask_phone(df: DataFrame, cols: Iterable[str], rename: Mapping[str, str] | None = None) -> DataFrame:
+    """Reduce phone numbers to '***-***-' and their last four digits."""
     return rewrite_columns(df, cols, text.mask_phone, rename)
 
 
 def mask_ip(df: DataFrame, cols: Iterable[str], rename: Mapping[str, str] | None = None) -> DataFrame:
+    """Zero the last part of four-part IP addresses."""
     return rewrite_columns(df, cols, text.mask_ip, rename)
 
 
 def generalize_zip(df: DataFrame, cols: Iterable[str], rename: Mapping[str, str] | None = None) -> DataFrame:
+    """Reduce ZIP codes to their first three digits."""
     return rewrite_columns(df, cols, text.generalize_zip, rename)
 
 
 def generalize_city(df: DataFrame, cols: Iterable[str], rename: Mapping[str, str] | None = None) -> DataFrame:
+    """Replace cities by their region."""
     return rewrite_columns(df, cols, text.generalize_city, rename)
 
 
 def generalize_age(df: DataFrame, cols: Iterable[str], rename: Mapping[str, str] | None = None) -> DataFrame:
+    """Replace ages by fixed age buckets."""
     return rewrite_columns(df, cols, text.generalize_age, rename)
 
 

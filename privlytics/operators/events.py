@@ -138,10 +138,12 @@ def _metrics_rollup(metrics: DataFrame, key: str) -> DataFrame:
 
 
 def metrics_by_region(metrics: DataFrame) -> DataFrame:
+    """Per region (NULL a group): metric rows and mean events and users per row."""
     return _metrics_rollup(metrics, "region")
 
 
 def metrics_by_device(metrics: DataFrame) -> DataFrame:
+    """Per device type: metric rows and mean events and users per row."""
     return _metrics_rollup(metrics, "device_type")
 
 

@@ -84,10 +84,12 @@ def cohorts_by_region(cohorts: DataFrame) -> DataFrame:
 
 
 def cohorts_by_age(cohorts: DataFrame) -> DataFrame:
+    """Users and revenue per age bucket, and the unweighted mean of cohort means."""
     return _cohort_rollup(cohorts, "age_bucket")
 
 
 def cohorts_by_tier(cohorts: DataFrame) -> DataFrame:
+    """Users and revenue per tier, and unweighted means of cohort value and purchase means."""
     return _cohort_rollup(cohorts, "subscription_tier", with_purchases=True)
 
 

@@ -37,6 +37,7 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 
 def vault_exists(spark: SparkSession, vault_path: str) -> bool:
+    """Whether a vault has been created at ``vault_path``."""
     p, fs = _hadoop_path(spark, vault_path)
     return bool(fs.exists(p))
 
@@ -60,6 +61,7 @@ def init_vault(spark: SparkSession, vault_path: str, seed: DataFrame | None = No
 
 
 def read_vault(spark: SparkSession, vault_path: str) -> DataFrame:
+    """The vault rows with their declared schema."""
     return spark.read.schema(TOKEN_VAULT).parquet(vault_path)
 
 

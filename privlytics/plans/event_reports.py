@@ -30,6 +30,7 @@ PSEUDONYMIZE_IDS_SQL = f"SELECT user_id, {q.pseudonym('user_id', K)} AS user_tok
 
 
 def anonymize_events(spark: SparkSession, data_dir: str, key: str | bytes = K) -> DataFrame:
+    """Clickstream rows in anonymized form: user token, session digest, IP subnet, typed time and numbers."""
     (events,) = tables(spark, data_dir, "click_events")
     return anon.anonymize_events(events, key)
 
@@ -54,6 +55,7 @@ APPLY_EVENT_POLICY_SQL = f"""SELECT event_id, {q.pseudonym('user_id', K)} AS use
 
 
 def enrich_events(spark: SparkSession, data_dir: str, key: str | bytes = K) -> DataFrame:
+    """Each event with the generalized region of its user, joined through the pseudonymous token."""
     (events,) = tables(spark, data_dir, "click_events")
     return ev.enrich_events(events, anonymized_users(spark, data_dir, key), key)
 
@@ -82,19 +84,23 @@ FROM ({DAILY_PAIRS_SQL}) GROUP BY ALL"""
 
 
 def daily_unique_users_approx(spark: SparkSession, data_dir: str, key: str | bytes = K) -> DataFrame:
+    """Daily event metrics with sketch-based distinct users, for clickstreams too large to count exactly."""
     (events,) = tables(spark, data_dir, "click_events")
     return ev.daily_unique_users_approx(events, anonymized_users(spark, data_dir, key), key)
 
 
 def metrics_by_type(spark: SparkSession, data_dir: str, key: str | bytes = K) -> DataFrame:
+    """Daily event metrics rolled up by event type: metric rows and mean events and users per row."""
     return ev.metrics_by_type(daily_event_metrics(spark, data_dir, key))
 
 
 def metrics_by_region(spark: SparkSession, data_dir: str, key: str | bytes = K) -> DataFrame:
+    """Daily event metrics rolled up by user region (NULL for unknown users)."""
     return ev.metrics_by_region(daily_event_metrics(spark, data_dir, key))
 
 
 def metrics_by_device(spark: SparkSession, data_dir: str, key: str | bytes = K) -> DataFrame:
+    """Daily event metrics rolled up by device type."""
     return ev.metrics_by_device(daily_event_metrics(spark, data_dir, key))
 
 
@@ -109,6 +115,7 @@ METRICS_BY_DEVICE_SQL = _metrics_rollup_sql("device_type", "avg_events", "avg_us
 
 
 def top_event_groups(spark: SparkSession, data_dir: str, key: str | bytes = K, n: int = 20) -> DataFrame:
+    """The busiest (day, type, region, device) groups of the daily event metrics."""
     return ev.top_event_groups(daily_event_metrics(spark, data_dir, key), n)
 
 
@@ -119,6 +126,7 @@ FROM ({DAILY_EVENT_METRICS_SQL}) ORDER BY total_events DESC, event_date ASC NULL
 
 def recent_events(spark: SparkSession, data_dir: str, key: str | bytes = K,
                   as_of: dt.datetime = EXAMPLE_AS_OF, days: int = 7) -> DataFrame:
+    """Events and distinct users per day, type and device since ``as_of`` minus ``days``."""
     (events,) = tables(spark, data_dir, "click_events")
     return ev.recent_events(anon.anonymize_events(events, key), as_of, days)
 
@@ -129,6 +137,7 @@ FROM ({ANON_EVENTS_SQL}) WHERE timestamp >= TIMESTAMP '2024-03-24 00:00:00' GROU
 
 
 def product_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views, cart additions, purchases, conversion, revenue and mean price per day and product."""
     (events,) = tables(spark, data_dir, "click_events")
     return ev.product_metrics(events)
 
@@ -154,6 +163,7 @@ FROM g"""
 
 
 def token_match_rate(spark: SparkSession, data_dir: str, key: str | bytes = K) -> DataFrame:
+    """Share of events per day whose user token finds an anonymized user."""
     (events,) = tables(spark, data_dir, "click_events")
     return ev.token_match_rate(events, anonymized_users(spark, data_dir, key), key)
 
@@ -166,6 +176,7 @@ FROM e LEFT JOIN u ON e.user_token = u.user_token GROUP BY event_date"""
 
 
 def bounded_preview(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
+    """The first ``n`` clickstream rows in a fixed total order, for inspection."""
     (events,) = tables(spark, data_dir, "click_events")
     return ev.bounded_preview(events, n)
 
@@ -177,6 +188,7 @@ ORDER BY {q.parse_ts('timestamp')} ASC NULLS LAST, timestamp ASC NULLS FIRST, ev
 
 def apply_retention(spark: SparkSession, data_dir: str, as_of: dt.datetime = EXAMPLE_AS_OF,
                     days: int = 14) -> DataFrame:
+    """Clickstream rows inside the retention period before ``as_of``."""
     (events,) = tables(spark, data_dir, "click_events")
     return ev.apply_retention(events, as_of, days)
 

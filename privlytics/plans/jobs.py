@@ -112,6 +112,7 @@ def run_cohort_analysis(spark: SparkSession, users: DataFrame, target: str) -> J
 
 
 def cohort_analysis_job(spark: SparkSession, data_dir: str, key: str | bytes = K, target: str | None = None) -> DataFrame:
+    """Anonymize the user export, then replace the stored cohort table with its cohorts."""
     (users,) = tables(spark, data_dir, "user_profiles")
     anonymized = fresh_path(spark, "anonymized_users")
     run_anonymize_users(spark, users, key, anonymized)
@@ -135,6 +136,7 @@ def run_daily_event_metrics(spark: SparkSession, events: DataFrame, users: DataF
 
 def daily_event_metrics_job(spark: SparkSession, data_dir: str, key: str | bytes = K,
                             target: str | None = None) -> DataFrame:
+    """Anonymize the user export, then replace the stored daily metrics of the clickstream."""
     users, events = tables(spark, data_dir, "user_profiles", "click_events")
     anonymized = fresh_path(spark, "anonymized_users")
     run_anonymize_users(spark, users, key, anonymized)
@@ -192,6 +194,7 @@ WHERE event_id IS NOT NULL AND user_id IS NOT NULL AND event_type IS NOT NULL AN
 
 def ingest_raw_events_job(spark: SparkSession, data_dir: str, raw_zone: str | None = None,
                           quarantine: str | None = None) -> DataFrame:
+    """Write valid clickstream rows to the raw zone by event date; quarantine the rest."""
     (events,) = tables(spark, data_dir, "click_events")
     return run_ingest_raw_events(spark, events, raw_zone or fresh_path(spark, "raw_events"),
                                  quarantine or fresh_path(spark, "quarantine_events")).table
@@ -264,6 +267,7 @@ def run_pii_discovery(spark: SparkSession, users: DataFrame, policies: DataFrame
 
 
 def pii_discovery_job(spark: SparkSession, data_dir: str, key: str | bytes = K, root: str | None = None) -> DataFrame:
+    """Profile the user export, audit it against its policy and anonymize it."""
     users, policies = tables(spark, data_dir, "user_profiles", "field_policies")
     return run_pii_discovery(spark, users, policies, key, root or fresh_path(spark, "pii_discovery")).table
 
@@ -359,6 +363,7 @@ def run_publish_zones(spark: SparkSession, users: DataFrame, events: DataFrame,
 
 
 def publish_zones_job(spark: SparkSession, data_dir: str, key: str | bytes = K, root: str | None = None) -> DataFrame:
+    """Write raw, anonymized and analytics tables to three zones; return rows per table."""
     users, events = tables(spark, data_dir, "user_profiles", "click_events")
     return run_publish_zones(spark, users, events, key, root or fresh_path(spark, "zones")).table
 
@@ -403,6 +408,7 @@ def run_publish_events(events: DataFrame, sink: str | dict[str, str]) -> int:
 
 
 def publish_events_job(spark: SparkSession, data_dir: str, sink: str | None = None) -> DataFrame:
+    """Publish every clickstream row as an unkeyed JSON message to a stand-in sink."""
     (events,) = tables(spark, data_dir, "click_events")
     sink = sink or fresh_path(spark, "published_events")
     run_publish_events(events, sink)

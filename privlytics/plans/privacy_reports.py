@@ -128,6 +128,7 @@ APPLY_USER_POLICY_SQL = f"""SELECT {q.pseudonym('user_id', K)} AS user_id, {q.hm
 
 
 def quasi_identifier_risk(spark: SparkSession, data_dir: str, key: str | bytes = K, k: int = 5) -> DataFrame:
+    """Size of every quasi-identifier group of anonymized users and whether it is below ``k``."""
     return P.quasi_identifier_groups(anonymized_users(spark, data_dir, key), P.QUASI_IDENTIFIERS, "user_token", k)
 
 
@@ -137,6 +138,7 @@ FROM ({q.anonymized_users_select(K)}) GROUP BY ALL"""
 
 
 def k_anonymous_users(spark: SparkSession, data_dir: str, key: str | bytes = K, k: int = 5) -> DataFrame:
+    """Anonymized users whose quasi-identifier group holds at least ``k`` people."""
     return P.enforce_k_anonymity(anonymized_users(spark, data_dir, key), P.QUASI_IDENTIFIERS, k)
 
 

@@ -8,6 +8,7 @@ the raw tables; the tests compare both.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +47,7 @@ HASH_COLUMNS_SQL = f"""SELECT email, {q.hmac_hex('email', K)} AS email_hash, fir
 
 
 def mask_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """E-mail addresses beside their masked form (first character and domain kept)."""
     (users,) = tables(spark, data_dir, "user_profiles")
     return anon.mask_email(users.select("email"), ["email"], {"email": "email_masked"})
 
@@ -54,6 +56,7 @@ MASK_EMAILS_SQL = f"SELECT email, {q.mask_email('email')} AS email_masked FROM u
 
 
 def mask_phones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phone numbers beside their last four digits."""
     (users,) = tables(spark, data_dir, "user_profiles")
     return anon.mask_phone(users.select("phone"), ["phone"], {"phone": "phone_suffix"})
 
@@ -62,6 +65,7 @@ MASK_PHONES_SQL = f"SELECT phone, {q.mask_phone('phone')} AS phone_suffix FROM u
 
 
 def mask_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """IP addresses beside their subnet (last IPv4 part zeroed)."""
     (users,) = tables(spark, data_dir, "user_profiles")
     return anon.mask_ip(users.select("ip_address"), ["ip_address"], {"ip_address": "ip_subnet"})
 
@@ -70,6 +74,7 @@ MASK_IPS_SQL = f"SELECT ip_address, {q.mask_ip('ip_address')} AS ip_subnet FROM
 
 
 def generalize_zips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ZIP codes beside their three-digit prefix."""
     (users,) = tables(spark, data_dir, "user_profiles")
     return anon.generalize_zip(users.select("zip_code"), ["zip_code"], {"zip_code": "zip_prefix"})
 
@@ -78,6 +83,7 @@ GENERALIZE_ZIPS_SQL = f"SELECT zip_code, {q.generalize_zip('zip_code')} AS zip_p
 
 
 def generalize_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities beside their region."""
     (users,) = tables(spark, data_dir, "user_profiles")
     return anon.generalize_city(users.select("city"), ["city"], {"city": "region"})
 
@@ -86,6 +92,7 @@ GENERALIZE_CITIES_SQL = f"SELECT city, {q.generalize_city('city')} AS region FRO
 
 
 def generalize_ages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ages beside their age bucket."""
     (users,) = tables(spark, data_dir, "user_profiles")
     return anon.generalize_age(users.select("age"), ["age"], {"age": "age_bucket"})
 
@@ -137,8 +144,6 @@ def encrypt_columns(spark: SparkSession, data_dir: str, key: bytes | None = None
 
     Without ``key`` a fresh random 32-byte key is drawn for the run.
     """
-    import secrets
-
     key = key or secrets.token_bytes(32)
     (users,) = tables(spark, data_dir, "user_profiles")
     enc = anon.encrypt_columns(users.select("user_id", "email", "phone"), ["email", "phone"], key)
@@ -155,6 +160,7 @@ def encrypt_columns(spark: SparkSession, data_dir: str, key: bytes | None = None
 
 
 def user_cohorts(spark: SparkSession, data_dir: str, key: str | bytes = K) -> DataFrame:
+    """Monthly signup cohorts of anonymized users with counts, means, revenue and first/last signup."""
     return ua.user_cohorts(anonymized_users(spark, data_dir, key))
 
 
@@ -177,14 +183,17 @@ FROM u GROUP BY ALL"""
 
 
 def cohorts_by_region(spark: SparkSession, data_dir: str, key: str | bytes = K) -> DataFrame:
+    """Cohorts rolled up by region."""
     return ua.cohorts_by_region(user_cohorts(spark, data_dir, key))
 
 
 def cohorts_by_age(spark: SparkSession, data_dir: str, key: str | bytes = K) -> DataFrame:
+    """Cohorts rolled up by age bucket."""
     return ua.cohorts_by_age(user_cohorts(spark, data_dir, key))
 
 
 def cohorts_by_tier(spark: SparkSession, data_dir: str, key: str | bytes = K) -> DataFrame:
+    """Cohorts rolled up by subscription tier."""
     return ua.cohorts_by_tier(user_cohorts(spark, data_dir, key))
 
 
@@ -201,6 +210,7 @@ COHORTS_BY_TIER_SQL = _cohort_rollup_sql("subscription_tier", purchases=True)
 
 
 def top_cohorts(spark: SparkSession, data_dir: str, key: str | bytes = K, n: int = 10) -> DataFrame:
+    """The highest-revenue cohorts."""
     return ua.top_cohorts(user_cohorts(spark, data_dir, key), n)
 
 
@@ -211,14 +221,17 @@ ORDER BY total_revenue DESC NULLS LAST, cohort_month ASC NULLS FIRST, region ASC
 
 
 def users_by_region(spark: SparkSession, data_dir: str, key: str | bytes = K) -> DataFrame:
+    """Anonymized user rows per region."""
     return ua.users_by(anonymized_users(spark, data_dir, key), "region")
 
 
 def users_by_age(spark: SparkSession, data_dir: str, key: str | bytes = K) -> DataFrame:
+    """Anonymized user rows per age bucket."""
     return ua.users_by(anonymized_users(spark, data_dir, key), "age_bucket")
 
 
 def users_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User rows per subscription tier."""
     (users,) = tables(spark, data_dir, "user_profiles")
     return ua.users_by(users, "subscription_tier")
 
@@ -251,6 +264,7 @@ NUMERIC_SUMMARY_SQL = (_summary_sql("lifetime_value", q.money("lifetime_value"))
 
 
 def subscription_metrics(spark: SparkSession, data_dir: str, key: str | bytes = K) -> DataFrame:
+    """Active users per tier and region: count, mean value and purchases, revenue."""
     return ua.subscription_metrics(anonymized_users(spark, data_dir, key))
 
 
@@ -262,6 +276,7 @@ FROM ({ANON_USERS_SQL}) WHERE account_status = 'active' GROUP BY subscription_ti
 
 def active_user_overview(spark: SparkSession, data_dir: str, key: str | bytes = K,
                          as_of: dt.datetime = EXAMPLE_AS_OF) -> DataFrame:
+    """Active anonymized users with buckets, value, account age and days since last login."""
     return ua.active_user_overview(anonymized_users(spark, data_dir, key), as_of)
 
 

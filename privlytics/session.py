@@ -32,7 +32,9 @@ def cluster_settings(total_cores: int, target_partition_mb: int = 256) -> dict[s
     Shuffles start wide (three partitions per core) and adaptive execution
     coalesces them toward ``target_partition_mb``; scans read splits of the same
     size; joins broadcast sides that measure under 64 MB at run time and split
-    skewed partitions of sort-merge joins.
+    skewed partitions of sort-merge joins.  Streaming state lives in RocksDB
+    with changelog checkpoints, so large per-window state stays off the heap
+    and each micro-batch uploads only its changes.
     """
     mb = 1024 * 1024
     return {
@@ -43,6 +45,9 @@ def cluster_settings(total_cores: int, target_partition_mb: int = 256) -> dict[s
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_mb * 2 * mb),
         "spark.sql.parquet.aggregatePushdown": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
 
 

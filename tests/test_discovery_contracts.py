@@ -30,6 +30,7 @@ def test_catalog_names_by_substring(spark):
 
 
 def test_value_tags(spark):
+    # Made-up contact values, card and social security numbers shaped like real ones.
     df = spark.createDataFrame(
         [("test@example.com", "555-123-4567", "192.168.1.1", "12345"),
          (" 172.16.10.20 ", "n/a", "fd00::1", "02134-1000"),
@@ -71,6 +72,7 @@ def test_policy_audit_flags_state(spark, sf001):
 
 
 def test_user_contract_counts_each_rule(spark):
+    # Made-up user rows, each breaking some of the stored table's constraints.
     rows = [
         ("user_1", "a@x.io", "F", "2024-01-01T00:00:00", "10.0.0.1", 1.0, "active"),
         ("user_1", None, "FF", "2024-02-30T00:00:00", "300.1.1.1", 1e9, "active"),

@@ -97,9 +97,11 @@ FROM r FULL OUTER JOIN p ON r.column_name = p.field_name"""
 
 
 def validate_user_contract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violations of the stored user table's constraints, per rule and column."""
-    (users,) = tables(spark, data_dir, "user_profiles")
-    return C.validate_contract(users, C.USER_CONTRACT)
+    """Violations of the stored user table's constraints and of the user policy's
+    required fields, per rule and column."""
+    users, policies = tables(spark, data_dir, "user_profiles", "field_policies")
+    required = [r.field_name for r in load_policy(policies, "users") if r.required]
+    return C.validate_contract(users, C.contract_with_required(C.USER_CONTRACT, required))
 
 
 VALIDATE_USER_CONTRACT_SQL = q.contract("user_profiles", C.USER_CONTRACT)

@@ -44,7 +44,12 @@ def vault_exists(spark: SparkSession, vault_path: str) -> bool:
 
 @contextlib.contextmanager
 def writer_lock(spark: SparkSession, vault_path: str) -> Iterator[None]:
-    """Hold the vault's single-writer lock (an exclusively created file)."""
+    """Hold the vault's single-writer lock (an exclusively created file).
+
+    Exclusive creation needs a file system with atomic create-if-absent (HDFS,
+    ABFS, local disks); on object stores without it, run vault writers from a
+    single scheduler or keep the vault in a transactional table format.
+    """
     lock, fs = _hadoop_path(spark, f"{vault_path.rstrip('/')}/{LOCK_NAME}")
     if not fs.createNewFile(lock):
         raise VaultBusy(f"the vault at {vault_path} is being written by another job")

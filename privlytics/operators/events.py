@@ -254,3 +254,30 @@ def apply_retention(events: DataFrame, as_of: dt.datetime, days: int, time_col:
     """
     cutoff = timestamp_literal(as_of - dt.timedelta(days=days))
     return events.filter(parse_iso_timestamp(F.col(time_col)) >= cutoff)
+
+
+def session_summary(anonymized_events: DataFrame) -> DataFrame:
+    """Per anonymized session: user, device, first and last event, length, events and funnel steps.
+
+    Events without a session digest are left out.  The aggregation is partial,
+    so a session (or an account with very many sessions) never gathers in one
+    task.  ``duration_seconds`` is the whole seconds between the first and the
+    last event, truncated; ``converted`` is true when the session holds a
+    purchase.
+    """
+    rows = anonymized_events.filter(F.col("session_hash").isNotNull())
+    grouped = rows.groupBy("session_hash").agg(
+        F.min("user_token").alias("user_token"),
+        F.min("device_type").alias("device_type"),
+        F.min("timestamp").alias("first_event"),
+        F.max("timestamp").alias("last_event"),
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("event_type") == "page_view").alias("page_views"),
+        F.count_if(F.col("event_type") == "add_to_cart").alias("cart_additions"),
+        F.count_if(F.col("event_type") == "purchase").alias("purchases"),
+    )
+    return grouped.select(
+        "session_hash", "user_token", "device_type", "first_event", "last_event",
+        int_div(F.unix_micros("last_event") - F.unix_micros("first_event"), F.lit(1_000_000)).alias("duration_seconds"),
+        "events", "page_views", "cart_additions", "purchases", (F.col("purchases") > 0).alias("converted"),
+    )

@@ -196,3 +196,19 @@ def apply_retention(spark: SparkSession, data_dir: str, as_of: dt.datetime = EXA
 APPLY_RETENTION_SQL = f"""SELECT * FROM click_events
 WHERE {q.parse_ts('timestamp')} >= TIMESTAMP '2024-03-17 00:00:00'"""
 
+
+
+def session_summary(spark: SparkSession, data_dir: str, key: str | bytes = K) -> DataFrame:
+    """Per anonymized session: user token, device, first and last event, length, events and funnel steps."""
+    (events,) = tables(spark, data_dir, "click_events")
+    return ev.session_summary(anon.anonymize_events(events, key))
+
+
+SESSION_SUMMARY_SQL = f"""SELECT session_hash, min(user_token) AS user_token, min(device_type) AS device_type,
+ min(timestamp) AS first_event, max(timestamp) AS last_event,
+ (epoch_us(max(timestamp)) - epoch_us(min(timestamp))) // 1000000 AS duration_seconds, count(*) AS events,
+ count(*) FILTER (WHERE event_type = 'page_view') AS page_views,
+ count(*) FILTER (WHERE event_type = 'add_to_cart') AS cart_additions,
+ count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+ count(*) FILTER (WHERE event_type = 'purchase') > 0 AS converted
+FROM ({ANON_EVENTS_SQL}) WHERE session_hash IS NOT NULL GROUP BY session_hash"""

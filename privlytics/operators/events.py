@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from privlytics.functions.crypto import pseudonym
 from privlytics.functions.numeric import cents, int_div, mean_to_cents, rounded_ratio
 from privlytics.functions.parse import parse_iso_timestamp, timestamp_literal, utc_date
+from privlytics.operators.discovery import redact_free_text
 
 METRIC_KEYS = ["event_date", "event_type", "region", "device_type"]
 
@@ -281,3 +282,21 @@ def session_summary(anonymized_events: DataFrame) -> DataFrame:
         int_div(F.unix_micros("last_event") - F.unix_micros("first_event"), F.lit(1_000_000)).alias("duration_seconds"),
         "events", "page_views", "cart_additions", "purchases", (F.col("purchases") > 0).alias("converted"),
     )
+
+
+def search_terms(anonymized_events: DataFrame) -> DataFrame:
+    """Searches and distinct searching users per UTC day and normalized search term.
+
+    Terms are redacted first (e-mail addresses and phone numbers inside the
+    text become placeholders), then lower-cased with surrounding whitespace
+    removed and inner runs of whitespace collapsed; empty terms are left out.
+    Users are counted in two aggregation stages.
+    """
+    searches = anonymized_events.filter(F.col("search_query").isNotNull()).select(
+        F.to_date("timestamp").alias("event_date"), "user_token", "search_query")
+    redacted = redact_free_text(searches, ["search_query"])
+    term = F.lower(F.trim(F.regexp_replace("search_query", r"\s+", " ")))
+    per_user = redacted.select("event_date", "user_token", term.alias("term")).filter(F.col("term") != "").groupBy(
+        "event_date", "term", "user_token").agg(F.count(F.lit(1)).alias("n"))
+    return per_user.groupBy("event_date", "term").agg(
+        F.sum("n").cast("bigint").alias("searches"), F.count("user_token").cast("bigint").alias("users"))

@@ -212,3 +212,9 @@ SESSION_SUMMARY_SQL = f"""SELECT session_hash, min(user_token) AS user_token, mi
  count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
  count(*) FILTER (WHERE event_type = 'purchase') > 0 AS converted
 FROM ({ANON_EVENTS_SQL}) WHERE session_hash IS NOT NULL GROUP BY session_hash"""
+
+
+def search_terms(spark: SparkSession, data_dir: str, key: str | bytes = K) -> DataFrame:
+    """Searches and distinct users per day and normalized, redacted search term."""
+    (events,) = tables(spark, data_dir, "click_events")
+    return ev.search_terms(anon.anonymize_events(events, key))

@@ -75,3 +75,31 @@ def test_daily_metrics_count_every_pair(spark, odd):
     assert total >= events.count()
     other_key = ev.daily_event_metrics(events, users, "another-key")
     assert other_key.filter(F.col("region").isNotNull()).count() == 0
+
+
+def test_search_terms_match_a_brute_force(spark, odd):
+    import re
+    from collections import Counter, defaultdict
+
+    from privlytics.functions.parse import parse_iso_timestamp
+
+    (events,) = tables(spark, odd, "click_events")
+    rows = events.select(F.to_date(parse_iso_timestamp(F.col("timestamp"))).alias("d"), "user_id",
+                         "search_query").collect()
+    tokens = {r.user_id: r.user_token for r in A.pseudonymize(events.select("user_id"), ["user_id"], "fixture-key",
+                                                               {"user_id": "user_token"}).collect()}
+    searches, users = Counter(), defaultdict(set)
+    for r in rows:
+        if r.search_query is None:
+            continue
+        text = re.sub(D.EMBEDDED_EMAIL, "[email]", r.search_query)
+        for run in re.findall(D.EMBEDDED_PHONE, text):
+            if len(re.sub("[^0-9]", "", run)) >= D.MIN_PHONE_DIGITS:
+                text = text.replace(run, "[phone]")
+        term = re.sub(r"[ \t\n\x0B\f\r]+", " ", text).strip(" ").lower()
+        if term:
+            searches[(r.d, term)] += 1
+            if tokens.get(r.user_id):
+                users[(r.d, term)].add(tokens[r.user_id])
+    got = {(r.event_date, r.term): (r.searches, r.users) for r in ER.search_terms(spark, odd).collect()}
+    assert got == {k: (n, len(users[k])) for k, n in searches.items()}

@@ -137,3 +137,9 @@ def detokenize(df: DataFrame, tokens: Mapping[str, tuple[str, str]], vault: Data
         )
         out = out.join(entries, out[col] == entries[f"_t_{col}"], "left").drop(f"_t_{col}")
     return out
+
+
+def vault_growth(vault: DataFrame) -> DataFrame:
+    """Tokens minted per UTC day and field namespace, to watch the vault grow."""
+    return vault.groupBy(F.to_date("created_at").alias("day"), "field").agg(
+        F.count(F.lit(1)).alias("tokens"))

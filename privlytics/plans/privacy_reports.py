@@ -197,3 +197,13 @@ FREE_TEXT_PII_SCAN_SQL = f"""WITH e AS (SELECT CAST({q.parse_ts('timestamp')} AS
 l AS (SELECT event_date, 'search_query' AS column_name, unnest({_embedded_sql('search_query')}) AS pii_type FROM e
  UNION ALL SELECT event_date, 'page_url', unnest({_embedded_sql('page_url')}) FROM e)
 SELECT event_date, column_name, pii_type, count(*) AS rows FROM l GROUP BY ALL"""
+
+
+def vault_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens stored per UTC day and field in the token vault."""
+    (vault,) = tables(spark, data_dir, "token_vault")
+    return V.vault_growth(vault)
+
+
+VAULT_GROWTH_SQL = """SELECT CAST(timezone('UTC', created_at) AS DATE) AS day, field, count(*) AS tokens
+FROM token_vault GROUP BY ALL"""

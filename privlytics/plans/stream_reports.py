@@ -146,3 +146,19 @@ STREAM_WINDOW_COUNTS_SQL = f"""SELECT date_trunc('minute', event_time) AS window
  date_trunc('minute', event_time) + INTERVAL 1 MINUTE AS window_end, event_type, device_type,
  count(*) AS event_count, count(DISTINCT user_id) AS unique_users
 FROM ({DECODED_SQL}) WHERE event_time IS NOT NULL GROUP BY ALL"""
+
+
+def stream_product_metrics(spark: SparkSession, data_dir: str, source: RecordedTopic | None = None,
+                           sink: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Product views, cart additions and purchases per one-minute window from the event topic."""
+    sink, checkpoint = _paths(spark, "product_windows", sink, checkpoint)
+    rows = S.window_product_counts(decoded_events(_source(spark, data_dir, source)))
+    return _updates(spark, rows, ["window_start", "product_id"], sink, checkpoint)
+
+
+STREAM_PRODUCT_METRICS_SQL = f"""SELECT date_trunc('minute', event_time) AS window_start,
+ date_trunc('minute', event_time) + INTERVAL 1 MINUTE AS window_end, product_id,
+ count(*) FILTER (WHERE event_type = 'page_view') AS views,
+ count(*) FILTER (WHERE event_type = 'add_to_cart') AS cart_additions,
+ count(*) FILTER (WHERE event_type = 'purchase') AS purchases
+FROM ({DECODED_SQL}) WHERE event_time IS NOT NULL AND product_id IS NOT NULL GROUP BY ALL"""

@@ -148,3 +148,21 @@ def vault_tokenizer(spark: SparkSession, vault_path: str, sink: str, field: str
             events.unpersist()
 
     return handle
+
+
+def window_product_counts(decoded: DataFrame, size: str = WINDOW) -> DataFrame:
+    """Views, cart additions and purchases per event-time window and product.
+
+    Messages without a product or a parseable time are left out; state is one
+    row per (window, product).
+    """
+    kind = F.col("event_type")
+    grouped = decoded.filter(F.col("event_time").isNotNull() & F.col("product_id").isNotNull()).groupBy(
+        F.window("event_time", size), "product_id"
+    ).agg(
+        F.count_if(kind == "page_view").alias("views"),
+        F.count_if(kind == "add_to_cart").alias("cart_additions"),
+        F.count_if(kind == "purchase").alias("purchases"),
+    )
+    return grouped.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                          "product_id", "views", "cart_additions", "purchases")

@@ -300,3 +300,16 @@ def search_terms(anonymized_events: DataFrame) -> DataFrame:
         "event_date", "term", "user_token").agg(F.count(F.lit(1)).alias("n"))
     return per_user.groupBy("event_date", "term").agg(
         F.sum("n").cast("bigint").alias("searches"), F.count("user_token").cast("bigint").alias("users"))
+
+
+def monthly_activity(events: DataFrame, key: str | bytes) -> DataFrame:
+    """Distinct (user_token, activity_month) pairs of the raw clickstream.
+
+    Raw ids are reduced per month before they are tokenized, so the keyed
+    hash runs once per user and month.
+    """
+    month = F.trunc(utc_date(parse_iso_timestamp(F.col("timestamp"))), "month")
+    per_id = events.select("user_id", month.alias("activity_month")).filter(
+        F.col("activity_month").isNotNull()).distinct()
+    return per_id.select(pseudonym(F.col("user_id"), key).alias("user_token"), "activity_month").filter(
+        F.col("user_token").isNotNull()).distinct()

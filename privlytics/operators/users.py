@@ -247,3 +247,26 @@ def numeric_summary(df: DataFrame, cols: list[str], ranges: int = 256) -> DataFr
     wide = quantiles.groupBy("column_name").pivot("name", [n for n, _ in QUANTILES]).agg(F.first("value"))
     stats = moments.drop("edges").join(wide, "column_name", "left")
     return _with_all_columns(stats, cols)
+
+
+def cohort_retention(users: DataFrame, activity: DataFrame) -> DataFrame:
+    """Share of each monthly signup cohort active in each later month.
+
+    ``users`` are anonymized user rows; ``activity`` holds (user_token,
+    activity_month) pairs.  A token counts in every cohort its rows fall in.
+    Both sides are reduced to distinct pairs before the join, so a very active
+    account is one row per month.
+    """
+    members = users.select(F.trunc(F.to_date("created_at"), "month").alias("cohort_month"), "user_token").filter(
+        F.col("cohort_month").isNotNull() & F.col("user_token").isNotNull()).distinct()
+    sizes = members.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_users"))
+    active = members.join(activity.distinct(), "user_token").filter(
+        F.col("activity_month") >= F.col("cohort_month")
+    ).groupBy("cohort_month", "activity_month").agg(F.count(F.lit(1)).alias("active_users"))
+    return active.join(sizes, "cohort_month").select(
+        "cohort_month", "activity_month",
+        F.months_between("activity_month", "cohort_month").cast("int").alias("months_since_signup"),
+        F.col("cohort_users").cast("bigint").alias("cohort_users"),
+        F.col("active_users").cast("bigint").alias("active_users"),
+        (F.col("active_users") / F.col("cohort_users")).alias("retention_rate"),
+    )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from privlytics.operators import anonymize as anon
 from privlytics.operators import users as ua
+from privlytics.operators.events import monthly_activity
 from privlytics.plans import duckdb_sql as q
 from privlytics.plans.common import EXAMPLE_AS_OF, EXAMPLE_KEY, SUMMARY_COLUMNS, anonymized_users, tables
 
@@ -289,3 +290,21 @@ ACTIVE_USER_OVERVIEW_SQL = f"""SELECT user_token, age_bucket, gender, region, st
  lifetime_value, total_purchases, {_whole_days_sql('created_at')} AS account_age_days,
  {_whole_days_sql('last_login')} AS days_since_login
 FROM ({ANON_USERS_SQL}) WHERE account_status = 'active'"""
+
+
+def cohort_retention(spark: SparkSession, data_dir: str, key: str | bytes = K) -> DataFrame:
+    """Share of each monthly signup cohort active in the clickstream in each later month."""
+    (events,) = tables(spark, data_dir, "click_events")
+    return ua.cohort_retention(anonymized_users(spark, data_dir, key), monthly_activity(events, key))
+
+
+COHORT_RETENTION_SQL = f"""WITH m AS (SELECT DISTINCT CAST(date_trunc('month', created_at) AS DATE) AS cohort_month,
+  user_token FROM ({ANON_USERS_SQL}) WHERE created_at IS NOT NULL AND user_token IS NOT NULL),
+s AS (SELECT cohort_month, count(*) AS cohort_users FROM m GROUP BY cohort_month),
+a AS (SELECT DISTINCT {q.pseudonym('user_id', K)} AS user_token,
+  CAST(date_trunc('month', {q.parse_ts('timestamp')}) AS DATE) AS activity_month FROM click_events),
+j AS (SELECT m.cohort_month, a.activity_month, count(*) AS active_users FROM m JOIN a USING (user_token)
+  WHERE a.activity_month IS NOT NULL AND a.activity_month >= m.cohort_month GROUP BY ALL)
+SELECT j.cohort_month, j.activity_month, CAST(datediff('month', j.cohort_month, j.activity_month) AS INTEGER)
+  AS months_since_signup, s.cohort_users, j.active_users, j.active_users / s.cohort_users AS retention_rate
+FROM j JOIN s USING (cohort_month)"""

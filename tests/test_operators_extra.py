@@ -103,3 +103,27 @@ def test_search_terms_match_a_brute_force(spark, odd):
                 users[(r.d, term)].add(tokens[r.user_id])
     got = {(r.event_date, r.term): (r.searches, r.users) for r in ER.search_terms(spark, odd).collect()}
     assert got == {k: (n, len(users[k])) for k, n in searches.items()}
+
+
+def test_results_do_not_depend_on_partitioning(spark, odd):
+    from privlytics.operators import users as ua
+
+    (events,) = tables(spark, odd, "click_events")
+    users = anonymized_users(spark, odd)
+    outputs = []
+    for parts in (1, 13):
+        m = ev.daily_event_metrics(events.repartition(parts), users.repartition(parts), "fixture-key")
+        c = ua.user_cohorts(users.repartition(parts))
+        outputs.append((sorted(map(repr, m.collect())), sorted(map(repr, c.collect()))))
+    assert outputs[0] == outputs[1]
+
+
+def test_cohort_sizes_sum_to_the_user_rows(spark, odd):
+    from privlytics.operators import users as ua
+
+    users = anonymized_users(spark, odd)
+    cohorts = ua.user_cohorts(users)
+    total = cohorts.agg(F.sum("total_users"), F.sum("active_users"), F.sum("total_revenue")).first()
+    assert total[0] == users.count()
+    assert total[1] == users.filter(F.col("account_status") == "active").count()
+    assert total[2] == users.agg(F.sum("lifetime_value")).first()[0]

@@ -313,3 +313,19 @@ def monthly_activity(events: DataFrame, key: str | bytes) -> DataFrame:
         F.col("activity_month").isNotNull()).distinct()
     return per_id.select(pseudonym(F.col("user_id"), key).alias("user_token"), "activity_month").filter(
         F.col("user_token").isNotNull()).distinct()
+
+
+def device_browser_mix(events: DataFrame, key: str | bytes) -> DataFrame:
+    """Events and distinct users per UTC day, device type and browser (NULL a value).
+
+    Events are counted per raw user id first and hashed after, and distinct
+    users come from a second aggregation stage.
+    """
+    day = utc_date(parse_iso_timestamp(F.col("timestamp")))
+    per_id = events.groupBy(day.alias("event_date"), "device_type", "browser", "user_id").agg(
+        F.count(F.lit(1)).alias("n"))
+    per_token = per_id.select("event_date", "device_type", "browser",
+                              pseudonym(F.col("user_id"), key).alias("user_token"), "n").groupBy(
+        "event_date", "device_type", "browser", "user_token").agg(F.sum("n").alias("n"))
+    return per_token.groupBy("event_date", "device_type", "browser").agg(
+        F.sum("n").cast("bigint").alias("events"), F.count("user_token").cast("bigint").alias("users"))

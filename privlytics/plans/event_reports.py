@@ -218,3 +218,13 @@ def search_terms(spark: SparkSession, data_dir: str, key: str | bytes = K) -> Da
     """Searches and distinct users per day and normalized, redacted search term."""
     (events,) = tables(spark, data_dir, "click_events")
     return ev.search_terms(anon.anonymize_events(events, key))
+
+
+def device_browser_mix(spark: SparkSession, data_dir: str, key: str | bytes = K) -> DataFrame:
+    """Events and distinct users per day, device type and browser."""
+    (events,) = tables(spark, data_dir, "click_events")
+    return ev.device_browser_mix(events, key)
+
+
+DEVICE_BROWSER_MIX_SQL = f"""SELECT CAST({q.parse_ts('timestamp')} AS DATE) AS event_date, device_type, browser,
+ count(*) AS events, count(DISTINCT {q.pseudonym('user_id', K)}) AS users FROM click_events GROUP BY ALL"""

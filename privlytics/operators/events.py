@@ -329,3 +329,20 @@ def device_browser_mix(events: DataFrame, key: str | bytes) -> DataFrame:
         "event_date", "device_type", "browser", "user_token").agg(F.sum("n").alias("n"))
     return per_token.groupBy("event_date", "device_type", "browser").agg(
         F.sum("n").cast("bigint").alias("events"), F.count("user_token").cast("bigint").alias("users"))
+
+
+def referrer_mix(anonymized_events: DataFrame) -> DataFrame:
+    """Events, sessions and converting sessions per UTC day and referrer (NULL a value).
+
+    Events are first reduced per (day, referrer, session); a session converts
+    when it holds a purchase.  Events without a session count as events only.
+    """
+    per_session = anonymized_events.groupBy(
+        F.to_date("timestamp").alias("event_date"), "referrer", "session_hash"
+    ).agg(F.count(F.lit(1)).alias("n"), F.max((F.col("event_type") == "purchase").cast("int")).alias("bought"))
+    return per_session.groupBy("event_date", "referrer").agg(
+        F.sum("n").cast("bigint").alias("events"),
+        F.count("session_hash").cast("bigint").alias("sessions"),
+        F.count(F.when(F.col("session_hash").isNotNull() & (F.col("bought") == 1), 1)).cast("bigint")
+        .alias("converting_sessions"),
+    )

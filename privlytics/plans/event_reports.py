@@ -228,3 +228,15 @@ def device_browser_mix(spark: SparkSession, data_dir: str, key: str | bytes = K)
 
 DEVICE_BROWSER_MIX_SQL = f"""SELECT CAST({q.parse_ts('timestamp')} AS DATE) AS event_date, device_type, browser,
  count(*) AS events, count(DISTINCT {q.pseudonym('user_id', K)}) AS users FROM click_events GROUP BY ALL"""
+
+
+def referrer_mix(spark: SparkSession, data_dir: str, key: str | bytes = K) -> DataFrame:
+    """Events, sessions and converting sessions per day and referrer."""
+    (events,) = tables(spark, data_dir, "click_events")
+    return ev.referrer_mix(anon.anonymize_events(events, key))
+
+
+REFERRER_MIX_SQL = f"""WITH s AS (SELECT CAST(timestamp AS DATE) AS event_date, referrer, session_hash, count(*) AS n,
+  max(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS bought FROM ({ANON_EVENTS_SQL}) GROUP BY ALL)
+SELECT event_date, referrer, sum(n)::BIGINT AS events, count(session_hash) AS sessions,
+ count(*) FILTER (WHERE session_hash IS NOT NULL AND bought = 1) AS converting_sessions FROM s GROUP BY ALL"""

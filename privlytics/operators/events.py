@@ -346,3 +346,18 @@ def referrer_mix(anonymized_events: DataFrame) -> DataFrame:
         F.count(F.when(F.col("session_hash").isNotNull() & (F.col("bought") == 1), 1)).cast("bigint")
         .alias("converting_sessions"),
     )
+
+
+def hourly_activity(events: DataFrame, key: str | bytes) -> DataFrame:
+    """Events and distinct users per ISO weekday (1 = Monday) and UTC hour of day.
+
+    Rows without a parseable time are left out; users are counted by token in
+    a second aggregation stage after per-user counts.
+    """
+    t = parse_iso_timestamp(F.col("timestamp"))
+    per_id = events.select((F.weekday(t) + 1).alias("weekday"), F.hour(t).alias("hour"), "user_id").filter(
+        F.col("hour").isNotNull()).groupBy("weekday", "hour", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    per_token = per_id.select("weekday", "hour", pseudonym(F.col("user_id"), key).alias("user_token"), "n").groupBy(
+        "weekday", "hour", "user_token").agg(F.sum("n").alias("n"))
+    return per_token.groupBy("weekday", "hour").agg(
+        F.sum("n").cast("bigint").alias("events"), F.count("user_token").cast("bigint").alias("users"))

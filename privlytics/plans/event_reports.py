@@ -240,3 +240,15 @@ REFERRER_MIX_SQL = f"""WITH s AS (SELECT CAST(timestamp AS DATE) AS event_date,
   max(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS bought FROM ({ANON_EVENTS_SQL}) GROUP BY ALL)
 SELECT event_date, referrer, sum(n)::BIGINT AS events, count(session_hash) AS sessions,
  count(*) FILTER (WHERE session_hash IS NOT NULL AND bought = 1) AS converting_sessions FROM s GROUP BY ALL"""
+
+
+def hourly_activity(spark: SparkSession, data_dir: str, key: str | bytes = K) -> DataFrame:
+    """Events and distinct users per ISO weekday and UTC hour of day, for load planning."""
+    (events,) = tables(spark, data_dir, "click_events")
+    return ev.hourly_activity(events, key)
+
+
+HOURLY_ACTIVITY_SQL = f"""SELECT CAST(isodow(ts) AS INTEGER) AS weekday, CAST(hour(ts) AS INTEGER) AS hour,
+ count(*) AS events, count(DISTINCT tok) AS users
+FROM (SELECT {q.parse_ts('timestamp')} AS ts, {q.pseudonym('user_id', K)} AS tok FROM click_events)
+WHERE ts IS NOT NULL GROUP BY ALL"""

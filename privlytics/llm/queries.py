@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from privlytics.llm import piece_codec, source_mix
+from privlytics.llm import language_id, piece_codec, site_quality, source_mix, toxicity
 from privlytics.sources.tables import table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -46,3 +46,46 @@ def source_mix_words(spark: SparkSession, data_dir: str) -> DataFrame:
     taken more than twice.
     """
     return source_mix.mix_sources(_table(spark, data_dir, "documents"))
+
+
+def _fold(folds: int) -> F.Column:
+    """Fold of a document, from a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from the labelled documents of two of three folds.
+
+    One row per document: ``doc_id``, ``held_out`` (in the third fold),
+    ``lang_pred``, ``score``, ``rejected``.
+    """
+    docs = _table(spark, data_dir, "documents")
+    models = language_id.fit_languages(docs.where(_fold(3) != 1))
+    return language_id.identify_languages(docs, models).select(
+        "doc_id", (_fold(3) == 1).alias("held_out"), F.col("language.lang").alias("lang_pred"),
+        "language.score", "language.rejected")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of three of four folds.
+
+    One row per document: ``doc_id``, ``held_out`` (in the fourth fold), ``score``
+    and ``predicted``, 1 from a score of 0.3.
+    """
+    docs = _table(spark, data_dir, "documents")
+    lexicon = toxicity.fit_lexicon(docs, _table(spark, data_dir, "labels").where(_fold(4) != 2))
+    return toxicity.score_toxicity(docs, lexicon, into="score").select(
+        "doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document from its text and its source.
+
+    One row per document: ``doc_id``, ``source``, ``text_rating``, ``site_rating``,
+    ``rating`` (both together, 0 to 1) and ``keep``.
+    """
+    docs = _table(spark, data_dir, "documents")
+    model = site_quality.fit_quality(docs, _table(spark, data_dir, "labels"))
+    return site_quality.rate_documents(docs, model, F.col("source")).select(
+        "doc_id", "source", F.col("quality.text").alias("text_rating"), F.col("quality.site").alias("site_rating"),
+        "quality.rating", "quality.keep")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from privlytics.llm import language_id, piece_codec, site_quality, source_mix, toxicity
+from privlytics.llm import language_id, piece_codec, piecewise_hash, site_quality, source_mix, toxicity
 from privlytics.sources.tables import table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -89,3 +89,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return site_quality.rate_documents(docs, model, F.col("source")).select(
         "doc_id", "source", F.col("quality.text").alias("text_rating"), F.col("quality.site").alias("site_rating"),
         "quality.rating", "quality.keep")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Piecewise fingerprints of every document and of an edited copy, and how alike they are."""
+    return piecewise_hash.compare_edited(_table(spark, data_dir, "documents"))

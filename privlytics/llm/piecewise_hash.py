@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from privlytics.llm.batches import slices
+from privlytics.llm.id_ranges import range_function, usual_ranges
 from privlytics.llm.words import BASE, _byte_values, _powers_to, mix
 
 WINDOW = 7
@@ -94,13 +95,7 @@ def with_next(docs: DataFrame, each: Callable[[int, str, str], tuple], schema: s
     the first.  ``docs`` has columns ``id`` and ``text``.  Each text is shuffled
     once, to one of ``ranges`` ranges of ids with about as many documents each.
     """
-    bounds = docs.select(F.percentile_approx("id", [i / ranges for i in range(1, ranges)], 50 * ranges)).first()[0] if ranges > 1 else None
-    edges = np.unique(np.array(bounds or [], np.int64))
-
-    @F.arrow_udf("int")
-    def range_of(ids: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(edges, ids.to_numpy(zero_copy_only=False), side="right").astype(np.int32))
-
+    range_of = range_function(docs, ranges)
     dealt = docs.withColumn("range", range_of("id"))
     # One row per range: where its first document is needed as well.
     order = Window.orderBy("range")
@@ -148,8 +143,7 @@ def compare_edited(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     table gives an empty result; a single document is its own next one; of rows
     with the same id each follows the other.  Other columns are ignored.
     """
-    spark = docs.sparkSession
-    ranges = ranges or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = ranges or usual_ranges(docs)
     last: list[tuple[str, str]] = [("", fingerprint(b""))]
 
     def known(text: str) -> str:

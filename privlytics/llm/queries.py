@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from privlytics.llm import language_id, piece_codec, piecewise_hash, site_quality, source_mix, toxicity
+from privlytics.llm import language_id, piece_codec, piecewise_hash, site_quality, source_mix, token_files, toxicity
+from privlytics.session import fresh_path
 from privlytics.sources.tables import table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -94,3 +96,15 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piecewise fingerprints of every document and of an edited copy, and how alike they are."""
     return piecewise_hash.compare_edited(_table(spark, data_dir, "documents"))
+
+
+def token_file_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token ids of every document written to binary files and read back, as checksums.
+
+    One row per document: ``doc_id``, ``start`` (ids before it), ``n_tokens`` (with
+    end id 1) and ``ids_crc32`` of its ids as little-endian 32-bit integers.
+    """
+    folder = fresh_path(spark, "token-files")
+    files = token_files.write_token_files(
+        _table(spark, data_dir, "documents"), _tokenizer_file(WORD_TOKENIZER, tokenizer_dir), folder, end_id=1)
+    return token_files.read_token_files(files, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

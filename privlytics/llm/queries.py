@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from privlytics.llm import language_id, piece_codec, piecewise_hash, site_quality, source_mix, token_files, toxicity
+from privlytics.llm import language_id, nearest_vectors, piece_codec, piecewise_hash, site_quality, source_mix, token_files, toxicity
 from privlytics.session import fresh_path
 from privlytics.sources.tables import table_path
 
@@ -108,3 +108,8 @@ def token_file_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     files = token_files.write_token_files(
         _table(spark, data_dir, "documents"), _tokenizer_file(WORD_TOKENIZER, tokenizer_dir), folder, end_id=1)
     return token_files.read_token_files(files, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other embeddings of every hundredth one."""
+    return nearest_vectors.nearest_vectors(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)

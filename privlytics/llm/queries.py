@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from privlytics.llm import language_id, nearest_vectors, piece_codec, piecewise_hash, site_quality, source_mix, token_files, toxicity
+from privlytics.llm import language_id, nearest_vectors, piece_codec, piecewise_hash, shingle_join, site_quality, source_mix, token_files, toxicity
 from privlytics.session import fresh_path
 from privlytics.sources.tables import table_path
 
@@ -113,3 +113,8 @@ def token_file_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str |
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest other embeddings of every hundredth one."""
     return nearest_vectors.nearest_vectors(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents: five-word shingles with a similarity of 0.75 or more."""
+    return shingle_join.near_duplicates(_table(spark, data_dir, "documents"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from privlytics.llm import language_id, nearest_vectors, piece_codec, piecewise_hash, shingle_join, site_quality, source_mix, token_files, toxicity
+from privlytics.llm import language_id, main_text, nearest_vectors, piece_codec, piecewise_hash, shingle_join, site_quality, source_mix, token_files, toxicity
 from privlytics.session import fresh_path
 from privlytics.sources.tables import table_path
 
@@ -118,3 +118,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents: five-word shingles with a similarity of 0.75 or more."""
     return shingle_join.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page and its length in characters."""
+    pages = main_text.extract_main_text(_table(spark, data_dir, "pages"), main_text.fit_text_model())
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -19,7 +19,7 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def _tokenizer_file(name: str, folder: str | None = None) -> bytes:
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     """The content of a vocabulary file, sent to the tasks with the operator."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
         return f.read()
@@ -33,7 +33,7 @@ def piece_codec_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     decoded text.
     """
     pieces = piece_codec.encode_pieces(
-        _table(spark, data_dir, "documents"), _tokenizer_file(PIECE_MODEL, tokenizer_dir), decode=True)
+        _table(spark, data_dir, "documents"), tokenizer_file(PIECE_MODEL, tokenizer_dir), decode=True)
     return pieces.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
@@ -106,7 +106,7 @@ def token_file_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     """
     folder = fresh_path(spark, "token-files")
     files = token_files.write_token_files(
-        _table(spark, data_dir, "documents"), _tokenizer_file(WORD_TOKENIZER, tokenizer_dir), folder, end_id=1)
+        _table(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER, tokenizer_dir), folder, end_id=1)
     return token_files.read_token_files(files, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

@@ -6,7 +6,7 @@
 The report is a function ``(spark, data_dir)`` of a ``privlytics.plans``
 module.  ``--out`` writes its result as Parquet; ``--show`` prints the first
 rows.  ``--key-file`` names a file holding the HMAC key for reports that take
-one; without it the packaged example key is used.
+one, which refuse to run without it.
 """
 
 from __future__ import annotations
@@ -32,7 +32,9 @@ def main(argv: list[str] | None = None) -> None:
     report = getattr(importlib.import_module(f"privlytics.plans.{module_name}"), func_name)
     spark = build_session(args.master)
     kwargs = {}
-    if args.key_file and "key" in inspect.signature(report).parameters:
+    if "key" in inspect.signature(report).parameters:
+        if not args.key_file:
+            parser.error(f"{args.report} needs --key-file: tokens and digests are only as safe as their key")
         with open(args.key_file, encoding="utf-8") as fh:
             kwargs["key"] = fh.read().strip()
     result = report(spark, args.data_dir, **kwargs)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 # ISO-8601 as exported: date, 'T' or one space, time, up to 6 fraction digits,
 # and an optional 'Z' or +HH:MM / -HH:MM offset.
-ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
-HAS_OFFSET = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
+HAS_OFFSET = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 MONEY = "decimal(10,2)"

@@ -29,12 +29,12 @@ NAME_KEYWORDS = {
 # Whole-value shapes of the types that have one (ASCII classes; whitespace is
 # tab, line feed, vertical tab, form feed, carriage return and space).
 VALUE_PATTERNS = {
-    "ssn": r"^[0-9]{3}-?[0-9]{2}-?[0-9]{4}$",
-    "credit_card": r"^[0-9]{4}[\t\n\x0B\f\r -]?[0-9]{4}[\t\n\x0B\f\r -]?[0-9]{4}[\t\n\x0B\f\r -]?[0-9]{4}$",
-    "email": r"^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}$",
-    "phone": r"^[0-9\t\n\x0B\f\r ()+.x-]{10,20}$",
-    "ip_address": r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}$",
-    "zip_code": r"^[0-9]{5}(-[0-9]{4})?$",
+    "ssn": r"^[0-9]{3}-?[0-9]{2}-?[0-9]{4}\z",
+    "credit_card": r"^[0-9]{4}[\t\n\x0B\f\r -]?[0-9]{4}[\t\n\x0B\f\r -]?[0-9]{4}[\t\n\x0B\f\r -]?[0-9]{4}\z",
+    "email": r"^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}\z",
+    "phone": r"^[0-9\t\n\x0B\f\r ()+.x-]{10,20}\z",
+    "ip_address": r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\z",
+    "zip_code": r"^[0-9]{5}(-[0-9]{4})?\z",
 }
 
 # Sensitivity of each type; a column takes the highest level among its types.
@@ -46,7 +46,7 @@ TYPE_LEVELS = {
 LEVELS = ["HIGH", "MEDIUM", "LOW", "NONE"]
 ANONYMIZE_LEVELS = ("HIGH", "MEDIUM")
 
-ASCII_EDGE_SPACE = r"^[\t\n\x0B\f\r ]+|[\t\n\x0B\f\r ]+$"
+ASCII_EDGE_SPACE = r"^[\t\n\x0B\f\r ]+|[\t\n\x0B\f\r ]+\z"
 
 
 def name_hit(col: Column, pii_type: str) -> Column:
@@ -89,10 +89,10 @@ def sensitivity(types: Column) -> Column:
 
 
 def as_text(col: Column, data_type: str) -> Column:
-    """A value as text; numbers in plain decimal form (never exponent notation)."""
+    """A value as text; numbers in plain decimal form, doubles of 10^16 or more in exponent form."""
     if data_type in ("double", "float"):
-        plain = F.regexp_replace(col.cast("decimal(38,10)").cast("string"), "0+$", "")
-        return F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
-    if data_type.startswith("decimal"):
-        return col.cast("string")
+        plain = F.regexp_replace(col.try_cast("decimal(38,10)").cast("string"), "0+$", "")
+        plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
+        small = (F.abs(col) < 1e-4) & (col != 0)
+        return F.when((F.abs(col) < 1e16) & ~small, plain).otherwise(col.cast("string"))
     return col.cast("string")

@@ -178,8 +178,8 @@ def anonymize_by_type(
 ) -> DataFrame:
     """Anonymize columns chosen by personal-data type with each type's default method.
 
-    ``types`` maps column names to types; ``methods`` overrides the method of a
-    column.  Listed columns absent from the table are skipped.
+    ``types`` maps column names to types; a type without a method of its own is
+    hashed.  ``methods`` overrides the method of a column.  Listed columns absent from the table are skipped.
     """
     methods = dict(methods or {})
     present = {f.name: f.dataType for f in df.schema.fields}
@@ -189,10 +189,8 @@ def anonymize_by_type(
             out.append(F.col(name))
             continue
         pii_type = types[name]
-        method = methods.get(name) or DEFAULT_METHODS.get(pii_type)
-        if method is None:
-            out.append(F.col(name))
-        elif method == "suppress":
+        method = methods.get(name) or DEFAULT_METHODS.get(pii_type, "hash")
+        if method == "suppress":
             out.append(F.lit(None).cast(present[name]).alias(name))
         elif method == "noise":
             if id_col is None:

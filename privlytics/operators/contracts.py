@@ -18,13 +18,25 @@ from privlytics.functions.parse import parse_iso_timestamp, to_money
 OCTET = r"(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 IPV4 = rf"({OCTET}\.){{3}}{OCTET}"
 H = "[0-9a-fA-F]{1,4}"
-IPV6 = (
-    rf"({H}:){{7}}{H}|({H}:){{1,7}}:|({H}:){{1,6}}:{H}|({H}:){{1,5}}(:{H}){{1,2}}|({H}:){{1,4}}(:{H}){{1,3}}"
-    rf"|({H}:){{1,3}}(:{H}){{1,4}}|({H}:){{1,2}}(:{H}){{1,5}}|{H}:(:{H}){{1,6}}|:((:{H}){{1,7}}|:)"
-    rf"|({H}:){{6}}{IPV4}|::(ffff(:0{{1,4}})?:)?{IPV4}|({H}:){{1,4}}:{IPV4}"
-)
-INET = rf"^({IPV4}|{IPV6})$"
-UUID = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+
+
+def _ipv6_pattern() -> str:
+    """All written forms: eight groups, or fewer around one ``::``; the last two may be an IPv4 address."""
+    forms = [rf"({H}:){{7}}{H}", rf"({H}:){{6}}{IPV4}"]
+    for left in range(8):
+        before = rf"{H}(:{H}){{{left - 1}}}" if left else ""
+        after = []
+        if left < 7:
+            after.append(rf"({H}:){{0,{6 - left}}}{H}")
+        if left < 6:
+            after.append(rf"({H}:){{0,{5 - left}}}{IPV4}")
+        forms.append(rf"{before}::({'|'.join(after)})?" if after else rf"{before}::")
+    return "|".join(forms)
+
+
+IPV6 = _ipv6_pattern()
+INET = rf"^({IPV4}|{IPV6})\z"
+UUID = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 
 @dataclass(frozen=True)

@@ -32,21 +32,19 @@ def pii_tag_values(df: DataFrame, cols: list[str]) -> DataFrame:
     return long.withColumn("pii_types", R.value_types(F.col("value")))
 
 
-def pii_profile_columns(df: DataFrame, sample: int | None = None) -> DataFrame:
+def pii_profile_columns(df: DataFrame) -> DataFrame:
     """Per column and type: whether the name hits and how many values match.
 
-    Every row is scanned unless ``sample`` caps the rows read (a sampling
-    option; counts then describe the sample).  One row per (column, type) with a
-    name hit or at least one matching value.
+    Every row is scanned.  One row per (column, type) with a name hit or at least
+    one matching value.
     """
-    source = df.limit(sample) if sample else df
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     aggs = []
     for i, (name, dtype) in enumerate(types.items()):
         text = R.as_text(F.col(f"`{name}`"), dtype)
         for t in sorted(R.VALUE_PATTERNS):
             aggs.append(F.count_if(R.value_hit(text, t)).alias(f"c{i}_{t}"))
-    counts = source.agg(*aggs)
+    counts = df.agg(*aggs)
     stacked = ", ".join(
         f"'{name}', '{t}', c{i}_{t}" for i, name in enumerate(types) for t in sorted(R.VALUE_PATTERNS)
     )

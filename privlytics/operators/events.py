@@ -195,7 +195,7 @@ def product_metrics(events: DataFrame) -> DataFrame:
         _type_count("page_view").alias("total_views"),
         _type_count("add_to_cart").alias("total_add_to_cart"),
         _type_count("purchase").alias("total_purchases"),
-        F.sum(F.when(purchase, F.col("price_cents") * F.col("quantity"))).alias("_revenue_cents"),
+        F.try_sum(F.when(purchase, F.try_multiply(F.col("price_cents"), F.col("quantity")))).alias("_revenue_cents"),
         F.sum(F.when(purchase, F.col("price_cents"))).alias("_price_cents"),
         F.count(F.when(purchase, F.col("price_cents"))).alias("_price_n"),
     )
@@ -203,7 +203,7 @@ def product_metrics(events: DataFrame) -> DataFrame:
     return grouped.select(
         "analysis_date", "product_id", "total_views", "total_add_to_cart", "total_purchases",
         F.when(rate_bp <= 99_999, (rate_bp.cast("decimal(20,0)") / 100).cast("decimal(5,2)")).alias("conversion_rate"),
-        (F.col("_revenue_cents").cast("decimal(20,0)") / 100).try_cast("decimal(12,2)").alias("total_revenue"),
+        (F.col("_revenue_cents").try_cast("decimal(20,0)") / 100).try_cast("decimal(12,2)").alias("total_revenue"),
         mean_to_cents(F.col("_price_cents"), F.col("_price_n")).alias("avg_price"),
     )
 
@@ -257,6 +257,13 @@ def apply_retention(events: DataFrame, as_of: dt.datetime, days: int, time_col:
     return events.filter(parse_iso_timestamp(F.col(time_col)) >= cutoff)
 
 
+def retention_counts(events: DataFrame, as_of: dt.datetime, days: int, time_col: str = "timestamp") -> DataFrame:
+    """One row with the ``kept`` and ``dropped`` rows of :func:`apply_retention`."""
+    cutoff = timestamp_literal(as_of - dt.timedelta(days=days))
+    kept = F.count_if(parse_iso_timestamp(F.col(time_col)) >= cutoff)
+    return events.agg(kept.alias("kept"), (F.count(F.lit(1)) - kept).alias("dropped"))
+
+
 def session_summary(anonymized_events: DataFrame) -> DataFrame:
     """Per anonymized session: user, device, first and last event, length, events and funnel steps.
 

@@ -10,13 +10,11 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from privlytics.operators.anonymize import column_rule, noise_factor
-from privlytics.schemas import FIELD_POLICIES
 
-MAX_POLICY_ROWS = 10_000
 PII_TYPE_NAMES = frozenset({
     "ssn", "credit_card", "date_of_birth", "email", "phone", "ip_address", "name", "address", "zip_code", "user_id",
 })
@@ -33,11 +31,13 @@ class FieldRule:
     description: str = ""
 
 
-def load_policy(policies: DataFrame, dataset: str) -> list[FieldRule]:
-    """The rules of one dataset from a field-policy table (bounded, read on the driver)."""
-    rows = policies.filter(F.col("dataset") == dataset).limit(MAX_POLICY_ROWS + 1).collect()
-    if len(rows) > MAX_POLICY_ROWS:
-        raise ValueError(f"policy for {dataset!r} has more than {MAX_POLICY_ROWS} rows")
+def load_policy(policies: DataFrame, dataset: str, columns: Iterable[str]) -> list[FieldRule]:
+    """The rules of one dataset for the given ``columns`` from a field-policy table.
+
+    Only rules that name one of the columns are read to the driver, so their
+    number follows the table's width whatever else the policy table holds.
+    """
+    rows = policies.filter((F.col("dataset") == dataset) & F.col("field_name").isin(list(columns))).distinct().collect()
     seen: dict[str, FieldRule] = {}
     for r in rows:
         seen[r["field_name"]] = FieldRule(
@@ -47,12 +47,6 @@ def load_policy(policies: DataFrame, dataset: str) -> list[FieldRule]:
     return sorted(seen.values(), key=lambda rule: rule.field_name)
 
 
-def policy_frame(spark: SparkSession, rules: Iterable[FieldRule]) -> DataFrame:
-    """A policy as a small DataFrame with the field-policy schema."""
-    rows = [(r.dataset, r.field_name, r.pii_type, r.method, r.sensitivity, r.required, r.description) for r in rules]
-    return spark.createDataFrame(rows, FIELD_POLICIES)
-
-
 def apply_policy(df: DataFrame, rules: Iterable[FieldRule], key: str | bytes, id_col: str | None = None) -> DataFrame:
     """Rewrite every column exactly as its rule declares; other columns pass.
 

@@ -47,6 +47,9 @@ def _laplace(u01: F.Column, scale: float) -> F.Column:
     return F.lit(-scale) * F.signum(centered) * F.log(tail)
 
 
+OTHER_GROUP = "(other)"
+
+
 def private_counts(
     df: DataFrame, group_col: str, groups: list[str], user_col: str, epsilon: float, max_rows: int,
     seed: bytes | None = None,
@@ -59,17 +62,19 @@ def private_counts(
     the bound.  Laplace noise of scale ``max_rows / epsilon`` is added to each
     public group's count (absent groups count 0), so every release is
     ``epsilon``-differentially private.  Each release needs a fresh secret
-    ``seed``; without one, a random seed is drawn.  Rows of groups outside the
-    public list are dropped; noisy counts are rounded and floored at 0.
+    ``seed``; without one, a random seed is drawn.  Rows of any other group, or of
+    none, are counted together as ``OTHER_GROUP``, which reveals no name outside the
+    public list; noisy counts are rounded and floored at 0.
     """
     if epsilon <= 0 or max_rows < 1:
         raise ValueError("epsilon must be positive and max_rows at least 1")
     seed = seed or secrets.token_bytes(32)
-    public = df.sparkSession.createDataFrame([(g,) for g in groups], f"{group_col} string")
-    rows = df.filter(F.col(user_col).isNotNull()).join(F.broadcast(public), group_col, "left_semi")
+    public = df.sparkSession.createDataFrame([(g,) for g in [*groups, OTHER_GROUP]], f"{group_col} string")
+    group = F.when(F.col(group_col).isin(groups), F.col(group_col)).otherwise(OTHER_GROUP)
+    rows = df.filter(F.col(user_col).isNotNull()).select(user_col, group.alias(group_col))
     per_pair = rows.groupBy(user_col, group_col).agg(F.count(F.lit(1)).alias("n"))
     order = keyed_unit_interval(seed, F.col(user_col), F.col(group_col))
-    # A user's pairs number at most len(groups), a public and bounded list.
+    # A user's pairs number at most len(groups) + 1, a public and bounded list.
     w = Window.partitionBy(user_col).orderBy(order, group_col).rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum("n").over(w), F.lit(0))
     clipped = per_pair.withColumn("kept", F.least(F.col("n"), F.greatest(F.lit(max_rows) - before, F.lit(0))))

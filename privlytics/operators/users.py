@@ -41,7 +41,7 @@ def user_cohorts(users: DataFrame) -> DataFrame:
             F.count(ltv).alias("_ltv_n"),
             F.sum(purchases.cast("bigint") * 100).alias("_purchase_cents"),
             F.count(purchases).alias("_purchase_n"),
-            F.sum(ltv).cast("decimal(12,2)").alias("total_revenue"),
+            F.sum(ltv).try_cast("decimal(12,2)").alias("total_revenue"),
             F.min("created_at").alias("first_user"),
             F.max("created_at").alias("last_user"),
         )

@@ -15,17 +15,25 @@ mints the same token, so lost executors cannot fork the vault.
 from __future__ import annotations
 
 import contextlib
-from collections.abc import Iterator, Mapping
+import threading
+import time
+import uuid
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from privlytics.functions.crypto import blank_to_null, minted_token, new_minting_secret
+from privlytics.operators.anonymize import DEFAULT_METHODS, anonymize_by_type
+from privlytics.operators.policy import FieldRule, apply_policy, effective_type
 from privlytics.schemas import TOKEN_VAULT
 
 LOCK_NAME = "_writer.lock"
 
 
+LEASE_SECONDS = 120.0
+
+
 class VaultBusy(RuntimeError):
     """Another writer holds the vault."""
 
@@ -43,19 +51,47 @@ def vault_exists(spark: SparkSession, vault_path: str) -> bool:
 
 
 @contextlib.contextmanager
-def writer_lock(spark: SparkSession, vault_path: str) -> Iterator[None]:
+def writer_lock(spark: SparkSession, vault_path: str, lease: float = LEASE_SECONDS) -> Iterator[None]:
     """Hold the vault's single-writer lock (an exclusively created file).
 
+    The holder renews the file's time while it works.  A lock that has not been
+    renewed for ``lease`` seconds belonged to a job that died; the next writer moves
+    it aside and takes over.
+
     Exclusive creation needs a file system with atomic create-if-absent (HDFS,
     ABFS, local disks); on object stores without it, run vault writers from a
     single scheduler or keep the vault in a transactional table format.
     """
     lock, fs = _hadoop_path(spark, f"{vault_path.rstrip('/')}/{LOCK_NAME}")
+
+    def expired(path) -> bool:
+        return time.time() - fs.getFileStatus(path).getModificationTime() / 1000 > lease
+
     if not fs.createNewFile(lock):
-        raise VaultBusy(f"the vault at {vault_path} is being written by another job")
+        busy = VaultBusy(f"the vault at {vault_path} is being written by another job")
+        if not expired(lock):
+            raise busy
+        aside = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{lock.toString()}.left-{uuid.uuid4().hex}")
+        if not fs.rename(lock, aside):
+            raise busy
+        if not expired(aside):  # another writer took over first, and this is its lock
+            fs.rename(aside, lock)
+            raise busy
+        if not fs.createNewFile(lock):
+            raise busy
+    done = threading.Event()
+
+    def renew() -> None:
+        while not done.wait(lease / 4):
+            fs.setTimes(lock, int(time.time() * 1000), -1)
+
+    renewal = threading.Thread(target=renew, daemon=True)
+    renewal.start()
     try:
         yield
     finally:
+        done.set()
+        renewal.join()
         fs.delete(lock, False)
 
 
@@ -125,6 +161,36 @@ def tokenize_with_vault(
     return lookup_tokens(df, fields, read_vault(spark, vault_path))
 
 
+def _tokens_in_place(spark: SparkSession, df: DataFrame, fields: Mapping[str, str], vault_path: str) -> DataFrame:
+    """``df`` with the listed columns holding their vault tokens."""
+    if not fields:
+        return df
+    out = tokenize_with_vault(spark, df, fields, vault_path)
+    return out.select(*[F.col(f"{c}_token").alias(c) if c in fields else F.col(c) for c in df.columns])
+
+
+def anonymize_by_type_reversibly(spark: SparkSession, df: DataFrame, types: Mapping[str, str], key: str | bytes,
+                                 vault_path: str, methods: Mapping[str, str] | None = None) -> DataFrame:
+    """:func:`~privlytics.operators.anonymize.anonymize_by_type` with vault tokens for tokenized columns.
+
+    Each type is a namespace of the vault, so :func:`detokenize` can restore the values.
+    """
+    methods = dict(methods or {})
+    fields = {c: t for c, t in types.items()
+              if c in df.columns and (methods.get(c) or DEFAULT_METHODS.get(t, "hash")) == "tokenize"}
+    rest = {c: t for c, t in types.items() if c not in fields}
+    return anonymize_by_type(_tokens_in_place(spark, df, fields, vault_path), rest, key, methods)
+
+
+def apply_policy_reversibly(spark: SparkSession, df: DataFrame, rules: Iterable[FieldRule], key: str | bytes,
+                            vault_path: str) -> DataFrame:
+    """:func:`~privlytics.operators.policy.apply_policy` with vault tokens for tokenized fields."""
+    rules = list(rules)
+    fields = {r.field_name: effective_type(r) or r.field_name for r in rules
+              if r.method == "tokenize" and r.field_name in df.columns}
+    return apply_policy(_tokens_in_place(spark, df, fields, vault_path), [r for r in rules if r.field_name not in fields], key)
+
+
 def detokenize(df: DataFrame, tokens: Mapping[str, tuple[str, str]], vault: DataFrame) -> DataFrame:
     """Restore tokenized values.  ``tokens`` maps a token column to (field, output column).
 

@@ -15,6 +15,8 @@ from privlytics.operators import events as ev
 from privlytics.operators.policy import apply_policy, load_policy
 from privlytics.plans import duckdb_sql as q
 from privlytics.plans.common import EXAMPLE_AS_OF, EXAMPLE_KEY, anonymized_users, tables
+from privlytics.session import fresh_path
+from privlytics.sources.tables import write_table
 
 K = EXAMPLE_KEY
 ANON_USERS_SQL = q.anonymized_users_select(K)
@@ -46,7 +48,7 @@ ANONYMIZE_EVENTS_SQL = ANON_EVENTS_SQL
 def apply_event_policy(spark: SparkSession, data_dir: str, key: str | bytes = K) -> DataFrame:
     """The clickstream rewritten exactly as the stored event policy declares."""
     events, policies = tables(spark, data_dir, "click_events", "field_policies")
-    return apply_policy(events, load_policy(policies, "events"), key)
+    return apply_policy(events, load_policy(policies, "events", events.columns), key)
 
 
 APPLY_EVENT_POLICY_SQL = f"""SELECT event_id, {q.pseudonym('user_id', K)} AS user_id, event_type, timestamp, page_url,
@@ -187,9 +189,14 @@ ORDER BY {q.parse_ts('timestamp')} ASC NULLS LAST, timestamp ASC NULLS FIRST, ev
 
 
 def apply_retention(spark: SparkSession, data_dir: str, as_of: dt.datetime = EXAMPLE_AS_OF,
-                    days: int = 14) -> DataFrame:
-    """Clickstream rows inside the retention period before ``as_of``."""
+                    days: int = 14, report: str | None = None) -> DataFrame:
+    """Clickstream rows inside the retention period before ``as_of``.
+
+    The numbers of rows kept and dropped are stored in ``report``, by default a
+    fresh folder ``retention_report-...`` of the work folder.
+    """
     (events,) = tables(spark, data_dir, "click_events")
+    write_table(ev.retention_counts(events, as_of, days), report or fresh_path(spark, "retention_report"))
     return ev.apply_retention(events, as_of, days)
 
 

@@ -16,11 +16,12 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from privlytics.functions.crypto import hmac_sha256_hex, pseudonym
-from privlytics.functions.parse import parse_iso_timestamp, to_int, to_money, utc_date
+from privlytics.functions.parse import INT_MAX, parse_iso_timestamp, to_int, to_money, utc_date
 from privlytics.functions.text import mask_ip
 from privlytics.operators import anonymize as anon
 from privlytics.operators import discovery as D
@@ -41,7 +42,7 @@ ACTOR = "analytics-job"
 
 @dataclass
 class JobResult:
-    """What a job wrote: its main table, row counts and lazy report frames."""
+    """What a job wrote: its main table, row counts and the stored reports beside it."""
     table: DataFrame
     counts: dict[str, int] = field(default_factory=dict)
     reports: dict[str, DataFrame] = field(default_factory=dict)
@@ -62,7 +63,26 @@ def _counted_write(df: DataFrame, write, name: str) -> int:
     """Run ``write(df_observed)`` and return the number of rows written."""
     obs = Observation(f"{name}_{uuid.uuid4().hex[:8]}")
     write(df.observe(obs, F.count(F.lit(1)).alias("rows")))
-    return int(obs.get.get("rows", 0))
+    try:
+        return int(obs.get.get("rows", 0))
+    except Py4JJavaError:  # Spark drops the counter together with a plan that turns out to be empty
+        return 0
+
+
+def store_reports(spark: SparkSession, target: str, counts: dict[str, int],
+                  reports: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """Write a job's reports beside its table ``target`` and return them as stored.
+
+    A Parquet target gets a folder ``<target>_reports`` with one table per report, a
+    catalog table gets tables named ``<target>_<report>``.  ``row_counts`` holds the
+    job's own counts, one row each.
+    """
+    rows = spark.createDataFrame(list(counts.items()), "name string, row_count bigint")
+    places = {name: f"{target.rstrip('/')}_reports/{name}" if "/" in target else f"{target}_{name}"
+              for name in ["row_counts", *(reports or {})]}
+    frames = {"row_counts": rows, **(reports or {})}
+    in_parallel(*[lambda name=name, df=df: replace_table(df, places[name]) for name, df in frames.items()])
+    return {name: read_stored(spark, place) for name, place in places.items()}
 
 
 # --- users ----------------------------------------------------------------------
@@ -86,7 +106,8 @@ def run_anonymize_users(spark: SparkSession, users: DataFrame, key: str | bytes,
         "numeric_summary": ua.numeric_summary_approx(stored, SUMMARY_COLUMNS),
         "duplicate_tokens": ua.duplicate_tokens(stored),
     }
-    return JobResult(stored, {"rows_written": rows}, reports)
+    counts = {"rows_written": rows}
+    return JobResult(stored, counts, store_reports(spark, target, counts, reports))
 
 
 def anonymize_users_job(spark: SparkSession, data_dir: str, key: str | bytes = K, target: str | None = None) -> DataFrame:
@@ -108,7 +129,8 @@ def run_cohort_analysis(spark: SparkSession, users: DataFrame, target: str) -> J
         "cohorts_by_age": ua.cohorts_by_age(cohorts),
         "cohorts_by_tier": ua.cohorts_by_tier(cohorts),
     }
-    return JobResult(read_stored(spark, target), {"rows_written": rows}, reports)
+    counts = {"rows_written": rows}
+    return JobResult(read_stored(spark, target), counts, store_reports(spark, target, counts, reports))
 
 
 def cohort_analysis_job(spark: SparkSession, data_dir: str, key: str | bytes = K, target: str | None = None) -> DataFrame:
@@ -131,7 +153,8 @@ def run_daily_event_metrics(spark: SparkSession, events: DataFrame, users: DataF
         "metrics_by_region": ev.metrics_by_region(stored),
         "metrics_by_device": ev.metrics_by_device(stored),
     }
-    return JobResult(stored, {"rows_written": rows}, reports)
+    counts = {"rows_written": rows}
+    return JobResult(stored, counts, store_reports(spark, target, counts, reports))
 
 
 def daily_event_metrics_job(spark: SparkSession, data_dir: str, key: str | bytes = K,
@@ -171,17 +194,23 @@ def typed_raw_events(events: DataFrame) -> DataFrame:
     )
 
 
-def run_ingest_raw_events(spark: SparkSession, events: DataFrame, raw_zone: str, quarantine: str) -> JobResult:
-    """Write valid events to the raw zone by event date and quarantine the rest with a reason."""
+def run_ingest_raw_events(spark: SparkSession, events: DataFrame, raw_zone: str, quarantine: str,
+                          mode: str = "overwrite") -> JobResult:
+    """Write valid events to the raw zone by event date and quarantine the rest with a reason.
+
+    The zone and the quarantine then hold this batch, so that a repeated run changes
+    nothing; ``mode="append"`` adds a further batch to them.
+    """
+    valid = typed_raw_events(events)
     bad = events.withColumn("reason", quarantine_reason(events)).filter(F.col("reason").isNotNull())
     valid_rows, bad_rows = in_parallel(
-        lambda: _counted_write(typed_raw_events(events),
-                               lambda d: write_table(d, raw_zone, "append", ["event_date"]), "raw_events"),
-        lambda: _counted_write(bad, lambda d: write_table(d, quarantine, "append"), "quarantine"),
+        lambda: _counted_write(valid, lambda d: write_table(d, raw_zone, mode, ["event_date"]), "raw_events"),
+        lambda: _counted_write(bad, lambda d: write_table(d, quarantine, mode), "quarantine"),
     )
-    stored = spark.read.parquet(raw_zone).select(*RAW_EVENT_COLUMNS)
+    stored = spark.read.schema(valid.schema).parquet(raw_zone).select(*RAW_EVENT_COLUMNS)
     counts = {"rows_read": valid_rows + bad_rows, "rows_written": valid_rows, "rows_quarantined": bad_rows}
-    return JobResult(stored, counts, {"quarantine": spark.read.parquet(quarantine)})
+    reports = store_reports(spark, raw_zone, counts)
+    return JobResult(stored, counts, {**reports, "quarantine": spark.read.schema(bad.schema).parquet(quarantine)})
 
 
 INGEST_RAW_EVENTS_JOB_SQL = f"""SELECT event_id, user_id, event_type, ts AS event_time, CAST(ts AS DATE) AS event_date,
@@ -214,8 +243,8 @@ def run_load_users_if_absent(spark: SparkSession, arrivals: DataFrame, key: str
     new = rows_to_add(before, batch, "user_token", "arrival_seq").select(*before.columns)
     rows_before = before.count()  # Parquet answers a bare count from file footers
     added = _counted_write(new, lambda d: append_table(d, target), "loaded_users")
-    return JobResult(read_stored(spark, target), {"rows_before": rows_before, "rows_added": added,
-                                                  "rows_after": rows_before + added})
+    counts = {"rows_before": rows_before, "rows_added": added, "rows_after": rows_before + added}
+    return JobResult(read_stored(spark, target), counts, store_reports(spark, target, counts))
 
 
 LOAD_USERS_IF_ABSENT_JOB_SQL = f"""WITH t AS ({q.anonymized_users_select(K)}),
@@ -252,7 +281,7 @@ def run_pii_discovery(spark: SparkSession, users: DataFrame, policies: DataFrame
     report = spark.read.parquet(report_path)
     policy = policies.filter(F.col("dataset") == "users")
     write_table(D.policy_audit(report, policy), audit_path)
-    rules = load_policy(policies, "users")
+    rules = load_policy(policies, "users", users.columns)
     listed = {r.field_name for r in rules}
     # One row per column of the table: bounded by the schema, not the data.
     flagged = {r["column_name"] for r in report.filter("requires_anonymization").select("column_name").collect()}
@@ -289,14 +318,18 @@ def anonymize_raw_zone_events(raw_events: DataFrame, key: str | bytes) -> DataFr
 
 
 def _governance_rows(spark: SparkSession, run_id: str, counts: dict[str, int], root: str) -> None:
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    """Append one audit row per written table of people's data and one lineage row per step.
+
+    A count beyond the audit column's integer range is left out there; ``details``
+    always has it in full.
+    """
+    now = dt.datetime.now(dt.timezone.utc)
     audit = [
-        ("raw_write", None, "raw_users", "write", counts["raw_users"], ACTOR, None, now, {"run_id": run_id}),
-        ("raw_write", None, "raw_events", "write", counts["raw_events"], ACTOR, None, now, {"run_id": run_id}),
-        ("anonymization", None, "anonymized_users", "anonymize", counts["anonymized_users"], ACTOR, None, now,
-         {"run_id": run_id}),
-        ("anonymization", None, "anonymized_events", "anonymize", counts["anonymized_events"], ACTOR, None, now,
-         {"run_id": run_id}),
+        (event_type, None, table, operation, counts[table] if counts[table] <= INT_MAX else None, ACTOR, None, now,
+         {"run_id": run_id, "records": str(counts[table])})
+        for event_type, operation, written in (("raw_write", "write", ("raw_users", "raw_events")),
+                                               ("anonymization", "anonymize", ("anonymized_users", "anonymized_events")))
+        for table in written
     ]
     audit_schema = ("event_type string, user_id string, table_name string, operation string, records_affected int, "
                     "performed_by string, ip_address string, timestamp timestamp, details map<string,string>")
@@ -318,24 +351,23 @@ def run_publish_zones(spark: SparkSession, users: DataFrame, events: DataFrame,
     """Write raw, anonymized and analytics tables to three zones under ``root``.
 
     Raw users and events land in ``raw`` (invalid events in ``quarantine``);
-    the anonymized tables are made from the written raw tables; the analytics
-    tables are aggregates without personal data.  Each table is written once,
-    counted while writing, and recorded in the audit log and the lineage.
+    the anonymized and the analytics tables are made from the written raw tables,
+    so events in quarantine are in none of them.  Each table is written once,
+    counted while writing, and recorded in the audit log and the lineage.  A
+    repeated run replaces the tables and adds to the log and the lineage.
     """
     run_id = f"{spark.sparkContext.applicationId}-{uuid.uuid4().hex[:8]}"
     counts: dict[str, int] = {}
     zone = {z: f"{root}/{z}" for z in ZONES}
     raw_users_path, raw_events_path = f"{zone['raw']}/raw_users", f"{zone['raw']}/raw_events"
     anon_users_path = f"{zone['anonymized']}/anonymized_users"
-    counts["raw_users"], ingest, counts["product_metrics"] = in_parallel(
+    counts["raw_users"], ingest = in_parallel(
         lambda: _counted_write(anon.conform_user_types(users), lambda d: write_table(d, raw_users_path), "raw_users"),
         lambda: run_ingest_raw_events(spark, events, raw_events_path, f"{root}/quarantine/raw_events"),
-        lambda: _counted_write(ev.product_metrics(events),
-                               lambda d: write_table(d, f"{zone['analytics']}/product_metrics"), "product_metrics"),
     )
     counts["raw_events"] = ingest.counts["rows_written"]
     raw_users = spark.read.parquet(raw_users_path)
-    raw_events = spark.read.parquet(raw_events_path)
+    raw_events = ingest.table
     counts["anonymized_users"], counts["anonymized_events"] = in_parallel(
         lambda: _counted_write(anon.anonymize_users(raw_users, key), lambda d: write_table(d, anon_users_path),
                                "anonymized_users"),
@@ -345,11 +377,14 @@ def run_publish_zones(spark: SparkSession, users: DataFrame, events: DataFrame,
             "anonymized_events"),
     )
     anonymized_users = spark.read.parquet(anon_users_path)
-    counts["user_cohorts"], counts["daily_event_metrics"] = in_parallel(
+    valid_events = raw_events.withColumn("timestamp", F.col("event_time").cast("string"))
+    counts["user_cohorts"], counts["product_metrics"], counts["daily_event_metrics"] = in_parallel(
         lambda: _counted_write(ua.cohort_table(ua.user_cohorts(anonymized_users)),
                                lambda d: write_table(d, f"{zone['analytics']}/user_cohorts"), "user_cohorts"),
+        lambda: _counted_write(ev.product_metrics(valid_events),
+                               lambda d: write_table(d, f"{zone['analytics']}/product_metrics"), "product_metrics"),
         lambda: _counted_write(
-            ev.metrics_table(ev.daily_event_metrics(events, anonymized_users, key)),
+            ev.metrics_table(ev.daily_event_metrics(valid_events, anonymized_users, key)),
             lambda d: write_table(d, f"{zone['analytics']}/daily_event_metrics", partition_by=["event_date"]),
             "daily_event_metrics"),
     )
@@ -411,7 +446,10 @@ def publish_events_job(spark: SparkSession, data_dir: str, sink: str | None = No
     """Publish every clickstream row as an unkeyed JSON message to a stand-in sink."""
     (events,) = tables(spark, data_dir, "click_events")
     sink = sink or fresh_path(spark, "published_events")
-    run_publish_events(events, sink)
+    sent, rows = run_publish_events(events, sink), events.count()
+    store_reports(spark, sink, {"input_rows": rows, "sent_messages": sent})
+    if sent != rows:
+        raise RuntimeError(f"{sent} messages were sent for {rows} events")
     return spark.read.parquet(sink)
 
 
@@ -450,7 +488,7 @@ def count_rows(frames: dict[str, DataFrame]) -> DataFrame:
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of every input table, repeats included."""
     names = list(INPUT_TABLES)
-    frames = [read_table(spark, data_dir, n, spread=False) for n in names]
+    frames = [read_table(spark, data_dir, n) for n in names]
     return count_rows(dict(zip(names, frames)))
 
 

@@ -6,6 +6,8 @@ DataFrame (the vault reports write to a fresh vault in the work folder first).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,7 +102,7 @@ def validate_user_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the stored user table's constraints and of the user policy's
     required fields, per rule and column."""
     users, policies = tables(spark, data_dir, "user_profiles", "field_policies")
-    required = [r.field_name for r in load_policy(policies, "users") if r.required]
+    required = [r.field_name for r in load_policy(policies, "users", users.columns) if r.required]
     return C.validate_contract(users, C.contract_with_required(C.USER_CONTRACT, required))
 
 
@@ -119,7 +121,7 @@ VALIDATE_EVENT_CONTRACT_SQL = q.contract("click_events", C.EVENT_CONTRACT)
 def apply_user_policy(spark: SparkSession, data_dir: str, key: str | bytes = K) -> DataFrame:
     """The user export rewritten exactly as the stored user policy declares."""
     users, policies = tables(spark, data_dir, "user_profiles", "field_policies")
-    return apply_policy(users, load_policy(policies, "users"), key)
+    return apply_policy(users, load_policy(policies, "users", users.columns), key)
 
 
 APPLY_USER_POLICY_SQL = f"""SELECT {q.pseudonym('user_id', K)} AS user_id, {q.hmac_hex('email', K)} AS email,
@@ -152,10 +154,13 @@ SELECT u.* FROM u SEMI JOIN g ON u.age_bucket IS NOT DISTINCT FROM g.age_bucket
 
 
 def private_counts(spark: SparkSession, data_dir: str, epsilon: float = 1.0, max_rows: int = 50,
-                   seed: bytes | None = None) -> DataFrame:
-    """Per-event-type clickstream counts with Laplace noise and bounded user contribution."""
+                   seed: bytes | None = None, public_types: Sequence[str] = EVENT_TYPES) -> DataFrame:
+    """Per-event-type clickstream counts with Laplace noise and bounded user contribution.
+
+    Types outside ``public_types``, and events without one, are counted together.
+    """
     (events,) = tables(spark, data_dir, "click_events")
-    return P.private_counts(events, "event_type", EVENT_TYPES, "user_id", epsilon, max_rows, seed)
+    return P.private_counts(events, "event_type", list(public_types), "user_id", epsilon, max_rows, seed)
 
 
 def tokenize_with_vault(spark: SparkSession, data_dir: str, vault_path: str | None = None) -> DataFrame:

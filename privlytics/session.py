@@ -7,7 +7,6 @@ cluster it is the shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -23,6 +22,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.redaction.string.regex": REDACTION_REGEX,
+    # Streaming state can outgrow the heap; batches upload only what they changed.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -32,9 +35,7 @@ def cluster_settings(total_cores: int, target_partition_mb: int = 256) -> dict[s
     Shuffles start wide (three partitions per core) and adaptive execution
     coalesces them toward ``target_partition_mb``; scans read splits of the same
     size; joins broadcast sides that measure under 64 MB at run time and split
-    skewed partitions of sort-merge joins.  Streaming state lives in RocksDB
-    with changelog checkpoints, so large per-window state stays off the heap
-    and each micro-batch uploads only its changes.
+    skewed partitions of sort-merge joins.
     """
     mb = 1024 * 1024
     return {
@@ -45,9 +46,6 @@ def cluster_settings(total_cores: int, target_partition_mb: int = 256) -> dict[s
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_mb * 2 * mb),
         "spark.sql.parquet.aggregatePushdown": "true",
-        "spark.sql.streaming.stateStore.providerClass":
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
 
 
@@ -97,12 +95,3 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     """A new, unused location under the work folder for one run of a job."""
     base = work_dir(spark)
     return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str | None:
-    """The local file system path behind ``path``, or None for remote stores."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

@@ -17,38 +17,18 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
-    """Read input table ``name`` from ``folder`` with its declared schema.
-
-    With ``spread``, an input that Spark can split into fewer scan tasks than
-    the session has cores (a single small file is one task) is spread evenly
-    over the cores, so per-row work such as hashing runs in parallel.  Large
-    inputs already yield many scan tasks and are read as they are.
-    """
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read input table ``name`` from ``folder`` with its declared schema."""
     schema = INPUT_TABLES.get(name)
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    df = reader.parquet(table_path(folder, name))
-    return spread_small_input(df) if spread else df
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism when its scan has fewer tasks.
-
-    Sessions that expose no partition count (Spark Connect) read as they are.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        tasks = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(cores) if tasks < cores else df
+    return reader.parquet(table_path(folder, name))
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet.  Partitioned writes sort rows by the partition
-    columns inside each task, so every task writes one file per partition value
-    without a shuffle that would gather a whole day into one task."""
-    writer_df = df.sortWithinPartitions(*partition_by) if partition_by else df
+    """Write ``df`` as Parquet.  Rows of a partitioned write are rebalanced by the
+    partition columns first: small partitions become one file each, and one that
+    holds much of the table is split over several tasks."""
+    writer_df = df.hint("rebalance", *partition_by) if partition_by else df
     writer = writer_df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

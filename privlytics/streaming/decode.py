@@ -19,14 +19,14 @@ EVENT_MEMBERS = ["event_id", "user_id", "event_type", "timestamp", "page_url", "
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the whole text parses as one JSON object."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the whole text parses as one JSON object, with nothing but white space after it."""
+    return F.json_object_keys(text).isNotNull() & text.rlike(r"\}[ \t\r\n]*\z")
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Messages to (position, broker time, typed members, parsed event time, is_object)."""
     text = F.col("value").cast("string")
-    parsed = F.when(is_json_object(text), F.from_json(text, MESSAGE_JSON, {"mode": "PERMISSIVE"}))
+    parsed = F.when(is_json_object(text), F.from_json(text, MESSAGE_JSON, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}))
     m = messages.select("kafka_partition", "kafka_offset", "broker_time", parsed.alias("m"),
                         is_json_object(text).alias("is_object"))
     cols = []

@@ -8,7 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from privlytics.operators import users as ua
-from privlytics.plans import jobs
+from privlytics.plans import event_reports, jobs
 from privlytics.plans.common import SUMMARY_COLUMNS, anonymized_users, tables
 from privlytics.schemas import RAW_EVENTS, RAW_USERS
 from privlytics.session import fresh_path
@@ -109,11 +109,44 @@ def test_publish_zones_audit_and_lineage(spark, odd):
     assert audit.count() == 4 and audit.filter(F.col("user_id").isNotNull()).count() == 0
     lineage = spark.read.parquet(f"{root}/governance/data_lineage").collect()
     assert len(lineage) == 8 and all(r.status == "success" for r in lineage)
-    jobs.run_publish_zones(spark, users, events, "fixture-key", root + "-second")
-    jobs._governance_rows(spark, "again", {r: 1 for r in ["raw_users", "raw_events", "anonymized_users",
-                                                          "anonymized_events", "user_cohorts", "daily_event_metrics",
-                                                          "product_metrics"]}, root)
-    assert spark.read.parquet(f"{root}/governance/privacy_audit_log").count() == 8
+    again = jobs.run_publish_zones(spark, users, events, "fixture-key", root)
+    assert {(r.zone, r.table_name): r.row_count for r in again.table.collect()} == summary
+    log = spark.read.parquet(f"{root}/governance/privacy_audit_log")
+    assert log.count() == 8
+    age = log.agg(F.max(F.abs(F.unix_timestamp(F.current_timestamp()) - F.unix_timestamp("timestamp")))).first()[0]
+    assert age < 3600  # true times, not shifted by a time zone
+
+
+def test_ingest_without_valid_rows(spark, odd):
+    stored = fresh_path(spark, "untyped-events")
+    tables(spark, odd, "click_events")[0].where("event_type IS NULL").write.parquet(stored)
+    result = jobs.run_ingest_raw_events(spark, spark.read.parquet(stored), fresh_path(spark, "raw"), fresh_path(spark, "bad"))
+    assert result.table.count() == 0 and result.counts["rows_quarantined"] > 0
+
+
+def test_jobs_store_their_reports(spark, odd):
+    target = fresh_path(spark, "reported-users")
+    stored = jobs.anonymize_users_job(spark, odd, target=target)
+    by_region = {r.region: r for r in spark.read.parquet(f"{target}_reports/users_by_region").collect()}
+    assert set(by_region) == {r.region for r in stored.select("region").distinct().collect()}
+    assert spark.read.parquet(f"{target}_reports/row_counts").first().row_count == stored.count()
+    cohorts = fresh_path(spark, "reported-cohorts")
+    table = jobs.cohort_analysis_job(spark, odd, target=cohorts)
+    assert table.agg(F.sum("total_users")).first()[0] == stored.count()
+    top = [r.total_revenue for r in spark.read.parquet(f"{cohorts}_reports/top_cohorts").collect()]
+    assert len(top) == 10 and max(top) == max(r.total_revenue for r in ua.user_cohorts(stored).collect() if r.total_revenue is not None)
+    metrics = fresh_path(spark, "reported-metrics")
+    daily = jobs.daily_event_metrics_job(spark, odd, target=metrics)
+    top_groups = spark.read.parquet(f"{metrics}_reports/top_event_groups")
+    assert top_groups.count() == 20
+    assert top_groups.agg(F.max("total_events")).first()[0] == daily.agg(F.max("total_events")).first()[0]
+
+
+def test_retention_report_counts_every_row(spark, odd):
+    report = fresh_path(spark, "retention")
+    kept = event_reports.apply_retention(spark, odd, report=report).count()
+    row = spark.read.parquet(report).first()
+    assert row.kept == kept and row.kept + row.dropped == tables(spark, odd, "click_events")[0].count()
 
 
 def test_exact_quartiles_match_a_brute_force(spark, odd):

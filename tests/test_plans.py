@@ -23,7 +23,7 @@ def plan_text(df) -> str:
 
 
 def test_anonymization_is_one_codegen_projection(spark, small):
-    users = read_table(spark, small, "user_profiles", spread=False)
+    users = read_table(spark, small, "user_profiles")
     text = plan_text(anonymize_users(users, EXAMPLE_KEY))
     assert not any(node in text for node in PYTHON_NODES)
     assert "Exchange" not in text
@@ -59,12 +59,9 @@ def test_top_k_is_not_a_full_sort(spark, small):
     assert "TakeOrderedAndProject" in text
 
 
-def test_small_inputs_are_spread_over_the_cores(spark, small):
-    text = plan_text(anonymized_users(spark, small))
-    assert "RoundRobinPartitioning" in text
-    big = read_table(spark, small, "user_profiles", spread=False).repartition(64)
-    from privlytics.sources.tables import spread_small_input
-    assert spread_small_input(big) is big
+def test_inputs_are_read_as_they_are_stored(spark, small):
+    for df in (anonymized_users(spark, small), event_reports.daily_event_metrics(spark, small)):
+        assert "RoundRobinPartitioning" not in plan_text(df)
 
 
 def test_bucketed_users_join_without_shuffling_users(spark, small):

@@ -46,15 +46,17 @@ def test_private_counts_bounds_each_user(spark):
     out = P.private_counts(df, "event_type", ["click", "page_view", "purchase"], "user_id", epsilon=1e9,
                            max_rows=4, seed=b"fixed test seed").collect()
     got = {r.event_type: r.noisy_count for r in out}
-    assert set(got) == {"click", "page_view", "purchase"}
+    assert set(got) == {"click", "page_view", "purchase", P.OTHER_GROUP}
+    assert got[P.OTHER_GROUP] == 1                  # the event of c
     assert got["purchase"] == 0
     assert got["click"] + got["page_view"] == 5      # a contributes 4, b contributes 1
     assert all(r.noise_scale == pytest.approx(4e-9) for r in out)
 
 
 def test_private_counts_noise_has_the_laplace_scale(spark, sf001):
+    listed = [F.lit(t) for t in PR.EVENT_TYPES]
     exact = {r.event_type: r.n for r in spark.read.parquet(f"{sf001}/click_events.parquet")
-             .groupBy("event_type").agg(F.count(F.lit(1)).alias("n")).collect()}
+             .groupBy(F.when(F.col("event_type").isin(listed), F.col("event_type")).otherwise(P.OTHER_GROUP).alias("event_type")).agg(F.count(F.lit(1)).alias("n")).collect()}
     out = PR.private_counts(spark, sf001, epsilon=1.0, max_rows=10_000, seed=secrets.token_bytes(16)).collect()
     for r in out:
         # Each user contributes far below the bound here, so only noise separates the counts.

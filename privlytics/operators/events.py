@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from privlytics.functions.crypto import pseudonym
@@ -368,3 +368,57 @@ def hourly_activity(events: DataFrame, key: str | bytes) -> DataFrame:
         "weekday", "hour", "user_token").agg(F.sum("n").alias("n"))
     return per_token.groupBy("weekday", "hour").agg(
         F.sum("n").cast("bigint").alias("events"), F.count("user_token").cast("bigint").alias("users"))
+
+
+def related_products(events: DataFrame) -> DataFrame:
+    """Pairs of products seen in the same sessions, and how much more often than by chance.
+
+    Rows without a session or product id are left out; repeats change nothing.
+    ``product_a`` sorts before ``product_b``.  ``lift`` compares the shared
+    sessions with what independent products would share.
+    """
+    seen = events.filter((F.col("session_id") != "") & (F.col("product_id") != "")).select(
+        "session_id", "product_id").distinct()
+    sessions = seen.groupBy("product_id").agg(F.count(F.lit(1)).alias("sessions"))
+    total = seen.select("session_id").distinct().agg(F.count(F.lit(1)))
+    first = seen.withColumnRenamed("product_id", "product_a")
+    second = seen.withColumnRenamed("product_id", "product_b")
+    pairs = first.join(second, "session_id").filter(F.col("product_a") < F.col("product_b")).groupBy(
+        "product_a", "product_b").agg(F.count(F.lit(1)).alias("sessions_both"))
+    return pairs.join(sessions.toDF("product_a", "sessions_a"), "product_a").join(
+        sessions.toDF("product_b", "sessions_b"), "product_b"
+    ).select(
+        "product_a", "product_b", "sessions_a", "sessions_b", "sessions_both",
+        (F.col("sessions_both").cast("double") * total.scalar() / (F.col("sessions_a").cast("double") * F.col("sessions_b"))).alias("lift"),
+    )
+
+
+def _visits(rows: DataFrame, keys: list[str], gap_seconds: int) -> DataFrame:
+    """Merge rows of equal ``keys`` whose start is at most the gap after the end of the one before."""
+    order = Window.partitionBy(*keys).orderBy("session_start", "session_end")
+    pause = F.unix_micros("session_start") - F.unix_micros(F.lag("session_end").over(order))
+    marked = rows.withColumn("_opens", F.coalesce(pause > gap_seconds * 1_000_000, F.lit(True)).cast("int"))
+    numbered = marked.withColumn("_visit", F.sum("_opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*keys, "_visit").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        *[F.sum(c).alias(c) for c in ("events", "page_views", "cart_additions", "purchases")]).drop("_visit")
+
+
+def visit_summary(feed: DataFrame, gap_seconds: int = 300) -> DataFrame:
+    """Length and funnel steps of every visit, from rows (``user_token``, ``event_type``, ``event_time``).
+
+    A visit goes on while each event comes at most ``gap_seconds`` after the one
+    before.  Events are merged within each hour first, and the few visits left
+    per user and hour are merged across hours, so that an account with a large
+    share of all events is spread over many tasks.
+    """
+    rows = feed.filter(F.col("user_token").isNotNull() & F.col("event_time").isNotNull()).select(
+        "user_token", F.date_trunc("hour", "event_time").alias("_hour"),
+        F.col("event_time").alias("session_start"), F.col("event_time").alias("session_end"), F.lit(1).alias("events"),
+        *[F.coalesce((F.col("event_type") == kind).cast("int"), F.lit(0)).alias(name) for kind, name in
+          (("page_view", "page_views"), ("add_to_cart", "cart_additions"), ("purchase", "purchases"))])
+    visits = _visits(_visits(rows, ["user_token", "_hour"], gap_seconds), ["user_token"], gap_seconds)
+    return visits.select(
+        "user_token", "session_start", "session_end",
+        int_div(F.unix_micros("session_end") - F.unix_micros("session_start"), F.lit(1_000_000)).alias("length_seconds"),
+        "events", "page_views", "cart_additions", "purchases", (F.col("purchases") > 0).alias("converted"))

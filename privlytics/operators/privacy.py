@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from privlytics.functions.crypto import keyed_unit_interval
+from privlytics.functions.crypto import blank_to_null, keyed_unit_interval
+from privlytics.functions.text import generalize_age, generalize_city, generalize_zip
 
 QUASI_IDENTIFIERS = ["age_bucket", "gender", "region", "zip_prefix"]
 
@@ -95,3 +96,51 @@ def private_counts(
 def laplace_quantile(scale: float, p: float) -> float:
     """Noise magnitude not exceeded with probability ``p`` (for tests and reports)."""
     return -scale * math.log(1.0 - p)
+
+
+LEVELS = ["age_level", "zip_level", "city_level", "gender_level"]
+
+
+def k_anonymity_search(users: DataFrame, k: int = 5, limit: float = 0.05) -> DataFrame:
+    """Every combination of generalization levels of age, ZIP code, city and gender, and what it leaves exposed.
+
+    Level 0 keeps a value, the last level leaves it out, and levels between
+    generalize it.  A combination is ``sufficient`` if at most ``limit`` of all
+    rows lie in groups of fewer than ``k`` distinct users, and ``minimal`` if no
+    other sufficient one generalizes less.  An empty table gives no rows.
+
+    Users whose rows agree are counted per combination of values before the
+    levels multiply the rows; only users with differing rows keep their ids.
+    """
+    values = ["age", "zip_code", "city", "gender"]
+    per_user = users.select("user_id", "age", *[blank_to_null(F.col(c)).alias(c) for c in values[1:]]).groupBy(
+        "user_id", *values).agg(F.count(F.lit(1)).alias("rows"))
+    versions = per_user.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy("user_id")))
+    agreed = versions.filter("_versions = 1").groupBy(*values).agg(F.count("user_id").alias("people"), F.sum("rows").alias("rows"))
+    differing = versions.filter("_versions > 1").select(*values, F.lit(0).alias("people"), "rows", "user_id")
+    lifted = agreed.withColumn("user_id", F.lit(None).cast("string")).unionByName(differing)
+    ladders = {
+        "age": [F.col("age").cast("string"), generalize_age(F.col("age"))],
+        "zip_code": [F.col("zip_code"), generalize_zip(F.col("zip_code"))],
+        "city": [F.col("city"), generalize_city(F.col("city"))],
+        "gender": [F.col("gender")],
+    }
+    for name, steps in ladders.items():
+        rungs = [F.struct(F.lit(i).alias("level"), v.alias("value")) for i, v in enumerate([*steps, F.lit(None).cast("string")])]
+        lifted = lifted.withColumn(name, F.explode(F.array(*rungs)))
+    # A user with several versions counts once in each group that holds any of them.
+    groups = lifted.groupBy(*values, "user_id").agg(F.sum("people").alias("people"), F.sum("rows").alias("rows")).groupBy(*values).agg(
+        F.sum(F.col("people") + F.col("user_id").isNotNull().cast("int")).alias("people"), F.sum("rows").alias("rows"))
+    exposed = F.coalesce(F.sum(F.when(F.col("people") < k, F.col("rows"))), F.lit(0))
+    tried = groups.groupBy(*[F.col(f"{v}.level").alias(level) for v, level in zip(values, LEVELS)]).agg(
+        F.count(F.lit(1)).alias("groups"), F.min("people").alias("smallest_group"), exposed.alias("rows_below_k"),
+        (exposed <= limit * F.sum("rows")).alias("sufficient"))
+    # One row per combination of levels is left, so one window may hold them all.
+    good = F.collect_list(F.when(F.col("sufficient"), F.struct(*LEVELS))).over(Window.partitionBy(F.lit(0)))
+
+    def lower(other):
+        no_higher = [other[c] <= F.col(c) for c in LEVELS]
+        some_lower = sum(other[c] for c in LEVELS) < sum(F.col(c) for c in LEVELS)
+        return no_higher[0] & no_higher[1] & no_higher[2] & no_higher[3] & some_lower
+
+    return tried.withColumn("_good", good).withColumn("minimal", F.col("sufficient") & ~F.exists("_good", lower)).drop("_good")

@@ -217,7 +217,7 @@ def member_double(j: str, name: str) -> str:
             f"THEN CAST(json_extract({j}, '$.{name}') AS DOUBLE) END")
 
 
-def decoded_messages() -> str:
+def decoded_messages(table: str = "event_messages") -> str:
     """Every message of event_messages decoded, with an is_object flag.
 
     ``j`` is the message text when it is one JSON object and NULL otherwise, so
@@ -232,4 +232,4 @@ def decoded_messages() -> str:
  {member_text(j, 'video_id')} AS video_id, {member_int(j, 'duration_seconds')} AS duration_seconds,
  {parse_ts(member_text(j, 'timestamp'))} AS event_time, j IS NOT NULL AS is_object
 FROM (SELECT *, CASE WHEN json_valid(v) THEN (CASE WHEN json_type(v) = 'OBJECT' THEN v END) END AS j
-      FROM (SELECT *, {message_text()} AS v FROM event_messages))"""
+      FROM (SELECT *, {message_text()} AS v FROM {table}))"""

@@ -259,3 +259,19 @@ HOURLY_ACTIVITY_SQL = f"""SELECT CAST(isodow(ts) AS INTEGER) AS weekday, CAST(ho
  count(*) AS events, count(DISTINCT tok) AS users
 FROM (SELECT {q.parse_ts('timestamp')} AS ts, {q.pseudonym('user_id', K)} AS tok FROM click_events)
 WHERE ts IS NOT NULL GROUP BY ALL"""
+
+
+def related_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that share sessions, with their lift, for related-product suggestions."""
+    (events,) = tables(spark, data_dir, "click_events")
+    return ev.related_products(events)
+
+
+RELATED_PRODUCTS_SQL = """WITH s AS (SELECT DISTINCT session_id, product_id FROM click_events
+  WHERE session_id != '' AND product_id != ''),
+n AS (SELECT product_id, count(*) AS sessions FROM s GROUP BY product_id),
+p AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS sessions_both
+  FROM s a JOIN s b ON a.session_id = b.session_id AND a.product_id < b.product_id GROUP BY ALL)
+SELECT product_a, product_b, a.sessions AS sessions_a, b.sessions AS sessions_b, sessions_both,
+ sessions_both::DOUBLE * (SELECT count(DISTINCT session_id) FROM s) / (a.sessions::DOUBLE * b.sessions) AS lift
+FROM p JOIN n a ON a.product_id = product_a JOIN n b ON b.product_id = product_b"""

@@ -212,3 +212,24 @@ def vault_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 VAULT_GROWTH_SQL = """SELECT CAST(timezone('UTC', created_at) AS DATE) AS day, field, count(*) AS tokens
 FROM token_vault GROUP BY ALL"""
+
+
+def k_anonymity_search_job(spark: SparkSession, data_dir: str, k: int = 5, limit: float = 0.05) -> DataFrame:
+    """Generalization levels of users' age, ZIP code, city and gender, and which suffice for k-anonymity."""
+    (users,) = tables(spark, data_dir, "user_profiles")
+    return P.k_anonymity_search(users, k, limit)
+
+
+K_ANONYMITY_SEARCH_JOB_SQL = f"""WITH x AS (SELECT user_id, al, zl, cl, gl,
+  CASE al WHEN 0 THEN CAST(age AS VARCHAR) WHEN 1 THEN {q.generalize_age('age')} END AS a,
+  CASE zl WHEN 0 THEN nullif(zip_code, '') WHEN 1 THEN {q.generalize_zip('zip_code')} END AS z,
+  CASE cl WHEN 0 THEN nullif(city, '') WHEN 1 THEN {q.generalize_city('city')} END AS c,
+  CASE gl WHEN 0 THEN nullif(gender, '') END AS g
+  FROM user_profiles, range(3) ta(al), range(3) tz(zl), range(3) tc(cl), range(2) tg(gl)),
+n AS (SELECT al, zl, cl, gl, a, z, c, g, count(DISTINCT user_id) AS people, count(*) AS r FROM x GROUP BY ALL),
+s AS (SELECT al, zl, cl, gl, count(*) AS groups, min(people) AS smallest, coalesce(sum(r) FILTER (WHERE people < 5), 0) AS below,
+  coalesce(sum(r) FILTER (WHERE people < 5), 0) <= 0.05 * sum(r) AS ok FROM n GROUP BY ALL)
+SELECT al AS age_level, zl AS zip_level, cl AS city_level, gl AS gender_level, groups, smallest AS smallest_group,
+ below AS rows_below_k, ok AS sufficient, ok AND NOT EXISTS (SELECT 1 FROM s o WHERE o.ok AND o.al <= s.al AND o.zl <= s.zl
+  AND o.cl <= s.cl AND o.gl <= s.gl AND o.al + o.zl + o.cl + o.gl < s.al + s.zl + s.cl + s.gl) AS minimal
+FROM s"""

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from privlytics.operators.events import visit_summary
 from privlytics.plans import duckdb_sql as q
 from privlytics.plans.common import EXAMPLE_KEY, tables
+from privlytics.schemas import LONG_PARTITION_MESSAGES
 from privlytics.session import fresh_path, prepare_session
 from privlytics.streaming import jobs as S
 from privlytics.streaming.decode import decoded_events, object_events
@@ -162,3 +164,30 @@ STREAM_PRODUCT_METRICS_SQL = f"""SELECT date_trunc('minute', event_time) AS wind
  count(*) FILTER (WHERE event_type = 'add_to_cart') AS cart_additions,
  count(*) FILTER (WHERE event_type = 'purchase') AS purchases
 FROM ({DECODED_SQL}) WHERE event_time IS NOT NULL AND product_id IS NOT NULL GROUP BY ALL"""
+
+
+def stream_session_summary(spark: SparkSession, data_dir: str, key: str | bytes = K, gap_seconds: int = 300,
+                           source: RecordedTopic | None = None, sink: str | None = None,
+                           checkpoint: str | None = None) -> DataFrame:
+    """Length and funnel steps of each user's visits from the session topic.
+
+    The stream appends pseudonymized events; visits are formed when the feed is
+    read, so a late message can still extend a visit or join two, and no state
+    grows with the number of visits.
+    """
+    feed = stream_event_feed(spark, data_dir, key, source or recorded_table(data_dir, "session_messages", LONG_PARTITION_MESSAGES),
+                             sink, checkpoint)
+    return visit_summary(feed, gap_seconds)
+
+
+STREAM_SESSION_SUMMARY_SQL = f"""WITH e AS (SELECT {q.pseudonym('user_id', K)} AS user_token, event_time, event_type
+  FROM ({q.decoded_messages('session_messages')}) WHERE event_time IS NOT NULL AND user_id != ''),
+m AS (SELECT *, coalesce(epoch_us(event_time) - epoch_us(lag(event_time) OVER w) > 300000000, true) AS opens
+  FROM e WINDOW w AS (PARTITION BY user_token ORDER BY event_time)),
+v AS (SELECT *, sum(opens::INT) OVER (PARTITION BY user_token ORDER BY event_time) AS visit FROM m)
+SELECT user_token, min(event_time) AS session_start, max(event_time) AS session_end,
+ (epoch_us(max(event_time)) - epoch_us(min(event_time))) // 1000000 AS length_seconds, count(*) AS events,
+ count(*) FILTER (WHERE event_type = 'page_view') AS page_views,
+ count(*) FILTER (WHERE event_type = 'add_to_cart') AS cart_additions,
+ count(*) FILTER (WHERE event_type = 'purchase') AS purchases, count(*) FILTER (WHERE event_type = 'purchase') > 0 AS converted
+FROM v GROUP BY user_token, visit"""

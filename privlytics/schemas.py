@@ -37,6 +37,9 @@ BROKER_MESSAGES = _struct(
     ("kafka_partition", I), ("kafka_offset", L), ("topic", S), ("broker_time", TS), ("msg_key", BIN), ("value", BIN),
 )
 
+# Some recorded topics number their partitions with longs.
+LONG_PARTITION_MESSAGES = _struct(("kafka_partition", L), *[(f.name, f.dataType) for f in BROKER_MESSAGES.fields[1:]])
+
 # Members of an event message; integers are read as long and narrowed later so
 # that one oversized number only nulls its own column.
 MESSAGE_JSON = _struct(

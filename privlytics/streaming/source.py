@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from privlytics.schemas import BROKER_MESSAGES
 
@@ -33,6 +34,7 @@ class RecordedTopic:
     folder: str
     file_glob: str = "*.parquet"
     max_files_per_trigger: int | None = None
+    schema: StructType = BROKER_MESSAGES
 
 
 def message_stream(spark: SparkSession, source: KafkaTopic | RecordedTopic) -> DataFrame:
@@ -50,12 +52,12 @@ def message_stream(spark: SparkSession, source: KafkaTopic | RecordedTopic) -> D
             F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"), "topic",
             F.col("timestamp").alias("broker_time"), F.col("key").alias("msg_key"), "value",
         )
-    reader = spark.readStream.schema(BROKER_MESSAGES).option("pathGlobFilter", source.file_glob)
+    reader = spark.readStream.schema(source.schema).option("pathGlobFilter", source.file_glob)
     if source.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(source.max_files_per_trigger))
     return reader.parquet(source.folder)
 
 
-def recorded_table(data_dir: str, name: str = "event_messages") -> RecordedTopic:
+def recorded_table(data_dir: str, name: str = "event_messages", schema: StructType = BROKER_MESSAGES) -> RecordedTopic:
     """The recorded topic stored as ``<data_dir>/<name>.parquet``."""
-    return RecordedTopic(folder=data_dir, file_glob=f"{name}.parquet")
+    return RecordedTopic(folder=data_dir, file_glob=f"{name}.parquet", schema=schema)

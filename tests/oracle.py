@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["user_profiles", "click_events", "event_messages", "user_arrivals", "token_vault", "column_catalog",
+TABLES = ["user_profiles", "click_events", "event_messages", "session_messages", "user_arrivals", "token_vault", "column_catalog",
           "field_policies"]
 
 

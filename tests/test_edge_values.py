@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from privlytics.functions import pii_rules as R
 from privlytics.functions.parse import parse_iso_timestamp
 from privlytics.operators import vault as V
+from privlytics.operators.events import visit_summary
 from privlytics.operators.anonymize import anonymize_by_type
 from privlytics.operators.contracts import INET, UUID
 from privlytics.operators.events import product_metrics
@@ -70,3 +71,13 @@ def test_a_dead_writers_lock_is_taken_over(spark):
     assert {r.user_id for r in first} == {r.user_id for r in again.collect()} and len({r.user_id for r in first}) == 1
     back = V.detokenize(again, {"user_id": ("user_id", "restored")}, V.read_vault(spark, vault))
     assert {r.restored for r in back.collect()} == {"u1"}
+
+
+def test_visits_join_across_hours_and_end_after_the_gap(spark):
+    # Event times are made up: seconds after 10:58:00.
+    rows = [("a", 0), ("a", 300), ("a", 600), ("a", 901), ("a", 901), ("b", 100), (None, 5)]
+    feed = spark.createDataFrame(rows, "user_token string, s int").selectExpr(
+        "user_token", "timestamp_seconds(1710068280 + s) AS event_time", "if(s = 901, 'purchase', NULL) AS event_type")
+    found = {(r.user_token, r.length_seconds, r.events, r.purchases, r.converted) for r in visit_summary(feed).collect()}
+    assert found == {("a", 600, 3, 0, False), ("a", 0, 2, 2, True), ("b", 0, 1, 0, False)}
+    assert {(r.user_token, r.events) for r in visit_summary(feed, 301).collect()} == {("a", 5), ("b", 1)}

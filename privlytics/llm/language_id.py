@@ -4,19 +4,21 @@ Each language gets an interpolated Kneser-Ney model over three letters, trained
 from labelled texts.  The three-letter probabilities of all languages lie beside
 one sorted array of n-gram hashes, the shorter histories in small tables.  A text
 gets the language whose model codes it with the fewest bits per letter.  Texts
-that the best model codes clearly worse than every labelled text of its language
-are marked as rejected.
+that the best model codes clearly worse than usual for its language are marked as
+rejected.  Labelled texts are dealt to folds, and every text is coded by models
+trained without its fold, so no text vouches for itself.
 """
 
 from __future__ import annotations
 
+import zlib
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from privlytics.llm.batches import slices
 
 UNKNOWN = "und"
 CODES = 256
+FOLDS = 4
+STEPS = 100  # per bit, to count texts by their bits per letter
 SLACK = 12.0  # bits per letter that a text of one letter may lie over the usual; falls with the root of the length
 
 
@@ -53,18 +57,18 @@ class LanguageModels:
     seen: np.ndarray  # bits of each of them, by language
     unseen: np.ndarray  # bits of two letters and a next one without three-letter evidence: see `bits`
     backoff: np.ndarray  # bits added for a two-letter history
-    worst: np.ndarray | None = None  # most bits per letter of a labelled text, less the allowance for its length
 
     def bits(self, text: str | None) -> tuple[np.ndarray, int]:
         """Bits per letter under every model, and the number of letters and word ends coded."""
         keys = grams(letters(text))
         if len(keys) < 2:
             return np.full(len(self.languages), np.inf), 0
-        at = np.minimum(np.searchsorted(self.hashes, keys), len(self.hashes) - 1)
-        known = self.hashes[at] == keys
-        total = self.seen[at[known]].sum(axis=0, dtype=np.float64)
-        rest = keys[~known]
-        total += (self.backoff[rest >> 8] + self.unseen[rest & 0xFFFF]).sum(axis=0, dtype=np.float64)
+        kinds, times = np.unique(keys, return_counts=True)
+        at = np.minimum(np.searchsorted(self.hashes, kinds), len(self.hashes) - 1)
+        known = self.hashes[at] == kinds
+        rest = kinds[~known]
+        total = times[known] @ self.seen[at[known]].astype(np.float64)
+        total += times[~known] @ (self.backoff[rest >> 8] + self.unseen[rest & 0xFFFF]).astype(np.float64)
         return total / len(keys), len(keys)
 
 
@@ -98,37 +102,89 @@ def fit_counts(counts: list[tuple[str, int, int]], discount: float = 0.75) -> La
     return LanguageModels(languages, hashes.astype(np.uint32), seen, unseen, backoff)
 
 
-def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
-                  most_texts: int = 2000) -> LanguageModels:
-    """Train one model per language of ``labelled``.
+@dataclass
+class FoldModels:
+    """Models for the texts of each fold, trained without them."""
+    folds: list[LanguageModels]  # all with the same languages
+    usual: np.ndarray  # by language: bits per letter, less the allowance for length, that few of its texts exceed
+
+    def bits(self, text: str | None) -> tuple[np.ndarray, int]:
+        return self.folds[fold_of(text)].bits(text)
+
+
+def fold_of(text: str | None) -> int:
+    """Fold of a text; copies share one."""
+    return zlib.crc32((text or "").encode("utf-8", "replace")) % FOLDS
+
+
+def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", share: float = 0.95,
+                  most_texts: int = 2000) -> FoldModels:
+    """Train models for every language of ``labelled``.
 
     About ``most_texts`` whole texts of each language are used, chosen by a hash
-    of the text, so the same table always gives the same models; languages with
-    fewer texts use all.  Rows without text or language are left out.
+    of the text, so the same table always gives the same models.  Rows without text or language are left out.  The usual bits of a language are
+    those that ``share`` of its texts stay within, so a few miscoded or mislabelled
+    texts do not raise them.  A language with texts in one fold only is trained
+    from them for all folds and has no such bound.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
         raise ValueError("no labelled text to learn languages from")
     shares = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, most_texts / n)))
-    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < shares[F.col("lang")] * (1 << 20))
+    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < shares[F.col("lang")] * (1 << 20))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text")):
-            for lang in batch.column("lang").unique().to_pylist():
-                own = batch.column("text").filter(pc.equal(batch.column("lang"), lang)).to_pylist()
-                keys, n = np.unique(np.concatenate([grams(letters(t)) for t in own]), return_counts=True)
+            own = defaultdict(list)
+            for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):
+                own[fold_of(text), lang].append(grams(letters(text)))
+            for (fold, lang), found in own.items():
+                keys, n = np.unique(np.concatenate(found), return_counts=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(keys)), pa.array(keys.astype(np.int64)), pa.array(n.astype(np.int64))],
-                    names=["lang", "gram", "n"])
+                    [pa.array([fold] * len(keys), pa.int32()), pa.array([lang] * len(keys), pa.string()),
+                     pa.array(keys.astype(np.int64)), pa.array(n.astype(np.int64))], names=["fold", "lang", "gram", "n"])
+
+    counts = chosen.mapInArrow(count, "fold int, lang string, gram long, n long").groupBy("fold", "lang", "gram").agg(F.sum("n").alias("n"))
+    by_fold, places = [Counter() for _ in range(FOLDS)], defaultdict(set)
+    for fold, lang, gram, n in counts.collect():
+        by_fold[fold][lang, gram] = n
+        places[lang].add(fold)
+    if not places:
+        raise ValueError("no labelled text to learn languages from")
+    total = sum(by_fold, Counter())
+    folds = [fit_counts([(lang, gram, left) for (lang, gram), n in total.items()
+                         if (left := n - own[lang, gram] * (len(places[lang]) > 1))]) for own in by_fold]
+    return FoldModels(folds, _usual_bits(rows, folds, {x for x in places if len(places[x]) > 1}, share))
+
+
+def _usual_bits(rows: DataFrame, folds: list[LanguageModels], spread: set[str], share: float) -> np.ndarray:
+    """Bits per letter, less the allowance for length, that ``share`` of the different texts of each language stay within.
 
-    counts = rows.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    models = fit_counts([tuple(r) for r in counts.collect()])
-    found = rows.withColumn("found", predictor(models)("text")).where("found.letters > 0")
-    worst = found.groupBy("lang").agg(F.max(F.col("found.bits") - SLACK / F.sqrt("found.letters")).alias("bits"))
-    by_lang = {r["lang"]: r["bits"] for r in worst.collect()}
-    models.worst = np.array([by_lang.get(x, np.inf) for x in models.languages])
-    return models
+    Languages that are not in ``spread`` get infinity.
+    """
+    languages = folds[0].languages
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in slices(whole, "text")):
+            found = []
+            for text, lang, hashed in zip(*(batch.column(c).to_pylist() for c in ("text", "lang", "hash"))):
+                bits, n = folds[fold_of(text)].bits(text)
+                if n:
+                    found.append((lang, hashed, int(np.ceil(STEPS * (bits[languages.index(lang)] - SLACK / n ** 0.5)))))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], names=["lang", "hash", "step"])
+
+    rows = rows.where(F.col("lang").isin(*spread)).withColumn("hash", F.xxhash64("text"))
+    steps = rows.mapInArrow(code, "lang string, hash long, step long").distinct().groupBy("lang", "step").count()
+    by_lang = defaultdict(list)
+    for lang, step, n in steps.collect():
+        by_lang[lang].append((step, n))
+    usual = np.full(len(languages), np.inf)
+    for lang, found in by_lang.items():
+        step, n = np.array(sorted(found)).T
+        usual[languages.index(lang)] = step[np.searchsorted(n.cumsum(), share * n.sum())] / STEPS
+    return usual
 
 
 PREDICTION = "struct<lang: string, score: double, bits: double, letters: int, rejected: boolean>"
@@ -136,8 +192,9 @@ PREDICTION_ARROW = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("
                               ("letters", pa.int32()), ("rejected", pa.bool_())])
 
 
-def predictor(models: LanguageModels, margin: float = 1.25):
+def predictor(models: FoldModels, margin: float = 1.25):
     """A column function from a text to its :data:`PREDICTION`."""
+    languages = models.folds[0].languages
 
     @F.arrow_udf(PREDICTION)
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -150,15 +207,15 @@ def predictor(models: LanguageModels, margin: float = 1.25):
                     continue
                 best = int(bits.argmin())
                 odds = np.exp2((bits[best] - bits) * min(n, 100))
-                limit = np.inf if models.worst is None else margin * max(models.worst[best], 0) + SLACK / n ** 0.5
-                rows.append({"lang": models.languages[best], "score": float(1 / odds.sum()), "bits": float(bits[best]),
+                limit = margin * (max(models.usual[best], 0) + SLACK / n ** 0.5)
+                rows.append({"lang": languages[best], "score": float(1 / odds.sum()), "bits": float(bits[best]),
                              "letters": n, "rejected": bool(bits[best] > limit)})
             yield pa.array(rows, PREDICTION_ARROW)
 
     return predict
 
 
-def identify_languages(docs: DataFrame, models: LanguageModels, text_col: str = "text", into: str = "language") -> DataFrame:
+def identify_languages(docs: DataFrame, models: FoldModels, text_col: str = "text", into: str = "language") -> DataFrame:
     """Add a struct column ``into`` with the language of every whole text.
 
     It holds ``lang``, ``score`` (0 to 1, the share of the best model among all),

@@ -86,6 +86,20 @@ def test_languages_are_told_apart(spark, no_docs):
         language_id.fit_languages(no_docs)
 
 
+def made_up_text(draw, syllables, words=40):
+    return " ".join("".join(draw.choices(syllables, k=3)) for _ in range(words))
+
+
+def test_labelled_gibberish_is_rejected(spark):
+    # Made-up words; three texts under the label are deliberately gibberish.
+    draw = random.Random(11)
+    good = [made_up_text(draw, ["ka", "to", "mi", "re"]) for _ in range(97)]
+    bad = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=400)) for _ in range(2)] + ["zqxj " * 80]
+    docs = spark.createDataFrame([(t, "aa", t in bad) for t in good + bad], "text string, lang string, bad boolean")
+    rows = language_id.identify_languages(docs, language_id.fit_languages(docs)).collect()
+    assert [r.language.rejected for r in rows] == [r.bad for r in rows]
+
+
 def test_main_text_of_unseen_pages(spark):
     model = main_text.fit_text_model()
     trees = [main_text.parse(p) for p in labelled_pages(80, seed=5)]

@@ -117,22 +117,16 @@ def fold_of(text: str | None) -> int:
     return zlib.crc32((text or "").encode("utf-8", "replace")) % FOLDS
 
 
-def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", share: float = 0.95,
-                  most_texts: int = 2000) -> FoldModels:
+def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", share: float = 0.95) -> FoldModels:
     """Train models for every language of ``labelled``.
 
-    About ``most_texts`` whole texts of each language are used, chosen by a hash
-    of the text, so the same table always gives the same models.  Rows without text or language are left out.  The usual bits of a language are
+    Every different text of a language counts once, however often it is repeated.
+    Rows without text or language are left out.  The usual bits of a language are
     those that ``share`` of its texts stay within, so a few miscoded or mislabelled
     texts do not raise them.  A language with texts in one fold only is trained
     from them for all folds and has no such bound.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    if not sizes:
-        raise ValueError("no labelled text to learn languages from")
-    shares = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, most_texts / n)))
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < shares[F.col("lang")] * (1 << 20))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text")):
@@ -145,7 +139,7 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
                     [pa.array([fold] * len(keys), pa.int32()), pa.array([lang] * len(keys), pa.string()),
                      pa.array(keys.astype(np.int64)), pa.array(n.astype(np.int64))], names=["fold", "lang", "gram", "n"])
 
-    counts = chosen.mapInArrow(count, "fold int, lang string, gram long, n long").groupBy("fold", "lang", "gram").agg(F.sum("n").alias("n"))
+    counts = rows.distinct().mapInArrow(count, "fold int, lang string, gram long, n long").groupBy("fold", "lang", "gram").agg(F.sum("n").alias("n"))
     by_fold, places = [Counter() for _ in range(FOLDS)], defaultdict(set)
     for fold, lang, gram, n in counts.collect():
         by_fold[fold][lang, gram] = n

@@ -100,6 +100,17 @@ def test_labelled_gibberish_is_rejected(spark):
     assert [r.language.rejected for r in rows] == [r.bad for r in rows]
 
 
+def test_repeated_text_leaves_its_language_whole(spark):
+    # Made-up words; one text has far more copies than its language has other texts.
+    draw = random.Random(12)
+    aa, bb = ["ka", "to", "mi", "re"], ["ka", "to", "su", "lo"]
+    rows = [("aa", made_up_text(draw, aa)) for _ in range(40)] + [("bb", made_up_text(draw, bb)) for _ in range(40)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    copies = spark.range(400_000).select(F.lit("aa").alias("lang"), F.lit("kakaka " * 9).alias("text"))
+    found = language_id.identify_languages(docs, language_id.fit_languages(docs.union(copies))).collect()
+    assert all(r.language.lang == r.lang and not r.language.rejected for r in found)
+
+
 def test_main_text_of_unseen_pages(spark):
     model = main_text.fit_text_model()
     trees = [main_text.parse(p) for p in labelled_pages(80, seed=5)]

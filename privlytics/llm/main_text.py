@@ -29,6 +29,8 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img in
                    "sup time tt u var wbr".split())
 HIDDEN = frozenset("script style template noscript iframe svg math head title object select textarea button".split())
 RAW = frozenset("script style title textarea iframe".split())
+# All that can stand in a head; anything else ends one that was left open.
+METADATA = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 # Elements that end an open element of the given kinds when they start.
 BLOCKS = frozenset("address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr "
                    "main menu nav ol p pre section table ul".split())
@@ -61,6 +63,8 @@ def parse(page: str) -> Tree:
     at = 0
 
     def text(raw: str) -> None:
+        if open_[-1][0] == "head" and raw.strip():
+            close(len(open_) - 1)
         if raw and not hidden:
             node, raw = open_[-1][1], html.unescape(raw)
             tree.runs.append((node, raw))
@@ -91,6 +95,10 @@ def parse(page: str) -> Tree:
                 if tag in INLINE and open_[depth][0] not in INLINE:
                     break  # an inline element does not end the block that it was left open in
             continue
+        if tag == "body":
+            close(next((depth for depth, (outer, _) in enumerate(open_) if outer == "head"), len(open_)))
+        elif open_[-1][0] == "head" and tag not in METADATA:
+            close(len(open_) - 1)
         ended, kept = ENDS.get(tag, ()), KEEPS.get(tag, ())
         for depth in range(len(open_) - 1, 0, -1):
             if open_[depth][0] in ended:

@@ -38,6 +38,11 @@ def no_docs(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
+@pytest.fixture(scope="module")
+def text_model():
+    return main_text.fit_text_model()
+
+
 def tokenizer_file(name: str) -> bytes:
     with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as f:
         return f.read()
@@ -124,6 +129,13 @@ def test_main_text_of_unseen_pages(spark):
     assert texts == ["Tea & cake Bold new line a b", "", "", "just text", ""]
 
 
+@pytest.mark.parametrize("start", ["<head><title>t</title><body>", "<head><title>t</title>", "<head><meta name=a><noscript><p>No scripts</p><body>",
+                                   "<head><noscript><p>No scripts</p></noscript><title>t</title></head><body>"])
+def test_main_text_of_pages_with_an_open_head(text_model, start):
+    page = f"<html>{start}<article><h1>Tea</h1><p>Pour the water over the leaves and wait.</p></article></html>"
+    assert text_model.extract([page]) == ["Tea Pour the water over the leaves and wait."]
+
+
 def test_tree_marginals_are_exact():
     trees = [main_text.parse("<div><p>a</p><ul><li>b</li></ul></div>")]
     known = {n: i for i, n in enumerate(sorted({x for names in trees[0].names for x in names}))}

@@ -54,8 +54,11 @@ class Tree:
     linked: list[int]
 
 
-def parse(page: str) -> Tree:
-    """Read a page the way browsers forgive errors: unclosed, crossed and cut-off tags."""
+def parse(page: str, labelled: bool = True) -> Tree:
+    """Read a page the way browsers forgive errors: unclosed, crossed and cut-off tags.
+
+    ``data-label`` tells main text only on ``labelled`` pages; others use it for whatever they like.
+    """
     tree = Tree([-1], [["tag root"]], [0], [], [0], [0])
     tags = ["root"]
     open_: list[tuple[str, int]] = [("", 0)]  # tag and node of the open elements
@@ -117,7 +120,7 @@ def parse(page: str) -> Tree:
             node = len(tree.parents) - 1
             tags.append(tag)
             tree.names.append([f"tag {tag}", f"tag {tag} in {tags[tree.parents[-1]]}", *{f"name {w.lower()}" for v in values.values() for w in NAME_WORD.findall(v)}])
-            tree.labels.append(int(label or 0))
+            tree.labels.append(int(label or 0) if labelled else 0)
             tree.length.append(0)
             tree.linked.append(0)
         if found[3].rstrip().endswith("/") and tag in ("svg", "iframe"):
@@ -200,7 +203,7 @@ class TextModel:
 
     def extract(self, pages: list[str | None]) -> list[str]:
         """Main text of each page; see :func:`extract_main_text`."""
-        trees = [parse(p or "") for p in pages]
+        trees = [parse(p or "", labelled=False) for p in pages]
         if not trees:
             return []
         main = self.marginals(forest(trees, self.known))[0] >= 0.5

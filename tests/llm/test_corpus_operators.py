@@ -136,6 +136,11 @@ def test_main_text_of_pages_with_an_open_head(text_model, start):
     assert text_model.extract([page]) == ["Tea Pour the water over the leaves and wait."]
 
 
+def test_main_text_of_pages_with_labels_of_their_own(text_model):
+    page = '<body><article><p>These are the prices of tea.</p><table><tr><td data-label="Price">Two coins</td></tr></table></article></body>'
+    assert "These are the prices of tea." in text_model.extract([page])[0]
+
+
 def test_tree_marginals_are_exact():
     trees = [main_text.parse("<div><p>a</p><ul><li>b</li></ul></div>")]
     known = {n: i for i, n in enumerate(sorted({x for names in trees[0].names for x in names}))}

@@ -127,12 +127,11 @@ class WordEncoder:
 
     Words seen before are looked up; a known word in other case or before a
     closing sign needs no new encoding either, as both are split off by the
-    tokenizer itself.  Strings of special tokens are ordinary text.
+    tokenizer itself.  Added tokens inside a word keep their own ids, as in the library.
     """
 
     def __init__(self, definition: bytes):
         self.library = Tokenizer.from_str(definition.decode())
-        self.library.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
         suffix = json.loads(definition)["model"].get("end_of_word_suffix") or "\0"
         self.closing = np.zeros(self.library.get_vocab_size(), bool)

@@ -193,7 +193,6 @@ def test_mix_meets_targets(spark, odd_docs, no_docs):
 def test_token_files_round_trip(spark, odd_docs, no_docs):
     definition = tokenizer_file("word_bpe_49k.json")
     library = Tokenizer.from_str(definition.decode())
-    library.encode_special_tokens = True
     folder = fresh_path(spark, "tokens")
     rows = token_files.read_token_files(token_files.write_token_files(odd_docs, definition, folder, 1, files=3), folder).orderBy("doc_id").collect()
     at = 0
@@ -321,6 +320,15 @@ def test_logistic_fit_recovers_a_rule():
     assert (((w[0] + x @ w[1:]) > 0) == (x[:, 0] > x[:, 1])).mean() > 0.97
 
 
+def test_added_tokens_are_encoded_as_in_the_library():
+    # Made-up texts around the names of added tokens.
+    definition = tokenizer_file("word_bpe_49k.json")
+    library, encoder, draw = Tokenizer.from_str(definition.decode()), token_files.WordEncoder(definition), random.Random(9)
+    parts = ["a", "Tea", " ", "  ", "\n", ".", "!?", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|endoftext", "|>", "é", "7"]
+    for text in ["a <|endoftext|> b", *("".join(draw.choices(parts, k=12)) for _ in range(500))]:
+        assert np.frombuffer(encoder.ids(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_token_file_reader_refuses_other_files():
     with pytest.raises(ValueError):
         next(token_files.read_token_file(pa.BufferReader(b"x" * 40)))

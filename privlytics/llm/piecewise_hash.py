@@ -2,8 +2,10 @@
 
 A rolling hash over the last seven bytes ends a chunk wherever it passes a fixed
 bound, so chunk borders depend on the text around them and not on their place.
-Every chunk gives one character.  The block size, and with it the mean chunk
-length, doubles until the signature has about 64 characters; the fingerprint
+Every chunk gives one character.  A chunk has at least half and at most twice the
+block size, so repeated words or lines, where every or no place is a border, are
+cut up as well.  The block size follows from the length of the text and is halved
+while the signature has less than half of the wanted 64 characters; the fingerprint
 holds the signatures for that size and for the next.  Two fingerprints are
 compared by the edit distance of signatures of the same block size.
 
@@ -15,6 +17,7 @@ range before it, so every pair of neighbours meets in one task.
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -29,7 +32,7 @@ from privlytics.llm.words import BASE, _byte_values, _powers_to, mix
 WINDOW = 7
 SMALLEST = 4
 LENGTH = 64
-LONGEST = 2 * LENGTH  # of a signature; the last chunk then takes the rest of the text
+LONGEST = 2 * LENGTH  # of a signature
 COMMON = 5  # characters in a row that two signatures must share to count as alike; half of a shorter one
 ALPHABET = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", np.uint8)
 
@@ -45,15 +48,21 @@ def fingerprint(data: bytes) -> str:
     while size * LENGTH < len(raw):
         size *= 2
 
-    def signature(at: np.ndarray) -> str:
-        edges = np.unique(np.concatenate([[0], at[:LONGEST - 1], [len(raw)]]))
+    def signature(size: int) -> str:
+        # One in `size` hashes has all its highest bits set.
+        at = (np.flatnonzero(rolling >= np.uint64((1 << 64) - (1 << 64) // size)) + WINDOW).tolist()
+        edges, i = [0], 0
+        while edges[-1] < len(raw):
+            i = bisect_left(at, edges[-1] + size // 2, i)
+            edges.append(min(edges[-1] + 2 * size, len(raw), *at[i:i + 1]))
+        edges = np.array(edges)
         chunks = mix((sums[edges[1:]] - sums[edges[:-1]]) * inverse[edges[:-1]])
         return ALPHABET[(chunks >> np.uint64(58)).astype(np.int64)].tobytes().decode()
 
-    # One in `size` hashes has all its highest bits set, and every second of those the next bit too.
-    at = np.flatnonzero(rolling >= np.uint64((1 << 64) - (1 << 64) // size))
-    wider = at[rolling[at] >= np.uint64((1 << 64) - (1 << 63) // size)]
-    return f"{size}:{signature(at + WINDOW)}:{signature(wider + WINDOW)}"
+    own, wider = signature(size), signature(2 * size)
+    while size > SMALLEST and len(own) < LENGTH // 2 and len(finer := signature(size // 2)) <= LONGEST:
+        size, own, wider = size // 2, finer, own
+    return f"{size}:{own}:{wider}"
 
 
 def _common_letters(a: str, b: str) -> int:

@@ -225,6 +225,16 @@ def test_fingerprints_survive_edits(spark, odd_docs, no_docs):
     assert piecewise_hash.compare_edited(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("line", ["Verieau ", "la ", "All rights reserved.\n", "x", "one two three four five six seven eight nine ten\n"])
+def test_fingerprints_of_repeated_lines(line):
+    draw = random.Random(10)
+    text = (line * 9000)[:9000]
+    edited = text[:6000] + "".join(draw.choices("abcdefgh ", k=3000))
+    one, two = piecewise_hash.fingerprint(text.encode()), piecewise_hash.fingerprint(edited.encode())
+    assert 0.4 < piecewise_hash.likeness(one, two) < 0.95
+    assert all(16 <= len(x.split(":")[1]) <= piecewise_hash.LONGEST for x in (one, two))
+
+
 def test_nearest_vectors_against_brute_force(spark):
     draw = np.random.default_rng(4)
     data = draw.normal(size=(700, 24)).astype(np.float32)

@@ -20,12 +20,16 @@ from privlytics.sources.tables import table_path
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects, with or without help of their source."""
+    if docs.isEmpty():
+        return docs
     model = site_quality.fit_quality(docs, spark.read.parquet(table_path(sf_dir, "labels")))
     return site_quality.rate_documents(docs, model, F.col("source"), into="_quality").where("_quality.keep").select(docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those in none of the languages of the labelled documents."""
+    if docs.isEmpty():
+        return docs
     models = language_id.fit_languages(docs)
     return language_id.identify_languages(docs, models, into="_language").where("NOT _language.rejected").select(docs.columns)
 

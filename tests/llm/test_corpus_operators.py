@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from privlytics.llm import (language_id, main_text, nearest_vectors, piece_codec, piecewise_hash, shingle_join, site_quality, source_mix,
                             token_files, toxicity)
 from privlytics.llm.components import connected_components
@@ -342,3 +343,9 @@ def test_added_tokens_are_encoded_as_in_the_library():
 def test_token_file_reader_refuses_other_files():
     with pytest.raises(ValueError):
         next(token_files.read_token_file(pa.BufferReader(b"x" * 40)))
+
+
+def test_pipeline_stages_take_empty_tables(spark, small):
+    docs = spark.read.parquet(f"{small}/documents.parquet").where("doc_id IS NULL")
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, small).count() == 0

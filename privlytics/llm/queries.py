@@ -7,12 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from privlytics.llm import language_id, main_text, nearest_vectors, piece_codec, piecewise_hash, shingle_join, site_quality, source_mix, token_files, toxicity
+from privlytics.llm import language_id, main_text, nearest_vectors, piece_codec, piecewise_hash, shingle_join, site_quality, source_mix, token_files, tokenizer_alignment, toxicity
 from privlytics.session import fresh_path
 from privlytics.sources.tables import table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -124,3 +125,14 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page and its length in characters."""
     pages = main_text.extract_main_text(_table(spark, data_dir, "pages"), main_text.fit_text_model())
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut every document, measured over their aligned tokens.
+
+    One row per document: ``doc_id``, ``n_a``, ``n_b``, ``n_groups``, ``n_links``,
+    ``n_best``, ``count_sum`` and ``groups_sha256``; see :func:`tokenizer_alignment.align_tokenizers`.
+    """
+    return tokenizer_alignment.align_tokenizers(
+        _table(spark, data_dir, "documents"), tokenizer_file(BYTE_TOKENIZER, tokenizer_dir), tokenizer_file(PIECE_MODEL, tokenizer_dir)
+    ).documents

@@ -21,7 +21,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +37,7 @@ from privlytics.session import fresh_path
 # How byte-level BPE files with the usual "ByteLevel" rule split a text before merging.
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WIDE_SPACE = re.compile(r"\s{2000}")  # the quick encoder fails on very long white space
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def _byte_signs() -> dict[str, int]:
@@ -63,12 +63,17 @@ class ByteLevelTokenizer:
         signs = _byte_signs()
         ranks = {bytes(signs[c] for c in token): i for token, i in rules["model"]["vocab"].items() if i not in special}
         self.quick = tiktoken.Encoding("byte_level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.library = Tokenizer.from_str(file.decode())
-        self.library.encode_special_tokens = True
+        self.file = file
         self.token_bytes = [b""] * (max(ranks.values()) + 1)
         for token, i in ranks.items():
             self.token_bytes[i] = token
 
+    @cached_property
+    def library(self) -> Tokenizer:
+        library = Tokenizer.from_str(self.file.decode())
+        library.encode_special_tokens = True
+        return library
+
     def ids(self, text: str) -> list[int]:
         if WIDE_SPACE.search(text):
             return self.library.encode(text, add_special_tokens=False).ids

@@ -31,7 +31,7 @@ from privlytics.operators.loads import rows_to_add
 from privlytics.operators.policy import apply_policy, load_policy
 from privlytics.plans import duckdb_sql as q
 from privlytics.plans.common import EXAMPLE_KEY, SUMMARY_COLUMNS, tables
-from privlytics.schemas import INPUT_TABLES, RAW_EVENTS, RAW_USERS
+from privlytics.schemas import AUDIT_LOG, INPUT_TABLES, RAW_EVENTS, RAW_USERS
 from privlytics.session import fresh_path
 from privlytics.sources import files
 from privlytics.sources.tables import append_table, read_stored, read_table, replace_table, write_table
@@ -331,9 +331,7 @@ def _governance_rows(spark: SparkSession, run_id: str, counts: dict[str, int], r
                                                ("anonymization", "anonymize", ("anonymized_users", "anonymized_events")))
         for table in written
     ]
-    audit_schema = ("event_type string, user_id string, table_name string, operation string, records_affected int, "
-                    "performed_by string, ip_address string, timestamp timestamp, details map<string,string>")
-    spark.createDataFrame(audit, audit_schema).write.mode("append").parquet(f"{root}/governance/privacy_audit_log")
+    spark.createDataFrame(audit, AUDIT_LOG).write.mode("append").parquet(f"{root}/governance/privacy_audit_log")
     steps = [
         ("user_profiles", "raw_users", "ingest"), ("click_events", "raw_events", "ingest"),
         ("raw_users", "anonymized_users", "anonymize"), ("raw_events", "anonymized_events", "anonymize"),

@@ -59,6 +59,11 @@ FIELD_POLICIES = _struct(
     ("description", S),
 )
 
+AUDIT_LOG = _struct(
+    ("event_type", S), ("user_id", S), ("table_name", S), ("operation", S), ("records_affected", I), ("performed_by", S),
+    ("ip_address", S), ("timestamp", TS), ("details", T.MapType(S, S)),
+)
+
 ANONYMIZED_USERS = _struct(
     ("user_token", S), ("email_hash", S), ("first_name_hash", S), ("last_name_hash", S), ("age_bucket", S),
     ("gender", S), ("region", S), ("state", S), ("zip_prefix", S), ("ip_subnet", S), ("phone_suffix", S),

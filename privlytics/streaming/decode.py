@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from privlytics.functions.parse import parse_iso_timestamp
 from privlytics.schemas import MESSAGE_JSON
@@ -19,15 +20,26 @@ EVENT_MEMBERS = ["event_id", "user_id", "event_type", "timestamp", "page_url", "
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the whole text parses as one JSON object, with nothing but white space after it."""
-    return F.json_object_keys(text).isNotNull() & text.rlike(r"\}[ \t\r\n]*\z")
+    """True when the whole text is one JSON object, with nothing but white space around it.
+
+    The parser stops at the end of the first value.  So the text is also read as the only
+    element of an array and as the only member of an object; what follows a first object
+    cannot close both.
+    """
+    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    in_object = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.json_object_keys(text).isNotNull() & in_array & in_object
+
+
+def parse_object(text: Column, schema: StructType) -> Column:
+    """The members of a JSON object by ``schema``; NULL for any other text."""
+    return F.when(is_json_object(text), F.from_json(text, schema, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Messages to (position, broker time, typed members, parsed event time, is_object)."""
     text = F.col("value").cast("string")
-    parsed = F.when(is_json_object(text), F.from_json(text, MESSAGE_JSON, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}))
-    m = messages.select("kafka_partition", "kafka_offset", "broker_time", parsed.alias("m"),
+    m = messages.select("kafka_partition", "kafka_offset", "broker_time", parse_object(text, MESSAGE_JSON).alias("m"),
                         is_json_object(text).alias("is_object"))
     cols = []
     for name in ["event_id", "user_id", "event_type", "timestamp", "page_url", "device_type", "browser",

@@ -140,8 +140,8 @@ def vault_tokenizer(spark: SparkSession, vault_path: str, sink: str, field: str
     def handle(batch: DataFrame, batch_id: int) -> None:
         events = object_events(batch).select("kafka_partition", "kafka_offset", "user_id").persist()
         try:
-            V.add_missing_tokens(spark, V.distinct_values(events, {"user_id": field}), vault_path, secret)
-            out = V.lookup_tokens(events, {"user_id": field}, V.read_vault(spark, vault_path), suffix="_token")
+            tokens, _ = V.resolve_tokens(spark, V.distinct_values(events, {"user_id": field}), vault_path, secret)
+            out = V.lookup_tokens(events, {"user_id": field}, tokens)
             out.select("kafka_partition", "kafka_offset", F.col("user_id_token").alias("user_token")).write.mode(
                 "overwrite").parquet(f"{sink}/batch_id={batch_id}")
         finally:

@@ -56,10 +56,18 @@ def test_text_after_an_object_makes_a_message_unreadable(spark):
     assert [r.event_id for r in rows] == [None, "a", "a"] and rows[2].price is None
 
 
+@pytest.mark.parametrize("value", ['{"event_id":"a"} xyz}', '{"event_id":"a"} {"event_id":"b"}', '{"event_id":"a"}] [{"event_id":"b"}',
+                                   '{"event_id":"a"}} {"event_id":"b"', '{"event_id":"a"},{"event_id":"b"}', '[{"event_id":"a"}]', '{"event_id":"a"}, "b": {}'])
+def test_only_whole_objects_are_decoded(spark, value):
+    df = spark.createDataFrame([(0, 0, None, value.encode())], "kafka_partition int, kafka_offset bigint, broker_time timestamp, value binary")
+    row = decoded_events(df).first()
+    assert row.event_id is None
+
+
 def test_a_dead_writers_lock_is_taken_over(spark):
     vault = fresh_path(spark, "vault-lock")
     V.init_vault(spark, vault)
-    lock, fs = V._hadoop_path(spark, f"{vault}/{V.LOCK_NAME}")
+    lock, fs = V.hadoop_path(spark, f"{vault}/{V.LOCK_NAME}")
     assert fs.createNewFile(lock)
     with pytest.raises(V.VaultBusy), V.writer_lock(spark, vault):
         pass

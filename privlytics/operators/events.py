@@ -393,10 +393,16 @@ def related_products(events: DataFrame) -> DataFrame:
     )
 
 
-def _visits(rows: DataFrame, keys: list[str], gap_seconds: int) -> DataFrame:
-    """Merge rows of equal ``keys`` whose start is at most the gap after the end of the one before."""
+def merge_visits(rows: DataFrame, gap_seconds: int = 300, within: tuple[str, ...] = ()) -> DataFrame:
+    """Merge visits of a user that overlap or follow each other within the gap.
+
+    ``rows`` are visits or parts of visits, in any order; the result is the same whatever
+    was merged before.  ``within`` names further columns that merged rows have in common.
+    """
+    keys = ["user_token", *within]
     order = Window.partitionBy(*keys).orderBy("session_start", "session_end")
-    pause = F.unix_micros("session_start") - F.unix_micros(F.lag("session_end").over(order))
+    until = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    pause = F.unix_micros("session_start") - F.unix_micros(until)
     marked = rows.withColumn("_opens", F.coalesce(pause > gap_seconds * 1_000_000, F.lit(True)).cast("int"))
     numbered = marked.withColumn("_visit", F.sum("_opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
     return numbered.groupBy(*keys, "_visit").agg(
@@ -404,8 +410,8 @@ def _visits(rows: DataFrame, keys: list[str], gap_seconds: int) -> DataFrame:
         *[F.sum(c).alias(c) for c in ("events", "page_views", "cart_additions", "purchases")]).drop("_visit")
 
 
-def visit_summary(feed: DataFrame, gap_seconds: int = 300) -> DataFrame:
-    """Length and funnel steps of every visit, from rows (``user_token``, ``event_type``, ``event_time``).
+def visits_of(feed: DataFrame, gap_seconds: int = 300) -> DataFrame:
+    """Every visit in rows of ``user_token``, ``event_type`` and ``event_time``, with its number of events and funnel steps.
 
     A visit goes on while each event comes at most ``gap_seconds`` after the one
     before.  Events are merged within each hour first, and the few visits left
@@ -417,8 +423,17 @@ def visit_summary(feed: DataFrame, gap_seconds: int = 300) -> DataFrame:
         F.col("event_time").alias("session_start"), F.col("event_time").alias("session_end"), F.lit(1).alias("events"),
         *[F.coalesce((F.col("event_type") == kind).cast("int"), F.lit(0)).alias(name) for kind, name in
           (("page_view", "page_views"), ("add_to_cart", "cart_additions"), ("purchase", "purchases"))])
-    visits = _visits(_visits(rows, ["user_token", "_hour"], gap_seconds), ["user_token"], gap_seconds)
+    return merge_visits(merge_visits(rows, gap_seconds, within=("_hour",)).drop("_hour"), gap_seconds)
+
+
+def visit_report(visits: DataFrame) -> DataFrame:
+    """Visits with their length and whether they led to a purchase."""
     return visits.select(
         "user_token", "session_start", "session_end",
         int_div(F.unix_micros("session_end") - F.unix_micros("session_start"), F.lit(1_000_000)).alias("length_seconds"),
         "events", "page_views", "cart_additions", "purchases", (F.col("purchases") > 0).alias("converted"))
+
+
+def visit_summary(feed: DataFrame, gap_seconds: int = 300) -> DataFrame:
+    """Length and funnel steps of every visit; see :func:`visits_of`."""
+    return visit_report(visits_of(feed, gap_seconds))

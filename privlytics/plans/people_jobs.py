@@ -170,7 +170,7 @@ def run_rotate_token_key(held: VersionedTables, old_key: str | bytes, new_key: s
     spark, base = held.spark, held.latest()
     secret, old = (k.encode() if isinstance(k, str) else k for k in (new_key, old_key))
     job = f"rotate-{hmac.new(secret, old, hashlib.sha256).hexdigest()[:16]}"
-    if job in base.jobs:
+    if job in base.steps:
         return held.read("anonymized_events", base)
     users, events = held.read("user_profiles", base), held.read("anonymized_events", base)
     ids = users.where("user_id != ''").select("user_id").distinct()
@@ -189,7 +189,7 @@ def run_rotate_token_key(held: VersionedTables, old_key: str | bytes, new_key: s
     report = spark.createDataFrame([(job, after.new_events, after.new_tokens, before.old_tokens - after.new_tokens)],
                                    "job string, events long, with_token long, left_without_token long")
     held.commit(base, replace={"anonymized_events": event_folder, "anonymized_users": user_folder},
-                append={"token_rotations": held.stage("token_rotations", label, report)}, read=["user_profiles"], job=job)
+                append={"token_rotations": held.stage("token_rotations", label, report)}, read=["user_profiles"], step=(job, 0))
     return new_events
 
 

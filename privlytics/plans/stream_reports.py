@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from privlytics.operators.events import visit_summary
+from privlytics.operators.events import visit_report
 from privlytics.plans import duckdb_sql as q
 from privlytics.plans.common import EXAMPLE_KEY, tables
 from privlytics.schemas import LONG_PARTITION_MESSAGES
 from privlytics.session import fresh_path, prepare_session
+from privlytics.sources.versions import VersionedTables
 from privlytics.streaming import jobs as S
 from privlytics.streaming.decode import decoded_events, object_events
 from privlytics.streaming.source import RecordedTopic, message_stream, recorded_table
@@ -167,17 +168,20 @@ FROM ({DECODED_SQL}) WHERE event_time IS NOT NULL AND product_id IS NOT NULL GRO
 
 
 def stream_session_summary(spark: SparkSession, data_dir: str, key: str | bytes = K, gap_seconds: int = 300,
-                           source: RecordedTopic | None = None, sink: str | None = None,
+                           source: RecordedTopic | None = None, root: str | None = None,
                            checkpoint: str | None = None) -> DataFrame:
     """Length and funnel steps of each user's visits from the session topic.
 
-    The stream appends pseudonymized events; visits are formed when the feed is
-    read, so a late message can still extend a visit or join two, and no state
-    grows with the number of visits.
+    The visits lie in a stored table at ``root``, into which each micro-batch merges those
+    of its own users, so a late message still extends a visit or joins two, and reading
+    them does not go through the events again.
     """
-    feed = stream_event_feed(spark, data_dir, key, source or recorded_table(data_dir, "session_messages", LONG_PARTITION_MESSAGES),
-                             sink, checkpoint)
-    return visit_summary(feed, gap_seconds)
+    root, checkpoint = _paths(spark, "visits", root, checkpoint)
+    source = source or recorded_table(data_dir, "session_messages", LONG_PARTITION_MESSAGES)
+    feed = S.event_feed(object_events(_source(spark, data_dir, source)), key)
+    held = VersionedTables(spark, root)
+    S.run_batches(feed, S.visit_merger(held, checkpoint, gap_seconds), checkpoint).awaitTermination()
+    return visit_report(S.current_visits(held.read(S.VISITS)))
 
 
 STREAM_SESSION_SUMMARY_SQL = f"""WITH e AS (SELECT {q.pseudonym('user_id', K)} AS user_token, event_time, event_type
@@ -191,3 +195,26 @@ SELECT user_token, min(event_time) AS session_start, max(event_time) AS session_
  count(*) FILTER (WHERE event_type = 'add_to_cart') AS cart_additions,
  count(*) FILTER (WHERE event_type = 'purchase') AS purchases, count(*) FILTER (WHERE event_type = 'purchase') > 0 AS converted
 FROM v GROUP BY user_token, visit"""
+
+
+
+def stream_window_snapshot_job(spark: SparkSession, data_dir: str, source: RecordedTopic | None = None, root: str | None = None,
+                               checkpoint: str | None = None) -> DataFrame:
+    """Traffic per minute, event type and device as one complete table that is replaced while the stream runs.
+
+    Every micro-batch stores all windows so far, late messages included, and readers of the
+    table at ``root`` switch to it at once.  ``late_events`` counts messages that reached
+    the broker more than ten seconds after their event time.
+    """
+    root, checkpoint = _paths(spark, "window_snapshots", root, checkpoint)
+    held = VersionedTables(spark, root)
+    rows = S.window_snapshot_rows(decoded_events(_source(spark, data_dir, source)))
+    S.run_batches(rows, S.snapshot_writer(held, "windows", S.snapshot_from_user_rows), checkpoint, mode="complete").awaitTermination()
+    return held.read("windows")
+
+
+STREAM_WINDOW_SNAPSHOT_JOB_SQL = f"""SELECT date_trunc('minute', event_time) AS window_start,
+ date_trunc('minute', event_time) + INTERVAL 1 MINUTE AS window_end, event_type, device_type,
+ count(*) AS event_count, count(DISTINCT user_id) AS unique_users,
+ count(*) FILTER (WHERE epoch_us(broker_time) - epoch_us(event_time) > 10000000) AS late_events
+FROM ({DECODED_SQL}) WHERE event_time IS NOT NULL GROUP BY ALL"""

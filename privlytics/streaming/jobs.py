@@ -10,9 +10,10 @@ neither loses nor repeats rows.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +21,8 @@ from privlytics.functions.crypto import new_minting_secret, pseudonym
 from privlytics.functions.parse import utc_date
 from privlytics.functions.text import mask_ip
 from privlytics.operators import vault as V
+from privlytics.operators.events import merge_visits, visits_of
+from privlytics.sources.versions import VersionedTables
 from privlytics.streaming.decode import object_events
 
 WINDOW = "1 minute"
@@ -166,3 +169,72 @@ def window_product_counts(decoded: DataFrame, size: str = WINDOW) -> DataFrame:
     )
     return grouped.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                           "product_id", "views", "cart_additions", "purchases")
+
+
+def window_snapshot_rows(decoded: DataFrame, late_after: str = "10 seconds", size: str = WINDOW) -> DataFrame:
+    """:func:`window_user_counts` with ``late``, the events that reached the broker more than ``late_after`` after their time."""
+    grouped = decoded.filter(F.col("event_time").isNotNull()).groupBy(
+        F.window("event_time", size), "event_type", "device_type", "user_id"
+    ).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("broker_time") > F.col("event_time") + F.expr(f"INTERVAL {late_after}")).alias("late"))
+    return grouped.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                          "event_type", "device_type", "user_id", "n", "late")
+
+
+def snapshot_from_user_rows(rows: DataFrame) -> DataFrame:
+    """Events, distinct non-NULL users and late events of every window, type and device."""
+    return rows.groupBy("window_start", "window_end", "event_type", "device_type").agg(
+        F.sum("n").cast("bigint").alias("event_count"), F.count("user_id").cast("bigint").alias("unique_users"),
+        F.sum("late").cast("bigint").alias("late_events"))
+
+
+def snapshot_writer(held: VersionedTables, name: str, report: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """Complete-mode sink: each micro-batch replaces table ``name`` by ``report`` of all rows so far.
+
+    Readers see the snapshot before or the one after.  A replayed batch gives the same
+    snapshot again.  Older snapshots of this run are deleted, except the last two.
+    """
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        folder = held.stage(name, f"batch-{batch_id}-{uuid.uuid4().hex}", report(rows))
+        held.commit(held.latest(), replace={name: folder})
+        held.drop_replaced(name)
+    return handle
+
+
+VISITS = "visits"
+
+
+def current_visits(rows: DataFrame) -> DataFrame:
+    """The visits that count in a stored visit table: of each user, those of the newest step."""
+    newest = F.max("step").over(Window.partitionBy("user_token"))
+    return rows.withColumn("_newest", newest).where("step = _newest").drop("step", "_newest")
+
+
+def visit_merger(held: VersionedTables, stream: str, gap_seconds: int = 300, most_parts: int = 20) -> Callable[[DataFrame, int], None]:
+    """Per micro-batch of a feed: merge its visits with the stored ones of the same users.
+
+    Only these users' visits are written again, under the number of the batch's step, which
+    tells readers to skip their older ones.  A late event so extends a visit or joins two.
+    A batch that is replayed after a stop is skipped if it was stored.  After
+    ``most_parts`` batches the table is written as a whole.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        base = held.latest()
+        if base.steps.get(stream, -1) >= batch_id:
+            return
+        new = visits_of(batch, gap_seconds).persist()
+        try:
+            step = F.lit(base.number + 1).alias("step")
+            parts = base.tables.get(VISITS, ())
+            if not parts:
+                folder = held.stage(VISITS, uuid.uuid4().hex, new.select("*", step))
+            else:
+                stored, users = current_visits(held.read(VISITS, base)), new.select("user_token").distinct()
+                merged = merge_visits(stored.join(users, "user_token", "left_semi").unionByName(new), gap_seconds)
+                if len(parts) >= most_parts:
+                    merged = merged.unionByName(stored.join(users, "user_token", "left_anti"))
+                folder = held.stage(VISITS, uuid.uuid4().hex, merged.select("*", step))
+            whole = not parts or len(parts) >= most_parts
+            held.commit(base, **{"replace" if whole else "append": {VISITS: folder}}, read=[VISITS], step=(stream, batch_id))
+        finally:
+            new.unpersist()
+    return handle

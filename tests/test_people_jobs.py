@@ -216,9 +216,9 @@ def test_versions_switch_tables_together(spark):
         held.commit(base, replace={"a": held.stage("a", "3", two)})
     with pytest.raises(Overtaken):
         held.commit(base, append={"b": held.stage("b", "3", two)}, read=["a"])
-    held.commit(base, replace={"b": held.stage("b", "2", two)}, job="once")
+    held.commit(base, replace={"b": held.stage("b", "2", two)}, step=("once", 3))
     with pytest.raises(Overtaken):
-        held.commit(held.latest(), job="once")
+        held.commit(held.latest(), step=("once", 3))
     assert sorted(r.x for r in held.read("a").collect()) == [1, 2] and [r.x for r in held.read("b").collect()] == [2]
     assert [r.x for r in held.read("b", base).collect()] == [1]
     assert len(held.unused_folders()) == 3

@@ -13,7 +13,8 @@ from pyspark.sql.window import Window
 from privlytics.operators import vault as V
 from privlytics.plans import stream_reports as SR
 from privlytics.plans.common import EXAMPLE_KEY
-from privlytics.schemas import BROKER_MESSAGES
+from privlytics.operators.events import visit_summary
+from privlytics.schemas import BROKER_MESSAGES, LONG_PARTITION_MESSAGES
 from privlytics.session import fresh_path
 from privlytics.streaming import jobs as S
 from privlytics.streaming.decode import decoded_events, object_events
@@ -190,3 +191,64 @@ def test_stream_vault_tokens_survive_restart(spark, odd):
     entries = V.read_vault(spark, vault).filter("field = 'user_id'").collect()
     assert len({e.original_value for e in entries}) == len(entries) == len({e.token for e in entries})
     assert set(by_value) <= {e.original_value for e in entries}
+
+
+def session_topic(spark, folder, parts):
+    """The session topic in ``parts`` files: every message goes to a random one, so most visits are cut up and messages come late."""
+    out = fresh_path(spark, "session-parts")
+    msgs = spark.read.parquet(f"{folder}/session_messages.parquet").withColumn("_part", F.pmod(F.xxhash64("kafka_partition", "kafka_offset"), F.lit(parts)))
+    for i in range(parts):
+        msgs.filter(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(f"{out}/part{i}")
+    return out
+
+
+def test_visits_merge_across_batches_stops_and_replays(spark, odd, monkeypatch):
+    parts, live = session_topic(spark, odd, 5), fresh_path(spark, "session-topic")
+    root, checkpoint = fresh_path(spark, "visits"), fresh_path(spark, "visits-checkpoint")
+    source = RecordedTopic(folder=live, max_files_per_trigger=1, schema=LONG_PARTITION_MESSAGES)
+    merger = S.visit_merger
+    monkeypatch.setattr(S, "visit_merger", lambda *a: merger(*a, most_parts=3))
+    stage(spark, parts, live, ["part0", "part1", "part2"])
+    SR.stream_session_summary(spark, odd, source=source, root=root, checkpoint=checkpoint)
+
+    def stopping_merger(held, stream, gap):
+        """Stops after the batch was stored and before the stream notes it, so the batch is replayed."""
+        def handle(batch, batch_id):
+            merger(held, stream, gap)(batch, batch_id)
+            raise RuntimeError("stopped")
+        return handle
+
+    stage(spark, parts, live, ["part3", "part4"])
+    with monkeypatch.context() as m:
+        m.setattr(S, "visit_merger", stopping_merger)
+        with pytest.raises(Exception, match="stopped"):
+            SR.stream_session_summary(spark, odd, source=source, root=root, checkpoint=checkpoint)
+    out = SR.stream_session_summary(spark, odd, source=source, root=root, checkpoint=checkpoint)
+    batch = visit_summary(S.event_feed(object_events(spark.read.parquet(f"{odd}/session_messages.parquet")), EXAMPLE_KEY))
+    assert out.count() > 100 and multiset(out, batch.columns) == multiset(batch)
+
+
+def test_snapshots_are_complete_and_replaced_whole(spark, odd):
+    parts, live = split_topic(spark, odd, 4), fresh_path(spark, "snapshot-topic")
+    root, checkpoint = fresh_path(spark, "snapshots"), fresh_path(spark, "snapshots-checkpoint")
+    source = RecordedTopic(folder=live, max_files_per_trigger=1)
+
+    def counts(folders):
+        rows = [r for p in folders for r in decoded_events(spark.read.parquet(f"{parts}/{p}")).collect() if r.event_time is not None]
+        found = {}
+        for r in rows:
+            n = found.setdefault((r.event_time.replace(second=0, microsecond=0), r.event_type, r.device_type), [0, set(), 0])
+            n[0] += 1
+            n[1] |= {r.user_id} - {None}
+            n[2] += r.broker_time - r.event_time > dt.timedelta(seconds=10)
+        return Counter((*k, n, len(users), late) for k, (n, users, late) in found.items())
+
+    columns = ["window_start", "event_type", "device_type", "event_count", "unique_users", "late_events"]
+    stage(spark, parts, live, ["part01", "part02"])
+    first = SR.stream_window_snapshot_job(spark, odd, source=source, root=root, checkpoint=checkpoint)
+    opened = multiset(first, columns)
+    assert opened == counts(["part01", "part02"])
+    stage(spark, parts, live, ["part03", "part04"])
+    second = SR.stream_window_snapshot_job(spark, odd, source=source, root=root, checkpoint=checkpoint)
+    assert multiset(second, columns) == counts(["part01", "part02", "part03", "part04"])
+    assert multiset(first, columns) == opened  # a reader keeps the snapshot it has opened

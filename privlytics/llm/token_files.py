@@ -21,15 +21,18 @@ import os
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from privlytics.llm.batches import slices
+from privlytics.llm.byte_signs import byte_signs
 from privlytics.llm.id_ranges import range_function, usual_ranges
 
 MAGIC = b"TOKENS01"
@@ -122,6 +125,45 @@ def read_token_file(file: pa.NativeFile) -> Iterator[tuple[int, np.ndarray]]:
         yield doc_id, np.concatenate(parts)
 
 
+class WordMerger:
+    """The merges of a BPE model with word ends, applied to lower-case words of letters by a quicker library.
+
+    That library merges bytes.  A NUL stands for the end of a word; it joins the last
+    byte before all other merges, which gives the symbols that the model starts from.
+    """
+
+    def __init__(self, model: dict):
+        vocab, suffix = model["vocab"], model["end_of_word_suffix"]
+        signs = byte_signs()
+        ranks = {bytes([b]): b for b in range(256)}
+        ids = [vocab.get(sign, 0) for sign, _ in sorted(signs.items(), key=lambda x: x[1])]
+
+        def add(token: str) -> None:
+            ends = token.endswith(suffix)
+            data = bytes(signs[c] for c in token.removesuffix(suffix)) + b"\0" * ends
+            if data not in ranks:
+                ranks[data] = len(ids)
+                ids.append(vocab[token])
+
+        for sign in signs:
+            add(sign + suffix)
+        for merge in model["merges"]:
+            add("".join(merge.split(" ") if isinstance(merge, str) else merge))
+        self.ids_of = np.array(ids, "<u4")
+        self.closing = np.zeros(len(ids), bool)
+        self.closing[[rank for data, rank in ranks.items() if len(data) > 1 and data.endswith(b"\0")]] = True
+        self.library = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+
+    def ids(self, words: list[str]) -> list[bytes]:
+        """Ids of each word as little-endian uint32."""
+        if not words:
+            return []
+        merged = np.array(self.library.encode_ordinary("\0".join(words) + "\0"), np.int64)
+        ends = (4 * (np.flatnonzero(self.closing[merged]) + 1)).tolist()
+        data = self.ids_of[merged].tobytes()
+        return [data[i:j] for i, j in zip([0, *ends], ends)]
+
+
 class WordEncoder:
     """Encodes texts word by word with a tokenizer that never joins across white space.
 
@@ -133,23 +175,15 @@ class WordEncoder:
     def __init__(self, definition: bytes):
         self.library = Tokenizer.from_str(definition.decode())
         self.known: dict[str, bytes] = {}
-        suffix = json.loads(definition)["model"].get("end_of_word_suffix") or "\0"
-        self.closing = np.zeros(self.library.get_vocab_size(), bool)
-        self.closing[[i for token, i in self.library.get_vocab().items() if token.endswith(suffix)]] = True
+        self.letters = WordMerger(json.loads(definition)["model"])
 
     def _encode(self, words: list[str]) -> None:
-        """Look up words in the library.  Words of letters go in many at a time and are told apart by the word ends."""
-        lists = [w for w in words if not w.isalpha()]
-        letters = [w for w in words if w.isalpha()]
-        for some in (letters[i:i + 200] for i in range(0, len(letters), 200)):
-            ids = np.array(self.library.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
-            ends = np.flatnonzero(self.closing[ids]) + 1
-            if len(ends) == len(some):
-                data = ids.tobytes()
-                self.known.update((w, data[4 * i:4 * j]) for w, i, j in zip(some, [0, *ends.tolist()], ends.tolist()))
-            else:
-                lists += some
-        for word, found in zip(lists, self.library.encode_batch_fast(lists, add_special_tokens=False)):
+        """Add words to the store: those of letters through the merger, the others through the library."""
+        letters, others = [], []
+        for word in words:  # the library composes letters and marks first
+            (letters if word.isalpha() and (word.isascii() or is_normalized("NFC", word)) else others).append(word)
+        self.known.update(zip(letters, self.letters.ids(letters)))
+        for word, found in zip(others, self.library.encode_batch_fast(others, add_special_tokens=False)):
             self.known[word] = np.array(found.ids, "<u4").tobytes()
 
     def ids(self, text: str) -> bytes:

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from privlytics.llm.batches import list_array, slices
+from privlytics.llm.byte_signs import byte_signs
 from privlytics.session import fresh_path
 
 # How byte-level BPE files with the usual "ByteLevel" rule split a text before merging.
@@ -40,13 +41,6 @@ WIDE_SPACE = re.compile(r"\s{2000}")  # the quick encoder fails on very long whi
 SLICE_BYTES = 4 << 20
 
 
-def _byte_signs() -> dict[str, int]:
-    """The sign that stands for each byte in the vocabulary of a byte-level tokenizer."""
-    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [b for b in range(256) if b not in shown]
-    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-
-
 class ByteLevelTokenizer:
     """A byte-level BPE tokenizer file, with special tokens' strings taken as plain text.
 
@@ -60,7 +54,7 @@ class ByteLevelTokenizer:
         if rules["normalizer"] or split.get("type") != "ByteLevel" or split.get("add_prefix_space") or not split.get("use_regex", True):
             raise ValueError("only byte-level tokenizers with the usual split and no normalizer are supported")
         special = {t["id"] for t in rules["added_tokens"]}
-        signs = _byte_signs()
+        signs = byte_signs()
         ranks = {bytes(signs[c] for c in token): i for token, i in rules["model"]["vocab"].items() if i not in special}
         self.quick = tiktoken.Encoding("byte_level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.file = file

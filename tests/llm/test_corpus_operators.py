@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -349,3 +350,27 @@ def test_pipeline_stages_take_empty_tables(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet").where("doc_id IS NULL")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, small).count() == 0
+
+
+@pytest.mark.parametrize("tag", ["<p data-x=it's>", "<p title=\"5\" tall\">", "<p title='a > b' class=text>", "<p data-x = \"it's\">"])
+def test_quotes_inside_tags(text_model, tag):
+    body = " ".join(f"Sentence {i} of the article tells a little more." for i in range(12))
+    page = f"<html><body><nav><a href=/>Home</a></nav><article><h1>Title</h1>{tag}{body}</p><p>{body}</p></article></body></html>"
+    assert text_model.extract([page]) == [f"Title {body} {body}"]
+
+
+def test_a_long_page_of_open_tags_takes_seconds(text_model):
+    start = time.monotonic()
+    text_model.extract(["<a " * 330_000 + "'"])
+    text_model.extract(["<a x=\"" * 160_000])
+    assert time.monotonic() - start < 20
+
+
+def test_words_of_letters_are_encoded_as_in_the_library():
+    definition = tokenizer_file("word_bpe_49k.json")
+    library, encoder = Tokenizer.from_str(definition.decode()), token_files.WordEncoder(definition)
+    rng = random.Random(4)
+    letters = [c for c in map(chr, range(0x61, 0x3100)) if c.isalpha() and c.lower() == c]
+    words = ["".join(rng.choices(letters if i % 2 else "abcdeilnorstuéñ", k=rng.randint(1, 12))) for i in range(20_000)] + ["a" * 3000, "ʹ", "ᄀ가"]
+    for word, found in zip(words, library.encode_batch_fast(words, add_special_tokens=False)):
+        assert encoder.ids(word) == np.array(found.ids, "<u4").tobytes()

@@ -109,6 +109,8 @@ class FoldModels:
     usual: np.ndarray  # by language: bits per letter, less the allowance for length, that few of its texts exceed
 
     def bits(self, text: str | None) -> tuple[np.ndarray, int]:
+        if not self.folds:
+            return np.empty(0), sum(c.isalpha() for c in text or "")
         return self.folds[fold_of(text)].bits(text)
 
 
@@ -124,7 +126,8 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     Rows without text or language are left out.  The usual bits of a language are
     those that ``share`` of its texts stay within, so a few miscoded or mislabelled
     texts do not raise them.  A language with texts in one fold only is trained
-    from them for all folds and has no such bound.
+    from them for all folds and has no such bound.  Without any labelled text there
+    are no languages, and texts are not rejected for theirs.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
 
@@ -145,7 +148,7 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
         by_fold[fold][lang, gram] = n
         places[lang].add(fold)
     if not places:
-        raise ValueError("no labelled text to learn languages from")
+        return FoldModels([], np.empty(0))
     total = sum(by_fold, Counter())
     folds = [fit_counts([(lang, gram, left) for (lang, gram), n in total.items()
                          if (left := n - own[lang, gram] * (len(places[lang]) > 1))]) for own in by_fold]
@@ -188,7 +191,7 @@ PREDICTION_ARROW = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("
 
 def predictor(models: FoldModels, margin: float = 1.25):
     """A column function from a text to its :data:`PREDICTION`."""
-    languages = models.folds[0].languages
+    languages = models.folds[0].languages if models.folds else []
 
     @F.arrow_udf(PREDICTION)
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -196,8 +199,8 @@ def predictor(models: FoldModels, margin: float = 1.25):
             rows = []
             for text in texts:
                 bits, n = models.bits(text.as_py())
-                if not n:
-                    rows.append({"lang": UNKNOWN, "score": 0.0, "bits": None, "letters": 0, "rejected": True})
+                if not n or not languages:
+                    rows.append({"lang": UNKNOWN, "score": 0.0, "bits": None, "letters": n, "rejected": not n})
                     continue
                 best = int(bits.argmin())
                 odds = np.exp2((bits[best] - bits) * min(n, 100))

@@ -64,7 +64,8 @@ def _expand(x: np.ndarray) -> np.ndarray:
 def fit_quality(docs: DataFrame, labels: DataFrame, most_texts: int = 20_000) -> np.ndarray:
     """Coefficients of the text classifier from ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
-    At most about ``most_texts`` labelled documents are used.
+    At most about ``most_texts`` labelled documents are used.  Without labels of both
+    kinds nothing can be told apart, and every text with words gets the best rating.
     """
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +76,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most_texts: int = 20_000) ->
 
     known = labelled_texts(docs, labels, "quality", most_texts).mapInArrow(features, "x array<double>, label int").toPandas()
     if known["label"].nunique() < 2:
-        raise ValueError("quality labels of both kinds are needed")
+        return np.append(30.0, np.zeros(_expand(text_features(pa.array([""]))).shape[1]))
     return logistic_fit(_expand(np.stack(known["x"])), known["label"].to_numpy())
 
 
@@ -144,9 +145,10 @@ def rate_documents(docs: DataFrame, model: np.ndarray, site: F.Column, text_col:
     keys = [F.substring_index(address, "/", 1).alias("host"), address.alias("path")]
     sites, mean = site_ratings(docs.select(*keys, rate(F.col(text_col)).alias("rating")))
     sites = sites.select(F.struct(F.col("path").alias("p")).alias("_site"), "site_rating")
-    rated = docs.withColumn("_site", F.struct(address.alias("p"))).withColumn("_text", rate(F.col(text_col)))
-    together = 1 / (1 + F.exp(-(_logit(F.col("_text")) + _logit(F.col("site_rating")) - _logit(F.lit(mean)))))
-    rating = F.when(F.col("_text") > 0, together).otherwise(0.0)
-    return rated.join(sites, rated["_site"] == sites["_site"]).select(
-        *(docs[c] for c in docs.columns if c != into),
-        F.struct(F.col("_text").alias("text"), F.col("site_rating").alias("site"), rating.alias("rating"), (rating >= least).alias("keep")).alias(into))
+    # The documents travel as one column, so none of theirs can clash with those added here.
+    rated = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), F.struct(address.alias("p")).alias("at"), rate(F.col(text_col)).alias("own"))
+    together = 1 / (1 + F.exp(-(_logit(F.col("own")) + _logit(F.col("site_rating")) - _logit(F.lit(mean)))))
+    rating = F.when(F.col("own") > 0, together).otherwise(0.0)
+    return rated.join(sites, rated["at"] == sites["_site"]).select(
+        *(F.col("doc")[c].alias(c) for c in docs.columns if c != into),
+        F.struct(F.col("own").alias("text"), F.col("site_rating").alias("site"), rating.alias("rating"), (rating >= least).alias("keep")).alias(into))

@@ -89,8 +89,8 @@ def test_languages_are_told_apart(spark, no_docs):
     foreign = spark.createDataFrame([("ждщ фывап ролдж эюя " * 20,)], "text string")
     assert language_id.identify_languages(foreign, models).first().language.rejected
     assert language_id.identify_languages(no_docs, models).count() == 0
-    with pytest.raises(ValueError):
-        language_id.fit_languages(no_docs)
+    blind = language_id.identify_languages(foreign.union(spark.createDataFrame([("",)], "text string")), language_id.fit_languages(no_docs)).collect()
+    assert [(r.language.lang, r.language.rejected) for r in blind] == [(language_id.UNKNOWN, False), (language_id.UNKNOWN, True)]
 
 
 def made_up_text(draw, syllables, words=40):
@@ -374,3 +374,29 @@ def test_words_of_letters_are_encoded_as_in_the_library():
     words = ["".join(rng.choices(letters if i % 2 else "abcdeilnorstuéñ", k=rng.randint(1, 12))) for i in range(20_000)] + ["a" * 3000, "ʹ", "ᄀ가"]
     for word, found in zip(words, library.encode_batch_fast(words, add_special_tokens=False)):
         assert encoder.ids(word) == np.array(found.ids, "<u4").tobytes()
+
+
+CLASHING = ["quality", "language", "site_rating", "_site", "_text", "copies", "_copies", "own", "doc", "col", "taken", "component_id"]
+
+
+def test_pipeline_stages_keep_clean_documents_once(spark, tmp_path):
+    # Made-up documents: three of them three times each, near copies, and one without letters; some rows have no source or language.
+    draw = random.Random(8)
+    words = [f"{a}{b}{c}" for a in "bdklmnrst" for b in ("a", "e", "io") for c in ("n", "ra", "s")]
+    texts = [" ".join(draw.choices(words, k=80)) + "." for _ in range(12)]
+    texts += [texts[0] + " end", texts[1]]
+    rows = [(i, t, "xx" if i % 2 else None, f"s{i % 3}" if i % 4 else None, *range(len(CLASHING))) for i, t in enumerate(texts)]
+    schema = "doc_id long, text string, lang string, source string, " + ", ".join(f"`{c}` int" for c in CLASHING)
+    docs = spark.createDataFrame(rows + rows[3:6] * 2, schema)
+    spark.createDataFrame([(0, None)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    stages = dict(corpus_pipeline.STAGES)
+    kept = {name: stages[name](spark, docs, str(tmp_path)) for name in ("quality", "language", "near duplicates", "source mix")}
+    assert all(k.columns == docs.columns for k in kept.values())
+    whole = sorted(map(tuple, docs.collect()))
+    assert sorted(map(tuple, kept["quality"].collect())) == whole and sorted(map(tuple, kept["language"].collect())) == whole
+    assert sorted(map(tuple, kept["near duplicates"].collect())) == rows[:12]
+    mixed = [tuple(r) for r in kept["source mix"].collect()]
+    assert set(mixed) <= set(rows) and max(mixed.count(r) for r in mixed) <= 2
+    size = sum(len(r[1].split()) for r in rows)
+    assert abs(sum(len(r[1].split()) for r in mixed) - 1.5 * size) < 0.1 * size
+    assert stages["token ids"](spark, docs, str(tmp_path)).count() == len(whole)

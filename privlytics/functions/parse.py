@@ -31,6 +31,17 @@ def parse_iso_timestamp(col: Column) -> Column:
     return F.when(text.rlike(ISO_TIMESTAMP), F.try_to_timestamp(utc_text)).otherwise(F.lit(None).cast("timestamp"))
 
 
+def not_before(col: Column, cutoff: dt.datetime) -> Column:
+    """Whether exported ISO text is a time at or after ``cutoff``.
+
+    The text's own date can lie up to a day before the UTC date, so text below the day
+    before is too old whatever its offset.  That plain comparison reaches the Parquet
+    scan, whose statistics skip old files; the exact one follows.
+    """
+    utc = cutoff.astimezone(dt.timezone.utc) if cutoff.tzinfo else cutoff
+    return (col >= (utc.date() - dt.timedelta(days=1)).isoformat()) & (parse_iso_timestamp(col) >= timestamp_literal(cutoff))
+
+
 def to_int(col: Column) -> Column:
     """A whole number as int; NULL outside the int range."""
     return col.try_cast("int")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from privlytics.functions.crypto import pseudonym
 from privlytics.functions.numeric import cents, int_div, mean_to_cents, rounded_ratio
-from privlytics.functions.parse import parse_iso_timestamp, timestamp_literal, utc_date
+from privlytics.functions.parse import not_before, parse_iso_timestamp, timestamp_literal, utc_date
 from privlytics.operators.discovery import redact_free_text
 
 METRIC_KEYS = ["event_date", "event_type", "region", "device_type"]
@@ -253,8 +253,7 @@ def apply_retention(events: DataFrame, as_of: dt.datetime, days: int, time_col:
 
     Rows with a NULL or unparseable time are dropped with the old ones.
     """
-    cutoff = timestamp_literal(as_of - dt.timedelta(days=days))
-    return events.filter(parse_iso_timestamp(F.col(time_col)) >= cutoff)
+    return events.filter(not_before(F.col(time_col), as_of - dt.timedelta(days=days)))
 
 
 def retention_counts(events: DataFrame, as_of: dt.datetime, days: int, time_col: str = "timestamp") -> DataFrame:

@@ -9,6 +9,7 @@ shuffle carries at most one row per group and task.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql.window import Window
 
 from privlytics.functions.numeric import cents, int_div, mean_to_cents
 from privlytics.functions.parse import timestamp_literal
+from privlytics.session import fresh_path
 
 COHORT_KEYS = ["cohort_month", "region", "age_bucket", "gender", "subscription_tier"]
 ACTIVE = "active"
@@ -106,10 +108,17 @@ def top_cohorts(cohorts: DataFrame, n: int = 10) -> DataFrame:
 
 
 def users_by(users: DataFrame, column: str) -> DataFrame:
-    """Number of rows per value of ``column``; NULL is a group."""
+    """Number of rows per value of ``column``; NULL is a group.  ``users`` are rows or their :func:`user_counts`."""
+    if "count" in users.columns:
+        return users.groupBy(column).agg(F.sum("count").alias("count"))
     return users.groupBy(column).count()
 
 
+def user_counts(users: DataFrame) -> DataFrame:
+    """Number of rows per region, age bucket and tier, from which :func:`users_by` of each follows."""
+    return users.groupBy("region", "age_bucket", "subscription_tier").count()
+
+
 def subscription_metrics(users: DataFrame) -> DataFrame:
     """Active users per tier and region: count, true per-row means and revenue."""
     return (
@@ -187,17 +196,16 @@ def numeric_summary_approx(df: DataFrame, cols: list[str], accuracy: int = 10_00
     return _with_all_columns(stats, cols)
 
 
-def exact_quantiles(long: DataFrame, probs: list[tuple[str, float]], edges: DataFrame) -> DataFrame:
+def exact_quantiles(counts: DataFrame, probs: list[tuple[str, float]], edges: DataFrame) -> DataFrame:
     """Exact lower quantiles per ``column_name`` without gathering a column in one task.
 
+    ``counts`` holds each distinct value of a column once, with its number of rows ``n``.
     For each p the result is the smallest value v with at least p * count
-    values <= v.  ``edges`` holds, per column, ascending approximate quantiles
-    that split the values into ranges.  Values are counted per distinct value
-    and range; only the per-range totals (one row per range) are combined
+    values <= v.  ``edges`` holds, per column, ascending values that split the distinct
+    ones into ranges.  Only the per-range totals (one row per range) are combined
     globally, and the ranked scan runs inside each range in parallel.
     Returns (column_name, name, value).
     """
-    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     ranged = counts.join(F.broadcast(edges), "column_name").withColumn(
         "bucket", F.size(F.filter("edges", lambda e: e < F.col("value")))
     ).drop("edges")
@@ -229,23 +237,28 @@ def exact_quantiles(long: DataFrame, probs: list[tuple[str, float]], edges: Data
 def numeric_summary(df: DataFrame, cols: list[str], ranges: int = 256) -> DataFrame:
     """Exact count, mean, sample deviation, extremes and lower quartiles per column.
 
-    One aggregation gives the moments, the extremes and ``ranges - 1``
-    approximate range boundaries per column; the exact quartiles are then
-    ranked range by range (see :func:`exact_quantiles`).
+    The input is read once, to store how often each value of each column occurs.  The
+    moments, ``ranges - 1`` boundaries between the distinct values, and the exact
+    quartiles, ranked range by range (see :func:`exact_quantiles`), follow from that table.
     """
-    long = _long_values(df, cols)
+    folder = fresh_path(df.sparkSession, "value-counts")
+    _long_values(df, cols).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")).write.parquet(folder)
+    counts = df.sparkSession.read.parquet(folder)
     cuts = [i / ranges for i in range(1, ranges)]
-    moments = long.groupBy("column_name").agg(
-        F.count("value").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("stddev"),
+    moments = counts.groupBy("column_name").agg(
+        F.sum("n").alias("count"),
+        (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("mean"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
         F.percentile_approx("value", cuts, 1000).alias("edges"),
     )
-    quantiles = exact_quantiles(long, list(QUANTILES), moments.select("column_name", "edges"))
+    # One row per column on the broadcast sides.
+    squares = F.sum(F.pow(F.col("value") - F.col("mean"), 2) * F.col("n"))
+    spread = counts.join(F.broadcast(moments.select("column_name", "mean", "count")), "column_name").groupBy("column_name").agg(
+        F.when(F.first("count") > 1, F.sqrt(squares / F.greatest(F.first("count") - 1, F.lit(1)))).alias("stddev"))
+    quantiles = exact_quantiles(counts, list(QUANTILES), moments.select("column_name", "edges"))
     wide = quantiles.groupBy("column_name").pivot("name", [n for n, _ in QUANTILES]).agg(F.first("value"))
-    stats = moments.drop("edges").join(wide, "column_name", "left")
+    stats = moments.drop("edges").join(spread, "column_name", "left").join(wide, "column_name", "left")
     return _with_all_columns(stats, cols)
 
 
@@ -270,3 +283,48 @@ def cohort_retention(users: DataFrame, activity: DataFrame) -> DataFrame:
         F.col("active_users").cast("bigint").alias("active_users"),
         (F.col("active_users") / F.col("cohort_users")).alias("retention_rate"),
     )
+
+
+def pool_small_cohorts(users: DataFrame, k: int = 5) -> tuple[DataFrame, int]:
+    """Signup cohorts of at least ``k`` people each, and the number of rows withheld.
+
+    Cohorts with fewer people are pooled and grouped again without the last key, and so
+    on down to one group of all that is left; if that is too small, its rows are withheld.
+    ``columns_kept`` tells how many keys a cohort has; the others are NULL.  A mean over
+    fewer than ``k`` people with a value is NULL.
+
+    Rows are summed per person first.  Each step then only reads what the one before left
+    over, so an extreme cohort costs no more than others.
+    """
+    spark, folder = users.sparkSession, fresh_path(users.sparkSession, "safe-cohorts")
+    ltv, purchases = F.col("lifetime_value"), F.col("total_purchases")
+    sums = ["rows", "active", "ltv_cents", "ltv_n", "purchase_cents", "purchase_n"]
+    left = users.withColumn("cohort_month", F.trunc(F.to_date("created_at"), "month")).groupBy(*COHORT_KEYS, "user_token").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("account_status") == ACTIVE).alias("active"),
+        F.sum(cents(ltv)).alias("ltv_cents"), F.count(ltv).alias("ltv_n"),
+        F.sum(purchases.cast("bigint") * 100).alias("purchase_cents"), F.count(purchases).alias("purchase_n"))
+    types = {f.name: f.dataType for f in left.schema.fields}
+    released = []
+    for kept in range(len(COHORT_KEYS), -1, -1):
+        left.write.parquet(f"{folder}/left-{kept}")
+        left = spark.read.parquet(f"{folder}/left-{kept}")
+        keys = COHORT_KEYS[:kept]
+        people = left.groupBy(*keys, "user_token").agg(*[F.sum(c).alias(c) for c in sums])
+        with_token = F.col("user_token").isNotNull()
+        groups = people.groupBy(*keys).agg(
+            F.count("user_token").alias("people"), F.count_if(with_token & (F.col("ltv_n") > 0)).alias("ltv_people"),
+            F.count_if(with_token & (F.col("purchase_n") > 0)).alias("purchase_people"), *[F.sum(c).alias(c) for c in sums])
+        groups.write.parquet(f"{folder}/groups-{kept}")
+        groups = spark.read.parquet(f"{folder}/groups-{kept}")
+
+        def mean(name: str) -> F.Column:
+            return F.when(F.col(f"{name}_people") >= k, mean_to_cents(F.col(f"{name}_cents"), F.col(f"{name}_n")))
+
+        released.append(groups.where(F.col("people") >= k).select(
+            F.lit(kept).alias("columns_kept"), *[F.col(c) if c in keys else F.lit(None).cast(types[c]).alias(c) for c in COHORT_KEYS],
+            F.col("rows").cast("int").alias("total_users"), F.col("active").cast("int").alias("active_users"),
+            mean("ltv").alias("avg_lifetime_value"), mean("purchase").alias("avg_purchases")))
+        small = groups.where(F.col("people") < k).select(F.struct(F.lit(0), *keys).alias("_group"))
+        left = left.withColumn("_own", F.struct(F.lit(0), *keys)).join(small, F.col("_own") == F.col("_group"), "left_semi").drop("_own")
+    withheld = left.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+    return reduce(DataFrame.unionByName, released), int(withheld)

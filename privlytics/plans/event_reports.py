@@ -130,7 +130,8 @@ def recent_events(spark: SparkSession, data_dir: str, key: str | bytes = K,
                   as_of: dt.datetime = EXAMPLE_AS_OF, days: int = 7) -> DataFrame:
     """Events and distinct users per day, type and device since ``as_of`` minus ``days``."""
     (events,) = tables(spark, data_dir, "click_events")
-    return ev.recent_events(anon.anonymize_events(events, key), as_of, days)
+    recent = ev.apply_retention(events, as_of, days)  # skips old files; the anonymized rows carry typed times only
+    return ev.recent_events(anon.anonymize_events(recent, key), as_of, days)
 
 
 RECENT_EVENTS_SQL = f"""SELECT date_trunc('day', timestamp) AS event_day, event_type, device_type,

@@ -85,12 +85,19 @@ def store_reports(spark: SparkSession, target: str, counts: dict[str, int],
     return {name: read_stored(spark, place) for name, place in places.items()}
 
 
+def stored_once(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the work folder and read back, for results that several others are made from."""
+    folder = fresh_path(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 # --- users ----------------------------------------------------------------------
 
 
 def run_anonymize_users(spark: SparkSession, users: DataFrame, key: str | bytes, target: str,
-                        buckets: int | None = None) -> JobResult:
-    """Append the anonymized form of ``users`` to ``target``, with reports.
+                        buckets: int | None = None, with_reports: bool = True) -> JobResult:
+    """Append the anonymized form of ``users`` to ``target``, by default with reports.
 
     With ``buckets`` and a catalog ``target``, a new table is bucketed by
     ``user_token``, so the joins of clickstream metrics read it in place.
@@ -99,10 +106,13 @@ def run_anonymize_users(spark: SparkSession, users: DataFrame, key: str | bytes,
     rows = _counted_write(anon.anonymize_users(users, key), lambda d: append_table(d, target, bucket_by=bucket_by),
                           "anonymized_users")
     stored = read_stored(spark, target)
+    if not with_reports:
+        return JobResult(stored, {"rows_written": rows})
+    grouped = stored_once(ua.user_counts(stored), "user_counts")
     reports = {
-        "users_by_region": ua.users_by(stored, "region"),
-        "users_by_age": ua.users_by(stored, "age_bucket"),
-        "users_by_tier": ua.users_by(stored, "subscription_tier"),
+        "users_by_region": ua.users_by(grouped, "region"),
+        "users_by_age": ua.users_by(grouped, "age_bucket"),
+        "users_by_tier": ua.users_by(grouped, "subscription_tier"),
         "numeric_summary": ua.numeric_summary_approx(stored, SUMMARY_COLUMNS),
         "duplicate_tokens": ua.duplicate_tokens(stored),
     }
@@ -121,7 +131,7 @@ ANONYMIZE_USERS_JOB_SQL = q.anonymized_users_select(K)
 
 def run_cohort_analysis(spark: SparkSession, users: DataFrame, target: str) -> JobResult:
     """Replace the stored cohort table with the cohorts of anonymized ``users``."""
-    cohorts = ua.user_cohorts(users)
+    cohorts = stored_once(ua.user_cohorts(users), "cohorts")
     rows = _counted_write(ua.cohort_table(cohorts), lambda d: replace_table(d, target), "user_cohorts")
     reports = {
         "top_cohorts": ua.top_cohorts(cohorts),
@@ -137,10 +147,25 @@ def cohort_analysis_job(spark: SparkSession, data_dir: str, key: str | bytes = K
     """Anonymize the user export, then replace the stored cohort table with its cohorts."""
     (users,) = tables(spark, data_dir, "user_profiles")
     anonymized = fresh_path(spark, "anonymized_users")
-    run_anonymize_users(spark, users, key, anonymized)
+    run_anonymize_users(spark, users, key, anonymized, with_reports=False)
     return run_cohort_analysis(spark, read_stored(spark, anonymized), target or fresh_path(spark, "user_cohorts")).table
 
 
+def safe_cohorts_job(spark: SparkSession, data_dir: str, key: str | bytes = K, k: int = 5, target: str | None = None) -> DataFrame:
+    """Replace the stored safe cohorts: signup cohorts of at least ``k`` people, smaller ones pooled.
+
+    The reports beside them tell how many users were released with how many columns, and how many withheld.
+    """
+    (users,) = tables(spark, data_dir, "user_profiles")
+    target = target or fresh_path(spark, "safe_cohorts")
+    cohorts, withheld = ua.pool_small_cohorts(anon.anonymize_users(users, key), k)
+    replace_table(cohorts, target)
+    stored = read_stored(spark, target)
+    released = stored.groupBy("columns_kept").agg(F.sum("total_users").alias("users"))
+    store_reports(spark, target, {"rows_withheld": withheld}, {"users_released": released})
+    return stored
+
+
 def run_daily_event_metrics(spark: SparkSession, events: DataFrame, users: DataFrame, key: str | bytes,
                             target: str) -> JobResult:
     """Replace the stored daily metrics with those of raw ``events`` and anonymized ``users``."""
@@ -162,7 +187,7 @@ def daily_event_metrics_job(spark: SparkSession, data_dir: str, key: str | bytes
     """Anonymize the user export, then replace the stored daily metrics of the clickstream."""
     users, events = tables(spark, data_dir, "user_profiles", "click_events")
     anonymized = fresh_path(spark, "anonymized_users")
-    run_anonymize_users(spark, users, key, anonymized)
+    run_anonymize_users(spark, users, key, anonymized, with_reports=False)
     return run_daily_event_metrics(spark, events, read_stored(spark, anonymized), key,
                                    target or fresh_path(spark, "daily_event_metrics")).table
 

@@ -1,4 +1,4 @@
-"""Jobs on people's rights: erasure, access, and renewed tokens after a key leak.
+"""Jobs on stored people: erasure, access, updates, and renewed tokens after a key leak.
 
 Each job changes several stored tables.  It writes the new tables first and then
 switches to all of them at once (:mod:`privlytics.sources.versions`), so it can be
@@ -21,12 +21,13 @@ from privlytics.functions.parse import INT_MAX
 from privlytics.operators import anonymize as anon
 from privlytics.operators import people as P
 from privlytics.operators import vault as V
+from privlytics.operators.loads import row_versions
 from privlytics.operators.policy import load_policy
 from privlytics.plans import duckdb_sql as q
 from privlytics.plans.common import EXAMPLE_KEY, tables
 from privlytics.plans.event_reports import ANONYMIZE_EVENTS_SQL
 from privlytics.plans.jobs import ACTOR, in_parallel
-from privlytics.schemas import AUDIT_LOG
+from privlytics.schemas import ANONYMIZED_USERS, AUDIT_LOG
 from privlytics.session import fresh_path, prepare_session
 from privlytics.sources.tables import table_path
 from privlytics.sources.versions import VersionedTables, digest
@@ -238,6 +239,54 @@ def reversible_events_job(spark: SparkSession, data_dir: str, key: str | bytes =
     return run_reversible_events(held, events, users, policies, key)
 
 
+# --- updates ------------------------------------------------------------------------------
+
+
+def run_update_users(held: VersionedTables, arrivals: DataFrame, key: str | bytes) -> DataFrame:
+    """Apply arrived users to the stored ``anonymized_users`` as updates; return all versions.
+
+    ``anonymized_users`` then holds the current rows, and ``anonymized_user_history`` the
+    replaced ones as well.  ``user_updates`` counts new, changed and unchanged users of each
+    batch.  A batch that was applied before is recognized by its content and changes nothing.
+    """
+    spark, base = held.spark, held.latest()
+    batch = anon.anonymize_users(arrivals, key, keep=("arrival_seq",))
+    content = batch.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*batch.columns))).first()
+    job = f"update-{digest(*content)}"
+    if job in base.steps:
+        return _batch_versions(held, job)
+    stored = held.read("anonymized_users", base).select(*[f.name for f in ANONYMIZED_USERS.fields])
+    label = f"{job}-{digest(base.tables['anonymized_users'])}"
+    versions = spark.read.parquet(held.stage("user_versions", label, row_versions(stored, batch, "user_token", "arrival_seq")))
+    current, old = F.col("replaced_by").isNull(), F.col("arrival_seq").isNull()
+    folders = in_parallel(
+        lambda: held.stage("anonymized_users", label, versions.where(current).drop("replaced_by")),
+        lambda: held.stage("anonymized_user_history", label, versions.where(~current).withColumn("batch", F.lit(job))))
+    users = versions.groupBy("user_token").agg(F.bool_or(old).alias("known"), F.bool_or(~old).alias("updated"))
+    arrived = batch.where("user_token is not null").select("user_token").distinct()
+    report = arrived.join(users, "user_token").agg(
+        F.lit(job).alias("batch"), F.count_if(~F.col("known")).alias("new_users"), F.count_if(F.col("known") & F.col("updated")).alias("changed_users"),
+        F.count_if(~F.col("updated")).alias("unchanged_users"))
+    held.commit(base, replace={"anonymized_users": folders[0]}, step=(job, 0), append={
+        "anonymized_user_history": folders[1], "user_updates": held.stage("user_updates", label, report)})
+    return _batch_versions(held, job)
+
+
+def _batch_versions(held: VersionedTables, job: str) -> DataFrame:
+    """The current rows and those that a batch has replaced."""
+    replaced = held.read("anonymized_user_history").where(F.col("batch") == job).drop("batch")
+    return held.read("anonymized_users").withColumn("replaced_by", F.lit(None).cast("long")).unionByName(replaced)
+
+
+def update_users_job(spark: SparkSession, data_dir: str, key: str | bytes = K, root: str | None = None) -> DataFrame:
+    """Apply the batch of arrivals to the anonymized users as updates, keeping replaced versions."""
+    users, arrivals = tables(spark, data_dir, "user_profiles", "user_arrivals")
+    held = VersionedTables(spark, root or fresh_path(spark, "updated-users"))
+    if not root:
+        held.commit(held.latest(), replace={"anonymized_users": held.stage("anonymized_users", "first", anon.anonymize_users(users, key))})
+    return run_update_users(held, arrivals, key)
+
+
 # --- the same results in SQL ----------------------------------------------------------------
 
 ERASE_USERS_JOB_SQL = f"""WITH r AS (SELECT DISTINCT user_id FROM user_arrivals WHERE user_id != ''),

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 import re
 
+from pyspark.sql import functions as F
+
 from privlytics.functions.crypto import hmac_pads
+from privlytics.functions.parse import not_before
 from privlytics.plans import event_reports, user_reports
 from privlytics.operators.anonymize import anonymize_users
 from privlytics.plans.common import EXAMPLE_KEY, anonymized_users
@@ -84,3 +88,23 @@ def test_bucketed_users_join_without_shuffling_users(spark, small):
     scan = next(line for line in text.splitlines() if "anonymized_users_bucketed" in line and "Scan" in line)
     assert "SortMergeJoin" in text
     assert "Bucketed: true" in text or "SelectedBucketsCount" in text, scan
+
+
+def test_retention_prunes_files_by_text(spark, small):
+    for report in (event_reports.apply_retention, event_reports.recent_events):
+        text = plan_text(report(spark, small))
+        assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(timestamp,2024-03-\d\d\)", text)
+
+
+def test_a_cutoff_judges_offsets_exactly(spark):
+    # Made-up times around a cutoff at 2024-03-10 00:00 UTC.
+    times = {"2024-03-09T20:00:00-05:00": True, "2024-03-09T18:59:59-05:00": False, "2024-03-10T00:00:00": True, "2024-03-10 01:00:00+02:00": False,
+             "2024-03-09T23:59:59Z": False, "2024-03-09T06:00:00-18:00": True, "unknown": None, "2024-02-30T10:00:00": None, "": False}
+    rows = spark.createDataFrame([(t,) for t in times], "t string")
+    kept = {r.t for r in rows.where(not_before(F.col("t"), dt.datetime(2024, 3, 10))).collect()}
+    assert kept == {t for t, k in times.items() if k}
+
+
+def test_exact_summary_reads_its_table_once(spark, small):
+    text = plan_text(user_reports.numeric_summary(spark, small))
+    assert "user_profiles" not in text  # read before, to store the counts of values

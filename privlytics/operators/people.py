@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from privlytics.functions.crypto import pseudonym
+from privlytics.functions.text import ascii_digits
+from privlytics.operators.components import connected_components
 from privlytics.schemas import MESSAGE_JSON
 from privlytics.streaming.decode import parse_object
 
@@ -74,3 +77,35 @@ def stored_records(people: DataFrame, tables: Mapping[str, DataFrame]) -> DataFr
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def contacts(users: DataFrame) -> DataFrame:
+    """Distinct ``user_id`` and ``contact``: the e-mail addresses and phone numbers by which accounts can be told to belong together.
+
+    E-mails are compared without surrounding spaces and with A-Z as a-z; one without a
+    name before its first ``@`` is no contact.  Of a phone number the last ten digits
+    before an extension count; shorter ones are no contact.
+    """
+    email = F.translate(F.trim("email"), string.ascii_uppercase, string.ascii_lowercase)
+    digits = ascii_digits(F.regexp_replace("phone", "(?s)[xX].*", ""))
+    found = F.array(F.when(F.instr(email, "@") > 1, F.concat(F.lit("email "), email)),
+                    F.when(F.length(digits) >= 10, F.concat(F.lit("phone "), F.right(digits, F.lit(10)))))
+    return users.select("user_id", F.explode(found).alias("contact")).where("contact IS NOT NULL").distinct()
+
+
+def linked_accounts(users: DataFrame) -> DataFrame:
+    """``user_id``, ``group_id`` and ``accounts`` of every account, grouped by shared contacts.
+
+    Accounts that share a contact are in one group, and so are those linked through
+    others.  ``group_id`` is the group's first ``user_id``.  Each account is linked to the
+    first one of its contact only, so a contact of very many accounts gives as many links
+    as it has accounts.
+    """
+    held = contacts(users)
+    first = held.groupBy("contact").agg(F.min("user_id").alias("b"))
+    links = held.join(first, "contact").select(F.col("user_id").alias("a"), "b").where("a != b").distinct()
+    nodes = connected_components(links)
+    groups = nodes.groupBy("component").agg(F.min("node").alias("group_id"), F.count(F.lit(1)).alias("accounts"))
+    linked = nodes.join(groups, "component").select(F.col("node").alias("user_id"), "group_id", "accounts")
+    return users.select("user_id").distinct().join(linked, "user_id", "left").select(
+        "user_id", F.coalesce("group_id", "user_id").alias("group_id"), F.coalesce("accounts", F.lit(1).cast("long")).alias("accounts"))

@@ -26,10 +26,10 @@ from privlytics.operators.policy import load_policy
 from privlytics.plans import duckdb_sql as q
 from privlytics.plans.common import EXAMPLE_KEY, tables
 from privlytics.plans.event_reports import ANONYMIZE_EVENTS_SQL
-from privlytics.plans.jobs import ACTOR, in_parallel
+from privlytics.plans.jobs import ACTOR, in_parallel, store_reports
 from privlytics.schemas import ANONYMIZED_USERS, AUDIT_LOG
 from privlytics.session import fresh_path, prepare_session
-from privlytics.sources.tables import table_path
+from privlytics.sources.tables import read_stored, replace_table, table_path
 from privlytics.sources.versions import VersionedTables, digest
 
 K = EXAMPLE_KEY
@@ -301,3 +301,32 @@ FROM r"""
 ROTATE_TOKEN_KEY_JOB_SQL = f"""WITH m AS (SELECT DISTINCT {q.pseudonym('user_id', K)} AS old_token, {q.pseudonym('user_id', f'{K}-2')} AS new_token
  FROM user_profiles WHERE user_id != '')
 SELECT e.* REPLACE (m.new_token AS user_token) FROM ({ANONYMIZE_EVENTS_SQL}) e LEFT JOIN m ON e.user_token = m.old_token"""
+
+
+# --- linked accounts ----------------------------------------------------------------------
+
+
+def linked_accounts_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Groups of accounts that share an e-mail address or phone number, directly or through others.
+
+    Whoever handles a request for access or erasure looks up the person's other accounts
+    here.  The groups name raw user ids, so they are written to the raw zone under ``root``
+    only; ``group_sizes`` beside them tells how many groups have how many accounts.
+    """
+    (users,) = tables(spark, data_dir, "user_profiles")
+    target = f"{root or fresh_path(spark, 'zones')}/raw/linked_accounts"
+    replace_table(P.linked_accounts(users), target)
+    stored = read_stored(spark, target)
+    sizes = stored.where("user_id = group_id").groupBy("accounts").agg(F.count(F.lit(1)).alias("groups"))
+    store_reports(spark, target, {"accounts": stored.count()}, {"group_sizes": sizes})
+    return stored
+
+
+LINKED_ACCOUNTS_JOB_SQL = r"""WITH RECURSIVE c AS (
+ SELECT DISTINCT user_id, 'e' || translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS contact
+ FROM user_profiles WHERE instr(trim(email, ' '), '@') > 1
+ UNION SELECT user_id, 'p' || right(d, 10) FROM (
+  SELECT user_id, regexp_replace(regexp_extract(phone, '^[^xX]*'), '[^0-9]', '', 'g') AS d FROM user_profiles) WHERE length(d) >= 10),
+l AS (SELECT DISTINCT x.user_id AS a, y.user_id AS b FROM c x JOIN c y USING (contact)),
+r AS (SELECT DISTINCT user_id, user_id AS other FROM user_profiles UNION SELECT r.user_id, l.b FROM r JOIN l ON r.other = l.a)
+SELECT user_id, min(other) AS group_id, count(*) AS accounts FROM r GROUP BY user_id"""

@@ -218,3 +218,25 @@ STREAM_WINDOW_SNAPSHOT_JOB_SQL = f"""SELECT date_trunc('minute', event_time) AS
  count(*) AS event_count, count(DISTINCT user_id) AS unique_users,
  count(*) FILTER (WHERE epoch_us(broker_time) - epoch_us(event_time) > 10000000) AS late_events
 FROM ({DECODED_SQL}) WHERE event_time IS NOT NULL GROUP BY ALL"""
+
+
+def stream_raw_events_job(spark: SparkSession, data_dir: str, source: RecordedTopic | None = None, root: str | None = None,
+                          checkpoint: str | None = None) -> DataFrame:
+    """The event topic in the raw events zone, each event once however often it was delivered.
+
+    Under ``root`` lie ``raw_events`` by event date, ``dead_letters`` with every unusable
+    message and the reason, and ``message_counts``: per micro-batch the messages read,
+    stored, repeated and set aside.
+    """
+    root, checkpoint = _paths(spark, "raw_stream", root, checkpoint)
+    writer = S.raw_zone_writer(f"{root}/raw_events", f"{root}/dead_letters", f"{root}/message_counts")
+    S.run_batches(_source(spark, data_dir, source), writer, checkpoint).awaitTermination()
+    return spark.read.parquet(f"{root}/raw_events").select(*S.RAW_ZONE_COLUMNS)
+
+
+ONE_DELIVERY_SQL = "(SELECT * FROM event_messages QUALIFY row_number() OVER (PARTITION BY value ORDER BY kafka_partition, kafka_offset) = 1)"
+
+STREAM_RAW_EVENTS_JOB_SQL = f"""SELECT event_id, user_id, event_type, event_time, CAST(event_time AS DATE) AS event_date,
+ page_url, device_type, browser, ip_address, search_query, product_id, quantity, {q.money('price')} AS price, video_id, duration_seconds
+FROM ({q.decoded_messages(ONE_DELIVERY_SQL)})
+WHERE event_id IS NOT NULL AND user_id IS NOT NULL AND event_type IS NOT NULL AND event_time IS NOT NULL"""

@@ -36,11 +36,11 @@ def parse_object(text: Column, schema: StructType) -> Column:
     return F.when(is_json_object(text), F.from_json(text, schema, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}))
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """Messages to (position, broker time, typed members, parsed event time, is_object)."""
+def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Messages to (position, broker time, typed members, parsed event time, is_object), then the columns to ``keep``."""
     text = F.col("value").cast("string")
     m = messages.select("kafka_partition", "kafka_offset", "broker_time", parse_object(text, MESSAGE_JSON).alias("m"),
-                        is_json_object(text).alias("is_object"))
+                        is_json_object(text).alias("is_object"), *keep)
     cols = []
     for name in ["event_id", "user_id", "event_type", "timestamp", "page_url", "device_type", "browser",
                  "ip_address", "search_query", "product_id"]:
@@ -53,7 +53,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     ]
     return m.select("kafka_partition", "kafka_offset", "broker_time", *cols,
                     parse_iso_timestamp(F.col("m.timestamp")).alias("event_time"),
-                    F.coalesce(F.col("is_object"), F.lit(False)).alias("is_object"))
+                    F.coalesce(F.col("is_object"), F.lit(False)).alias("is_object"), *keep)
 
 
 DECODED_COLUMNS = ["kafka_partition", "kafka_offset", "broker_time", "event_id", "user_id", "event_type", "timestamp",

@@ -13,17 +13,18 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from privlytics.functions.crypto import new_minting_secret, pseudonym
-from privlytics.functions.parse import utc_date
+from privlytics.functions.parse import to_money, utc_date
 from privlytics.functions.text import mask_ip
 from privlytics.operators import vault as V
 from privlytics.operators.events import merge_visits, visits_of
+from privlytics.sources.tables import write_table
 from privlytics.sources.versions import VersionedTables
-from privlytics.streaming.decode import object_events
+from privlytics.streaming.decode import decode_messages, object_events
 
 WINDOW = "1 minute"
 
@@ -238,3 +239,51 @@ def visit_merger(held: VersionedTables, stream: str, gap_seconds: int = 300, mos
         finally:
             new.unpersist()
     return handle
+
+
+RAW_ZONE_COLUMNS = ["event_id", "user_id", "event_type", "event_time", "event_date", "page_url", "device_type", "browser",
+                    "ip_address", "search_query", "product_id", "quantity", "price", "video_id", "duration_seconds"]
+
+
+def message_fault() -> Column:
+    """Name of the first failed check of a decoded message, or NULL for a usable one."""
+    return (F.when(~F.col("is_object"), "not_an_object")
+            .when(F.col("event_id").isNull(), "missing_event_id")
+            .when(F.col("user_id").isNull(), "missing_user_id")
+            .when(F.col("event_type").isNull(), "missing_event_type")
+            .when(F.col("event_time").isNull(), "bad_timestamp"))
+
+
+def raw_zone_writer(zone: str, dead_letters: str, counts: str) -> Callable[[DataFrame, int], None]:
+    """Per micro-batch: store every usable message whose value is new, and set the others aside.
+
+    Messages of equal value are deliveries of one event.  They have one event date, so a
+    batch is compared only with the stored events of its own dates, by the digest of the
+    value.  Each batch writes to ``batch_id=`` folders of its own and looks only at those
+    of earlier batches, so a batch that is replayed after a stop gives the same rows again.
+    ``counts`` gets a row per batch: messages read, stored, repeated and set aside.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark, own = batch.sparkSession, f"batch_id={batch_id}"
+        decoded = decode_messages(batch, keep=("value",)).withColumns({
+            "reason": message_fault(), "event_date": utc_date(F.col("event_time")), "price": to_money(F.col("price")),
+            "value_sha256": F.unhex(F.sha2("value", 256))}).persist()
+        try:
+            same = ["event_date", "value_sha256"]
+            usable = decoded.where("reason IS NULL").select(*RAW_ZONE_COLUMNS, "value_sha256")
+            new = usable.dropDuplicates(same)
+            if batch_id:
+                days = [r["event_date"] for r in usable.select("event_date").distinct().collect()]  # calendar days
+                stored = spark.read.schema(usable.schema.add("batch_id", "long")).parquet(zone)
+                earlier = stored.where((F.col("batch_id") < batch_id) & F.col("event_date").isin(days))
+                new = new.join(earlier.select(*same), same, "left_anti")
+            write_table(new, f"{zone}/{own}", partition_by=["event_date"])
+            aside = decoded.where("reason IS NOT NULL").select("kafka_partition", "kafka_offset", "value", "reason")
+            write_table(aside, f"{dead_letters}/{own}")
+            stored_now = spark.read.schema(usable.schema).parquet(f"{zone}/{own}").count()
+            n = decoded.agg(F.count(F.lit(1)).alias("read"), F.count("reason").alias("set_aside")).first()
+            write_table(spark.createDataFrame([(n["read"], stored_now, n["read"] - n["set_aside"] - stored_now, n["set_aside"])],
+                                              "messages_read long, stored long, repeated long, set_aside long"), f"{counts}/{own}")
+        finally:
+            decoded.unpersist()
+    return handle

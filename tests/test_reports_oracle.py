@@ -8,7 +8,7 @@ from privlytics.plans import event_reports, jobs, privacy_reports, stream_report
 from oracle import assert_same
 
 MODULES = [user_reports, event_reports, privacy_reports, jobs, stream_reports]
-HELPERS = {"ANON_USERS_SQL", "ANON_EVENTS_SQL", "DAILY_PAIRS_SQL", "DECODED_SQL"}
+HELPERS = {"ANON_USERS_SQL", "ANON_EVENTS_SQL", "DAILY_PAIRS_SQL", "DECODED_SQL", "ONE_DELIVERY_SQL"}
 
 
 def _cases():

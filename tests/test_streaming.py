@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from oracle import assert_same
 from privlytics.operators import vault as V
 from privlytics.plans import stream_reports as SR
 from privlytics.plans.common import EXAMPLE_KEY
@@ -252,3 +253,39 @@ def test_snapshots_are_complete_and_replaced_whole(spark, odd):
     second = SR.stream_window_snapshot_job(spark, odd, source=source, root=root, checkpoint=checkpoint)
     assert multiset(second, columns) == counts(["part01", "part02", "part03", "part04"])
     assert multiset(first, columns) == opened  # a reader keeps the snapshot it has opened
+
+
+def test_raw_zone_stores_each_event_once_over_batches_and_stops(spark, odd):
+    parts = split_topic(spark, odd, 4)
+    folder, root, checkpoint = (fresh_path(spark, n) for n in ("topic", "raw", "raw-checkpoint"))
+    topic = RecordedTopic(folder, max_files_per_trigger=1)
+    for names in (["part01", "part02"], ["part03", "part04"]):
+        stage(spark, parts, folder, names)
+        got = SR.stream_raw_events_job(spark, odd, source=topic, root=root, checkpoint=checkpoint)
+    assert multiset(got) == multiset(SR.stream_raw_events_job(spark, odd))
+    assert_same(got, SR.STREAM_RAW_EVENTS_JOB_SQL, odd)
+    read, stored, repeated, aside = spark.read.parquet(f"{root}/message_counts").groupBy().sum(
+        "messages_read", "stored", "repeated", "set_aside").first()
+    assert read == messages_batch(spark, odd).count() == stored + repeated + aside
+    assert (stored, aside) == (got.count(), spark.read.parquet(f"{root}/dead_letters").count())
+
+
+def test_raw_zone_repeats_a_batch_without_change_and_names_faults(spark):
+    # Made-up messages: one event delivered three times, one that differs by a space, and a fault of each kind.
+    event = {"event_id": "e", "user_id": "u", "event_type": "click", "timestamp": "2024-03-01T00:00:00", "price": 1.005}
+    text = json.dumps(event)
+    values = [text, text, text + " ", "[1]", "", *[json.dumps({k: v for k, v in event.items() if k != gone})
+                                                  for gone in ("event_id", "user_id", "event_type", "timestamp")]]
+    rows = [(0, i, "t", dt.datetime(2024, 3, 1), None, v.encode()) for i, v in enumerate(values)]
+    batch = spark.createDataFrame(rows, BROKER_MESSAGES)
+    root = fresh_path(spark, "raw")
+    write = S.raw_zone_writer(f"{root}/events", f"{root}/aside", f"{root}/counts")
+    for batch_id in (0, 1, 1):
+        write(batch, batch_id)
+    stored = spark.read.parquet(f"{root}/events").collect()
+    assert len(stored) == 2 and {str(r["price"]) for r in stored} == {"1.01"}
+    aside = spark.read.parquet(f"{root}/aside").where("batch_id = 1").orderBy("kafka_offset").collect()
+    assert [r["reason"] for r in aside] == ["not_an_object", "not_an_object", "missing_event_id", "missing_user_id",
+                                            "missing_event_type", "bad_timestamp"]
+    counts = spark.read.parquet(f"{root}/counts").orderBy("batch_id").collect()
+    assert [tuple(r)[:4] for r in counts] == [(9, 2, 1, 6), (9, 0, 3, 6)]

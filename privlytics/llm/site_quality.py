@@ -10,6 +10,7 @@ document's final rating adds what its site tells to what its text tells.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from privlytics.llm.batches import slices
 from privlytics.llm.labels import labelled_texts, logistic_fit
 from privlytics.llm.words import text_bytes, word_hashes
+from privlytics.session import fresh_path
 
 SYMBOLS = b"#$%&*+/<=>@[\\]^_`{|}~"
 FEATURES = ("length", "upper case", "symbols", "digits", "exclamation", "word length", "repeated next word", "repeated words",
@@ -85,39 +87,56 @@ def _logit(p: F.Column) -> F.Column:
     return F.log(p / (1 - p))
 
 
-def _strength(groups: DataFrame, mean: float) -> float:
-    """How many documents the prior of a group is worth, by the spread of group means beyond chance."""
+def _strength(groups: DataFrame, centres: int) -> float:
+    """How many documents the prior of a group is worth, by how far group means lie from their ``centre`` beyond chance.
+
+    ``centres`` is the number of different centres.
+    """
     row = groups.agg(
-        F.sum(F.col("n") * F.pow(F.col("total") / F.col("n") - mean, 2)).alias("between"), F.sum("squares").alias("squares"),
+        F.sum(F.col("n") * F.pow(F.col("total") / F.col("n") - F.col("centre"), 2)).alias("between"),
+        F.sum(F.col("squares") - 2 * F.col("centre") * F.col("total") + F.col("n") * F.pow("centre", F.lit(2))).alias("around"),
         F.sum("n").alias("n"), F.count("*").alias("groups")).first()
-    spread = max(row["squares"] / row["n"] - mean ** 2, 1e-9)
-    real = (row["between"] - row["groups"] * spread) / row["n"]
+    spread = max(row["around"] / row["n"], 1e-9)
+    real = (row["between"] - (row["groups"] - centres) * spread) / row["n"]
     return float(np.clip(spread / real if real > 0 else 1e6, 1.0, 1e6))
 
 
-def site_ratings(rated: DataFrame) -> tuple[DataFrame, float]:
-    """Shrunk mean rating per ``host`` and ``path`` from rows (``host``, ``path``, ``rating``), and the overall mean.
+@dataclass(frozen=True)
+class SitePrior:
+    """Mean rating of all documents, and how many documents the priors of a host and of a path are worth."""
+    mean: float = 0.5
+    host: float = 1.0
+    path: float = 1.0
+
+    def rating(self, without: F.Column | None = None) -> F.Column:
+        """Shrunk mean rating of a row of :func:`site_sums`, less one document rated ``without``."""
+        gone, less = (F.lit(0), F.lit(0.0)) if without is None else (F.lit(1), without)
+        host = (self.host * self.mean + F.col("host_total") - less) / (self.host + F.col("host_n") - gone)
+        path = (self.path * host + F.col("total") - less) / (self.path + F.col("n") - gone)
+        # A host with one path has told all it knows: its path adds no second count of the same documents.
+        return F.when(F.col("n") == F.col("host_n"), host).otherwise(path)
+
+
+def site_sums(rated: DataFrame) -> tuple[DataFrame, SitePrior]:
+    """Number and sum of ratings per ``path`` and its ``host`` from rows (``host``, ``path``, ``rating``), and the priors.
 
-    Only sums per path leave the tasks, so a host with most of the documents is
-    as cheap as any other.
+    Paths are compared with their host, hosts with all documents.  Only sums per path
+    leave the tasks, so a host with most of the documents is as cheap as any other.
+    They are stored, as the ratings behind them are costly.
     """
-    paths = rated.groupBy("host", "path").agg(
-        F.count("*").alias("n"), F.sum("rating").alias("total"), F.sum(F.col("rating") * F.col("rating")).alias("squares"))
-    paths = paths.persist()
+    spark, folder = rated.sparkSession, fresh_path(rated.sparkSession, "site-ratings")
+    rated.groupBy("host", "path").agg(
+        F.count("*").alias("n"), F.sum("rating").alias("total"), F.sum(F.col("rating") * F.col("rating")).alias("squares")
+    ).write.parquet(folder)
+    paths = spark.read.parquet(folder)
     hosts = paths.groupBy("host").agg(*(F.sum(c).alias(c) for c in ("n", "total", "squares")))
-    overall = paths.agg(F.sum("total") / F.sum("n")).first()[0]
-    mean = 0.5 if overall is None else float(overall)
-    if overall is None:
-        host_weight = path_weight = 1.0
-    else:
-        host_weight, path_weight = _strength(hosts, mean), _strength(paths, mean)
-    shrunk = hosts.select(
-        F.col("host").alias("of"), ((host_weight * mean + F.col("total")) / (host_weight + F.col("n"))).alias("host_rating"),
-        F.col("n").alias("host_n"))
-    # A host with one path has told all it knows: its path adds no second count of the same documents.
-    own = (path_weight * F.col("host_rating") + F.col("total")) / (path_weight + F.col("n"))
-    return paths.join(shrunk, F.col("host").eqNullSafe(F.col("of"))).select(
-        "host", "path", F.when(F.col("n") == F.col("host_n"), F.col("host_rating")).otherwise(own).alias("site_rating")), mean
+    mean, count = hosts.agg(F.sum("total") / F.sum("n"), F.count("*")).first()
+    of = hosts.select(F.col("host").alias("of"), F.col("n").alias("host_n"), F.col("total").alias("host_total"))
+    sums = paths.join(of, F.col("host").eqNullSafe(F.col("of"))).drop("of")
+    if not count:
+        return sums, SitePrior()
+    return sums, SitePrior(float(mean), _strength(hosts.withColumn("centre", F.lit(float(mean))), 1),
+                           _strength(sums.withColumn("centre", F.col("host_total") / F.col("host_n")), count))
 
 
 def rate_documents(docs: DataFrame, model: np.ndarray, site: F.Column, text_col: str = "text", into: str = "quality",
@@ -125,7 +144,8 @@ def rate_documents(docs: DataFrame, model: np.ndarray, site: F.Column, text_col:
     """Add struct column ``into`` with ``text``, ``site`` and combined ``rating`` (0 to 1) and ``keep``.
 
     ``site`` is the address of each document; what stands before its first ``/``
-    is the host, the whole is the path.  Documents without one form one site.
+    is the host, the whole is the path.  Documents without one form one site.  What a
+    site tells about a document comes from its other documents alone.
     ``keep`` is true from a combined rating of ``least``.  A null or empty text, or
     one without words, is rated 0 and not kept.  Repeated rows get equal ratings
     and all other columns stay.  Texts are read twice and never shuffled.
@@ -143,12 +163,13 @@ def rate_documents(docs: DataFrame, model: np.ndarray, site: F.Column, text_col:
 
     address = site.cast("string")
     keys = [F.substring_index(address, "/", 1).alias("host"), address.alias("path")]
-    sites, mean = site_ratings(docs.select(*keys, rate(F.col(text_col)).alias("rating")))
-    sites = sites.select(F.struct(F.col("path").alias("p")).alias("_site"), "site_rating")
+    sums, prior = site_sums(docs.select(*keys, rate(F.col(text_col)).alias("rating")))
+    sites = sums.select(F.struct(F.col("path").alias("p")).alias("_site"), "n", "total", "host_n", "host_total")
     # The documents travel as one column, so none of theirs can clash with those added here.
     rated = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), F.struct(address.alias("p")).alias("at"), rate(F.col(text_col)).alias("own"))
-    together = 1 / (1 + F.exp(-(_logit(F.col("own")) + _logit(F.col("site_rating")) - _logit(F.lit(mean)))))
+    site_rating = prior.rating(without=F.col("own"))
+    together = 1 / (1 + F.exp(-(_logit(F.col("own")) + _logit(site_rating) - _logit(F.lit(prior.mean)))))
     rating = F.when(F.col("own") > 0, together).otherwise(0.0)
     return rated.join(sites, rated["at"] == sites["_site"]).select(
         *(F.col("doc")[c].alias(c) for c in docs.columns if c != into),
-        F.struct(F.col("own").alias("text"), F.col("site_rating").alias("site"), rating.alias("rating"), (rating >= least).alias("keep")).alias(into))
+        F.struct(F.col("own").alias("text"), site_rating.alias("site"), rating.alias("rating"), (rating >= least).alias("keep")).alias(into))

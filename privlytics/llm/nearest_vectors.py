@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+ROWS = 2048  # vectors compared with all centres at a time
 COLUMNS = 16
 DOUBT = 2.1  # of the test; the larger, the fewer near vectors are given up by mistake
 
@@ -45,9 +46,12 @@ def centres_of(sample: np.ndarray, count: int, rounds: int = 12, seed: int = 3)
 
 def nearest_centres(vectors: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
     """Numbers of the ``count`` centres nearest to each vector, nearest first."""
-    far = (centres ** 2).sum(axis=1) - 2 * vectors @ centres.T
-    some = np.argpartition(far, count - 1, axis=1)[:, :count]
-    return np.take_along_axis(some, np.argsort(np.take_along_axis(far, some, axis=1), axis=1), axis=1)
+    lengths, found = (centres ** 2).sum(axis=1), []
+    for start in range(0, max(len(vectors), 1), ROWS):  # distances of few vectors at a time, whatever the number of both
+        far = lengths - 2 * vectors[start:start + ROWS] @ centres.T
+        some = np.argpartition(far, count - 1, axis=1)[:, :count]
+        found.append(np.take_along_axis(some, np.argsort(np.take_along_axis(far, some, axis=1), axis=1), axis=1))
+    return np.concatenate(found)
 
 
 def probes_for(sample: np.ndarray, centres: np.ndarray, count: int, recall: float) -> int:
@@ -57,12 +61,15 @@ def probes_for(sample: np.ndarray, centres: np.ndarray, count: int, recall: floa
     the whole table lie nearer still, so the number errs on the safe side.
     """
     asking = sample[:256]
-    far = (sample ** 2).sum(axis=1) - 2 * asking @ sample.T
-    far[np.arange(len(asking)), np.arange(len(asking))] = np.inf
+    lengths = (sample ** 2).sum(axis=1)
     count = min(count, len(sample) - 1)
     if count < 1:
         return 1
-    near = np.argpartition(far, count - 1, axis=1)[:, :count]
+    near = np.empty((len(asking), count), np.int64)
+    for i, vector in enumerate(asking):
+        far = lengths - 2 * sample @ vector
+        far[i] = np.inf
+        near[i] = np.argpartition(far, count - 1)[:count]
     order = np.argsort(nearest_centres(asking, centres, len(centres)), axis=1)  # place of each list for each query
     places = np.take_along_axis(order, nearest_centres(sample, centres, 1)[:, 0][near], axis=1)
     return int(np.quantile(places, recall, method="higher")) + 1

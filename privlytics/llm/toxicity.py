@@ -16,10 +16,12 @@ from __future__ import annotations
 import math
 import re
 import unicodedata
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import accumulate
 
 import ahocorasick
 import pyarrow as pa
@@ -109,7 +111,10 @@ class Lexicon:
                 spared.append((start, end))
             else:
                 found.append((start, end, phrase))
-        return [(p, self.weights[p]) for a, b, p in found if not any(s <= a and b <= e for s, e in spared)]
+        # An entry is spared if a phrase that starts no later than it ends no earlier.
+        starts = [s for s, _ in sorted(spared)]
+        furthest = [-1, *accumulate((e for _, e in sorted(spared)), max)]
+        return [(p, self.weights[p]) for a, b, p in found if furthest[bisect_right(starts, a)] < b]
 
     def evidence(self, text: str | None) -> tuple[float, float]:
         """Whether an entry was found, and the weight found per hundred characters on a log scale."""

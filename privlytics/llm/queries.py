@@ -31,7 +31,8 @@ def piece_codec_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str |
 
     One row per document: ``doc_id``, ``n_tokens`` (end id included),
     ``ids_sha256`` of the decimal ids joined by spaces, ``decoded_sha256`` of the
-    decoded text.
+    decoded text, and ``spans_sha256`` of the byte offsets where the tokens end in the
+    source text, joined likewise.
     """
     pieces = piece_codec.encode_pieces(
         _table(spark, data_dir, "documents"), tokenizer_file(PIECE_MODEL, tokenizer_dir), decode=True)
@@ -39,6 +40,7 @@ def piece_codec_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str |
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2(F.concat_ws(" ", F.col("ends").cast("array<string>")), 256).alias("spans_sha256"),
     )
 
 

@@ -29,11 +29,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from privlytics.llm.batches import slices
-from privlytics.llm.components import connected_components
+from privlytics.operators.components import connected_components
 from privlytics.llm.words import mix, shingle_hashes
 from privlytics.session import fresh_path
 
 PER_RANGE = 2_000_000  # shingles that one task compares at a time
+REPRESENTATIVES = 16  # about so many documents of a group in blocks are compared with all others of it
 FILTER_BITS = 1 << 26  # of the filter that finds the texts still needed; it only saves work
 
 
@@ -236,6 +237,28 @@ def _member_filter(keys: DataFrame):
     return lambda key: bool(table[key % FILTER_BITS >> 5] >> np.uint32(key % 32) & 1)
 
 
+def open_cells(split: DataFrame, linked: DataFrame, part: int) -> DataFrame:
+    """Where documents of groups in blocks must still meet: ``key``, ``group`` and ``cells``, pairs of blocks.
+
+    ``split`` has ``key``, ``group`` and ``n``; ``linked`` the components found so far.  Two
+    documents of the largest component need not be compared, so the others are dealt to
+    blocks of their own, and those meet each other and all blocks of the largest component.
+    """
+    named = split.join(linked, F.col("key") == F.col("node"), "left").select("key", "group", "n", F.coalesce("component", "key").alias("component"))
+    largest = named.groupBy("group", "component").agg(F.count("*").alias("documents")).groupBy(F.col("group").alias("g")).agg(
+        F.max(F.struct("documents", "component"))["component"].alias("largest"))
+    other = F.col("component") != F.col("largest")
+    dealt = named.join(largest, F.col("group") == F.col("g")).select("key", "group", "n", other.alias("other"))
+    blocks = dealt.groupBy(F.col("group").alias("g")).agg(
+        *(F.ceil(F.sum(F.when(which, F.col("n"))) * 2 / part).cast("int").alias(name) for name, which in (("others", F.col("other")), ("rest", ~F.col("other")))))
+    own = F.pmod(F.xxhash64("key"), F.when(F.col("other"), F.col("others")).otherwise(F.col("rest"))).cast("int")
+    placed = dealt.join(blocks.where("others > 0"), F.col("group") == F.col("g")).withColumn("block", F.when(F.col("other"), own).otherwise(F.col("others") + own))
+    last = F.when(F.col("other"), F.col("others") + F.col("rest")).otherwise(F.col("others")) - 1
+    meets = F.transform(F.filter(F.sequence(F.lit(0), last), lambda x: x != F.col("block")),
+                        lambda x: F.struct(F.least(x, F.col("block")).alias("i"), F.greatest(x, F.col("block")).alias("j")))
+    return placed.select("key", "group", meets.alias("cells"))
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.75, size: int = 5, part: int = 4_000_000, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """Group documents whose sets of ``size``-word shingles have a Jaccard similarity of at least ``threshold``.
@@ -247,8 +270,10 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, size: int = 5, par
     and are linked with nothing.  Repeated rows are linked; an empty table gives an
     empty result; other columns are ignored.
 
-    A group of more than ``part`` shingles is split into blocks, and every two
-    blocks are solved as a group of their own.
+    A group of more than ``part`` shingles is split into blocks.  Each is solved with a
+    few representatives of the whole group, which joins most of what belongs together.
+    Then only documents outside the largest component of their group are compared with
+    those of other blocks.
     """
     spark = docs.sparkSession
     folder = fresh_path(spark, "shingle-join")
@@ -278,27 +303,30 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, size: int = 5, par
         if keys:
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(sets, pa.binary())], names=["set", "shingles"])
 
-    lengths = members.where("n > 0").groupBy(F.col("set").alias("key")).agg(F.first("n").alias("n"))
-    blocks = (
-        wanted.join(lengths, "key").groupBy("group").agg(F.count("*").alias("documents"), F.ceil(F.sum("n") / part).cast("int").alias("blocks"))
-        .where("documents > 1").select(F.col("group").alias("g"), "blocks")
-    )
-    placed = wanted.join(blocks, F.col("group") == F.col("g")).select("key", "group", "blocks", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int").alias("block"))
-    pairs = F.when(F.col("blocks") == 1, F.array(F.struct(F.lit(0).alias("i"), F.lit(0).alias("j")))).otherwise(
-        F.transform(F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: x != F.col("block")),
-                    lambda x: F.struct(F.least(x, F.col("block")).alias("i"), F.greatest(x, F.col("block")).alias("j"))))
-
     def solve(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("key")
         return pd.DataFrame(solve_group(rows["key"].to_numpy(), [np.frombuffer(s, np.uint64) for s in rows["shingles"]], threshold),
                             columns=["a", "b"])
 
-    links = (
-        texts.mapInArrow(send, "set long, shingles binary").join(placed, F.col("set") == F.col("key"))
-        .select("key", "group", "shingles", F.explode(pairs).alias("pair")).select("key", "group", "pair.i", "pair.j", "shingles")
-        .groupBy("group", "i", "j").applyInPandas(solve, "a long, b long")
-    )
-    found = connected_components(stored(links, "links"))
+    def solved(placed: DataFrame) -> DataFrame:
+        """Links between the documents that meet in one of their ``cells``."""
+        return (
+            texts.mapInArrow(send, "set long, shingles binary").join(placed, F.col("set") == F.col("key"))
+            .select("key", "group", "shingles", F.explode("cells").alias("cell"))
+            .groupBy("group", "cell").applyInPandas(solve, "a long, b long")
+        )
+
+    lengths = members.where("n > 0").groupBy(F.col("set").alias("key")).agg(F.first("n").alias("n"))
+    sized = stored(wanted.join(lengths, "key"), "sized")
+    groups = sized.groupBy(F.col("group").alias("g")).agg(F.count("*").alias("documents"), F.ceil(F.sum("n") / part).cast("int").alias("blocks"))
+    placed = sized.join(groups.where("documents > 1"), F.col("group") == F.col("g"))
+    block = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
+    everywhere = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("key", F.lit("representative")), F.col("documents")) < REPRESENTATIVES)
+    links = stored(solved(placed.withColumn("cells", F.when(everywhere, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(block)))), "links")
+    split = placed.where("blocks > 1")
+    if not split.isEmpty():
+        links = links.unionByName(stored(solved(open_cells(split.select("key", "group", "n"), connected_components(links), part)), "links-between-blocks"))
+    found = connected_components(links)
     smallest = members.where("n > 0").groupBy("set").agg(F.min("doc_id").alias("first"))
     named = smallest.join(found, F.col("set") == F.col("node"), "left").select("set", "first", F.coalesce("component", "set").alias("component"))
     ids = named.groupBy("component").agg(F.min("first").alias("component_id"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import re
 import time
 
 import numpy as np
@@ -18,7 +19,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from privlytics.llm import (language_id, main_text, nearest_vectors, piece_codec, piecewise_hash, shingle_join, site_quality, source_mix,
                             token_files, toxicity)
-from privlytics.llm.components import connected_components
+from privlytics.operators.components import connected_components
 from privlytics.llm.labelled_pages import labelled_pages
 from privlytics.llm.labels import logistic_fit
 from privlytics.session import fresh_path
@@ -171,9 +172,32 @@ def test_quality_learns_from_text_and_site(spark, no_docs):
 
 def test_site_ratings_shrink_small_sites(spark):
     rows = [("big", "big/a", 0.9)] * 400 + [("big", "big/b", 0.7)] * 200 + [("bad", "bad/x", 0.1)] * 300 + [("tiny", "tiny/x", 0.0)]
-    ratings, mean = site_quality.site_ratings(spark.createDataFrame(rows, "host string, path string, rating double"))
-    found = {r.path: r.site_rating for r in ratings.collect()}
-    assert found["big/a"] > found["big/b"] > found["bad/x"] and 0.0 < found["tiny/x"] < mean
+    sums, prior = site_quality.site_sums(spark.createDataFrame(rows, "host string, path string, rating double"))
+    found = {r.path: r.rating for r in sums.select("path", prior.rating().alias("rating")).collect()}
+    assert found["big/a"] > found["big/b"] > found["bad/x"] and 0.0 < found["tiny/x"] < prior.mean
+    # A site of one document tells nothing about it.
+    alone = sums.where("path = 'tiny/x'").select(prior.rating(without=F.lit(0.0))).first()[0]
+    assert alone == pytest.approx(prior.mean)
+
+
+def test_site_priors_against_plain_sums(spark):
+    draw = np.random.default_rng(12)
+    rows = [(f"h{h}", f"h{h}/{p}", float(np.clip(0.5 + 0.1 * (h % 3) + 0.02 * p + draw.normal() / 10, 0, 1)))
+            for h in range(12) for p in range(4) for _ in range(5 + h)]
+    sums, prior = site_quality.site_sums(spark.createDataFrame(rows, "host string, path string, rating double"))
+    every = np.array([r[2] for r in rows])
+
+    def worth(name: int, centre: dict) -> float:
+        """Prior weight of groups of rows with one value in column ``name``, from their definition."""
+        groups = {g: [r for r in rows if r[name] == g] for g in {r[name] for r in rows}}
+        between = sum(len(g) * (np.mean([r[2] for r in g]) - centre[g[0][0]]) ** 2 for g in groups.values())
+        spread = np.mean([(r[2] - centre[r[0]]) ** 2 for r in rows])
+        return np.clip(spread / ((between - (len(groups) - len(set(centre.values()))) * spread) / len(rows)), 1, 1e6)
+
+    hosts = {h: np.mean([r[2] for r in rows if r[0] == h]) for h, *_ in rows}
+    assert prior.mean == pytest.approx(every.mean())
+    assert prior.host == pytest.approx(worth(0, dict.fromkeys(hosts, every.mean())))
+    assert prior.path == pytest.approx(worth(1, hosts))
 
 
 def test_mix_meets_targets(spark, odd_docs, no_docs):
@@ -276,6 +300,22 @@ def test_toxicity_reads_disguised_words(spark, no_docs):
     assert toxicity.score_toxicity(no_docs, toxicity.Lexicon({})).count() == 0
 
 
+def test_exception_phrases_against_every_pair():
+    phrases = ("big trash can", "trash can lid", "can lid", "trash bag")
+    lexicon, draw = toxicity.Lexicon({"trash": 1.0, "can": 2.0, "lid": 3.0}, phrases), random.Random(13)
+    for _ in range(300):
+        text = " ".join(draw.choices(["big", "trash", "can", "lid", "bag"], k=12))
+        spared = [(m.start(), m.start() + len(p)) for p in phrases for m in re.finditer(f"(?={p})", text)]
+        want = [m[0] for m in re.finditer("trash|can|lid", text) if not any(a <= m.start() and m.end() <= b for a, b in spared)]
+        assert [word for word, _ in lexicon.hits(text)] == want
+
+
+def test_a_long_text_of_exception_phrases_takes_seconds():
+    started = time.perf_counter()
+    assert toxicity.Lexicon({"trash": 1.0}).hits("trash can " * 200_000) == []
+    assert time.perf_counter() - started < 20
+
+
 def brute_components(docs: dict[int, str | None], threshold: float) -> dict[int, tuple[int, int]]:
     """Sizes and smallest reachable ids by comparing every pair."""
     sets = {}
@@ -313,6 +353,21 @@ def test_near_duplicates_against_brute_force(spark, part):
     assert got == brute_components(docs, 0.75)
 
 
+def test_a_group_in_blocks_is_one_component(spark):
+    # Made-up copies: 600 versions of one text with two words changed, and some that link with few of them.
+    draw = random.Random(14)
+    base = ["".join(draw.choices("abcdefghij", k=4)) for _ in range(100)]
+    docs = {}
+    for i in range(640):
+        text = list(base)
+        for at in draw.sample(range(100), 2) if i < 600 else range(3, 100, 40):
+            text[at] = f"changed{i}"
+        docs[i] = " ".join(text)
+    table = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.near_duplicates(table, part=5_000).collect()}
+    assert got == brute_components(docs, 0.75)
+
+
 def test_near_duplicates_of_odd_tables(odd_docs, no_docs):
     assert shingle_join.near_duplicates(no_docs).count() == 0
     got = {r.doc_id: r.component_id for r in shingle_join.near_duplicates(odd_docs).collect()}

@@ -27,7 +27,7 @@ K = EXAMPLE_KEY
 
 def _source(spark: SparkSession, data_dir: str, source: RecordedTopic | None) -> DataFrame:
     prepare_session(spark)
-    return message_stream(spark, source or recorded_table(data_dir))
+    return message_stream(spark, source or recorded_table(spark, data_dir))
 
 
 def _paths(spark: SparkSession, label: str, sink: str | None, checkpoint: str | None) -> tuple[str, str]:
@@ -177,7 +177,7 @@ def stream_session_summary(spark: SparkSession, data_dir: str, key: str | bytes
     them does not go through the events again.
     """
     root, checkpoint = _paths(spark, "visits", root, checkpoint)
-    source = source or recorded_table(data_dir, "session_messages", LONG_PARTITION_MESSAGES)
+    source = source or recorded_table(spark, data_dir, "session_messages", LONG_PARTITION_MESSAGES)
     feed = S.event_feed(object_events(_source(spark, data_dir, source)), key)
     held = VersionedTables(spark, root)
     S.run_batches(feed, S.visit_merger(held, checkpoint, gap_seconds), checkpoint).awaitTermination()

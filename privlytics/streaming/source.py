@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from privlytics.schemas import BROKER_MESSAGES
+from privlytics.sources.tables import table_path
+from privlytics.sources.versions import hadoop_path
 
 DEFAULT_TOPIC = "user-events"
 
@@ -58,6 +60,9 @@ def message_stream(spark: SparkSession, source: KafkaTopic | RecordedTopic) -> D
     return reader.parquet(source.folder)
 
 
-def recorded_table(data_dir: str, name: str = "event_messages", schema: StructType = BROKER_MESSAGES) -> RecordedTopic:
-    """The recorded topic stored as ``<data_dir>/<name>.parquet``."""
+def recorded_table(spark: SparkSession, data_dir: str, name: str = "event_messages", schema: StructType = BROKER_MESSAGES) -> RecordedTopic:
+    """The recorded topic stored as ``<data_dir>/<name>.parquet``, which is one file or a folder of part files."""
+    path, fs = hadoop_path(spark, table_path(data_dir, name))
+    if fs.getFileStatus(path).isDirectory():
+        return RecordedTopic(folder=table_path(data_dir, name), file_glob="*", schema=schema)
     return RecordedTopic(folder=data_dir, file_glob=f"{name}.parquet", schema=schema)

@@ -289,3 +289,25 @@ def test_raw_zone_repeats_a_batch_without_change_and_names_faults(spark):
                                             "missing_event_type", "bad_timestamp"]
     counts = spark.read.parquet(f"{root}/counts").orderBy("batch_id").collect()
     assert [tuple(r)[:4] for r in counts] == [(9, 2, 1, 6), (9, 0, 3, 6)]
+
+
+@pytest.fixture(scope="module")
+def in_parts(spark, odd):
+    """The message tables, each stored as a folder of part files."""
+    folder = fresh_path(spark, "tables-in-parts")
+    for name in ("event_messages", "session_messages", "token_vault"):
+        spark.read.parquet(f"{odd}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+# Each stream with the columns that do not depend on newly minted tokens.
+STREAMS = {
+    "stream_anonymize_events_job": None,
+}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_topic_stored_as_a_folder_of_parts(spark, odd, in_parts, name):
+    stream, columns = getattr(SR, name), STREAMS[name]
+    got = multiset(stream(spark, in_parts), columns)
+    assert got and got == multiset(stream(spark, odd), columns)

@@ -303,6 +303,7 @@ def in_parts(spark, odd):
 # Each stream with the columns that do not depend on newly minted tokens.
 STREAMS = {
     "stream_anonymize_events_job": None,
+    "stream_event_feed": None,
 }
 
 

@@ -304,6 +304,7 @@ def in_parts(spark, odd):
 STREAMS = {
     "stream_anonymize_events_job": None,
     "stream_event_feed": None,
+    "stream_decode_events": None,
 }
 
 

@@ -305,6 +305,7 @@ STREAMS = {
     "stream_anonymize_events_job": None,
     "stream_event_feed": None,
     "stream_decode_events": None,
+    "stream_product_metrics": None,
 }
 
 

@@ -306,6 +306,7 @@ STREAMS = {
     "stream_event_feed": None,
     "stream_decode_events": None,
     "stream_product_metrics": None,
+    "stream_raw_events_job": None,
 }
 
 

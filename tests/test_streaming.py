@@ -307,6 +307,7 @@ STREAMS = {
     "stream_decode_events": None,
     "stream_product_metrics": None,
     "stream_raw_events_job": None,
+    "stream_session_summary": None,
 }
 
 

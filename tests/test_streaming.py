@@ -308,6 +308,7 @@ STREAMS = {
     "stream_product_metrics": None,
     "stream_raw_events_job": None,
     "stream_session_summary": None,
+    "stream_vault_tokenize": ["kafka_partition", "kafka_offset"],
 }
 
 

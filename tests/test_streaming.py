@@ -309,6 +309,7 @@ STREAMS = {
     "stream_raw_events_job": None,
     "stream_session_summary": None,
     "stream_vault_tokenize": ["kafka_partition", "kafka_offset"],
+    "stream_watermarked_counts": None,
 }
 
 

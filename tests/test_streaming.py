@@ -310,6 +310,7 @@ STREAMS = {
     "stream_session_summary": None,
     "stream_vault_tokenize": ["kafka_partition", "kafka_offset"],
     "stream_watermarked_counts": None,
+    "stream_window_counts": None,
 }
 
 

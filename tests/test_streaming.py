@@ -311,6 +311,7 @@ STREAMS = {
     "stream_vault_tokenize": ["kafka_partition", "kafka_offset"],
     "stream_watermarked_counts": None,
     "stream_window_counts": None,
+    "stream_window_counts_approx": None,
 }
 
 

@@ -312,6 +312,7 @@ STREAMS = {
     "stream_watermarked_counts": None,
     "stream_window_counts": None,
     "stream_window_counts_approx": None,
+    "stream_window_snapshot_job": None,
 }
 
 

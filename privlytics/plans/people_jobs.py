@@ -160,6 +160,18 @@ def subject_access_job(spark: SparkSession, data_dir: str, root: str | None = No
 # --- key rotation -----------------------------------------------------------------------
 
 
+def renew_tokens(events: DataFrame, users: DataFrame, old_key: str | bytes, new_key: str | bytes) -> DataFrame:
+    """``events`` with the new key's token for each old one of a user of ``users``, and NULL for others.
+
+    The distinct tokens are hashed, not both sides sorted, so a task holds its share of
+    them while the events pass through, however many one user has.
+    """
+    ids = users.where("user_id != ''").select("user_id").distinct()
+    renewed = ids.select(pseudonym(F.col("user_id"), old_key).alias("user_token"), pseudonym(F.col("user_id"), new_key).alias("_new_token"))
+    return events.join(renewed.hint("shuffle_hash"), "user_token", "left").select(
+        *[F.col("_new_token").alias(c) if c == "user_token" else F.col(c) for c in events.columns])
+
+
 def run_rotate_token_key(held: VersionedTables, old_key: str | bytes, new_key: str | bytes) -> DataFrame:
     """Give stored anonymized events and users the tokens of a new key; return the events.
 
@@ -174,10 +186,7 @@ def run_rotate_token_key(held: VersionedTables, old_key: str | bytes, new_key: s
     if job in base.steps:
         return held.read("anonymized_events", base)
     users, events = held.read("user_profiles", base), held.read("anonymized_events", base)
-    ids = users.where("user_id != ''").select("user_id").distinct()
-    renewed = ids.select(pseudonym(F.col("user_id"), old_key).alias("user_token"), pseudonym(F.col("user_id"), new_key).alias("_new_token"))
-    new_events = events.join(renewed, "user_token", "left").select(
-        *[F.col("_new_token").alias(c) if c == "user_token" else F.col(c) for c in events.columns])
+    new_events = renew_tokens(events, users, old_key, new_key)
     label = f"{job}-{digest(base.tables['user_profiles'], base.tables['anonymized_events'])}"
     event_folder, user_folder = in_parallel(lambda: held.stage("anonymized_events", label, new_events),
                                             lambda: held.stage("anonymized_users", label, anon.anonymize_users(users, new_key)))

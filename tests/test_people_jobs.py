@@ -222,3 +222,25 @@ def test_versions_switch_tables_together(spark):
     assert sorted(r.x for r in held.read("a").collect()) == [1, 2] and [r.x for r in held.read("b").collect()] == [2]
     assert [r.x for r in held.read("b", base).collect()] == [1]
     assert len(held.unused_folders()) == 3
+
+
+def sorts_for_joins(spark, df, capsys) -> int:
+    """How many joins of ``df`` sort both sides, when no side is small enough to be sent to all tasks."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = capsys.readouterr().out
+    assert "Join" in plan
+    return plan.count("SortMergeJoin")
+
+
+def test_renewing_tokens_does_not_sort_the_events_of_a_frequent_user(spark, capsys):
+    events = spark.range(1000).select(J.pseudonym(F.lit("u1"), "old").alias("user_token"), "id")
+    users = spark.createDataFrame([("u1",), ("u1",), ("u2",), ("",), (None,)], "user_id string")
+    renewed = J.renew_tokens(events, users, "old", "new")
+    assert sorts_for_joins(spark, renewed, capsys) == 0
+    (new,) = spark.range(1).select(J.pseudonym(F.lit("u1"), "new")).first()
+    assert rows(renewed) == Counter(repr((new, i)) for i in range(1000))

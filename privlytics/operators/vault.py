@@ -199,13 +199,15 @@ def lookup_tokens(df: DataFrame, fields: Mapping[str, str], tokens: DataFrame,
                   suffix: str = "_token") -> DataFrame:
     """Add ``<column><suffix>`` holding each listed column's token (NULL for NULL or '').
 
-    ``tokens`` is the vault or what :func:`resolve_tokens` returned for the values.
+    ``tokens`` is the vault or what :func:`resolve_tokens` returned for the values.  The
+    tokens are hashed, not both sides sorted: a task then holds its share of the distinct
+    values, and the rows of a very frequent one only pass through.
     """
     out = df
     for col, field in fields.items():
         entries = tokens.filter(F.col("field") == field).select(
             F.col("original_value").alias(f"_v_{col}"), F.col("token").alias(col + suffix)
-        )
+        ).hint("shuffle_hash")
         out = out.join(entries, blank_to_null(out[col]) == entries[f"_v_{col}"], "left").drop(f"_v_{col}")
     return out
 

@@ -244,3 +244,12 @@ def test_renewing_tokens_does_not_sort_the_events_of_a_frequent_user(spark, caps
     assert sorts_for_joins(spark, renewed, capsys) == 0
     (new,) = spark.range(1).select(J.pseudonym(F.lit("u1"), "new")).first()
     assert rows(renewed) == Counter(repr((new, i)) for i in range(1000))
+
+
+def test_looking_up_tokens_does_not_sort_the_rows_of_a_frequent_value(spark, capsys):
+    events = spark.range(1000).select(F.lit("u1").alias("user_id"), "id")
+    tokens = spark.createDataFrame([("user_id", "u1", "t1"), ("user_id", "u2", "t2"), ("email", "u1", "t3")],
+                                   "field string, original_value string, token string")
+    found = V.lookup_tokens(events, {"user_id": "user_id"}, tokens)
+    assert sorts_for_joins(spark, found, capsys) == 0
+    assert rows(found) == Counter(repr(("u1", i, "t1")) for i in range(1000))

@@ -99,6 +99,8 @@ def laplace_quantile(scale: float, p: float) -> float:
 
 
 LEVELS = ["age_level", "zip_level", "city_level", "gender_level"]
+# Each row becomes one for every combination of levels, which a task groups in memory.
+LIFTED_ROWS_PER_TASK = 20_000
 
 
 def k_anonymity_search(users: DataFrame, k: int = 5, limit: float = 0.05) -> DataFrame:
@@ -111,14 +113,16 @@ def k_anonymity_search(users: DataFrame, k: int = 5, limit: float = 0.05) -> Dat
 
     Users whose rows agree are counted per combination of values before the
     levels multiply the rows; only users with differing rows keep their ids.
+    The rows of ``users`` are counted first, to deal them out over enough tasks.
     """
+    tasks = math.ceil(users.count() / LIFTED_ROWS_PER_TASK) or 1
     values = ["age", "zip_code", "city", "gender"]
     per_user = users.select("user_id", "age", *[blank_to_null(F.col(c)).alias(c) for c in values[1:]]).groupBy(
         "user_id", *values).agg(F.count(F.lit(1)).alias("rows"))
     versions = per_user.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy("user_id")))
     agreed = versions.filter("_versions = 1").groupBy(*values).agg(F.count("user_id").alias("people"), F.sum("rows").alias("rows"))
     differing = versions.filter("_versions > 1").select(*values, F.lit(0).alias("people"), "rows", "user_id")
-    lifted = agreed.withColumn("user_id", F.lit(None).cast("string")).unionByName(differing)
+    lifted = agreed.withColumn("user_id", F.lit(None).cast("string")).unionByName(differing).repartition(tasks, *values)
     ladders = {
         "age": [F.col("age").cast("string"), generalize_age(F.col("age"))],
         "zip_code": [F.col("zip_code"), generalize_zip(F.col("zip_code"))],

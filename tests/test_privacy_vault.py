@@ -143,3 +143,13 @@ def test_vault_has_one_writer(spark):
                 pass
     with V.writer_lock(spark, vault):
         pass
+
+
+def test_k_anonymity_search_deals_more_users_over_more_tasks(spark, odd, monkeypatch, capsys):
+    users = spark.read.parquet(f"{odd}/user_profiles.parquet")
+    want = Counter(map(tuple, P.k_anonymity_search(users).collect()))
+    monkeypatch.setattr(P, "LIFTED_ROWS_PER_TASK", users.count() / 13)
+    dealt = P.k_anonymity_search(users)
+    dealt.explain()
+    assert ", 13), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert Counter(map(tuple, dealt.collect())) == want
